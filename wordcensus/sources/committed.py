@@ -1,0 +1,57 @@
+"""Tables replaced atomically: each write is a new folder, made current by a commit record.
+
+Readers only ever see a folder whose write finished, so a rerun that fails midway leaves the
+previous table in force, and a rerun that succeeds replaces it in one step. Works on any file
+system Spark writes to, object stores included, since nothing is renamed.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class CommittedTable:
+    """A Parquet table under ``folder`` whose current version is named by its commit log."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _log(self) -> str:
+        return f"{self.folder}/_commits"
+
+    def current(self) -> str | None:
+        """The folder of the last committed write, or None before the first commit."""
+        try:
+            log = self.spark.read.json(self._log(), schema="seq BIGINT, version STRING")
+            last = log.orderBy(F.col("seq").desc()).limit(1).collect()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return f"{self.folder}/version={last[0].version}" if last else None
+
+    def replace(self, df: DataFrame) -> str:
+        """Write ``df`` as a new version and commit it; returns the version folder."""
+        version = uuid.uuid4().hex
+        target = f"{self.folder}/version={version}"
+        df.write.mode("errorifexists").parquet(target)
+        seq = 0
+        try:
+            seq = self.spark.read.json(self._log(), schema="seq BIGINT, version STRING").agg(F.max("seq")).first()[0] + 1
+        except Exception as err:
+            if not ("PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)):
+                raise
+        record = self.spark.createDataFrame([(seq, version)], "seq BIGINT, version STRING")
+        record.coalesce(1).write.mode("append").json(self._log())
+        return target
+
+    def read(self) -> DataFrame:
+        """The committed table."""
+        path = self.current()
+        if path is None:
+            raise FileNotFoundError(f"nothing committed under {self.folder}")
+        return self.spark.read.parquet(path)
