@@ -1,92 +1,8 @@
-"""Shared fixtures: one local Spark session, the test tables folder and a SQL comparison."""
+"""Fixtures for the library tests, defined in support.py so other test folders can share them."""
 
-from __future__ import annotations
+import support
 
-import math
-import os
-import sys
-import tempfile
-from pathlib import Path
-
-import duckdb
-import pytest
-
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-TABLES = (
-    "file_lines corpus_files file_changes word_lists documents conversations pages benchmark labels"
-).split()
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("wordcensus-tests")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wordcensus-ckpt-"))
-    yield session
-
-
-@pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def sf001(data_root) -> str:
-    return f"{data_root}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def odd(data_root) -> str:
-    return f"{data_root}/odd"
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "date") and hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def duck_rows(root: str, sql: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        p = Path(root) / f"{t}.parquet"
-        if p.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def spark_rows(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def assert_same_rows(df, root: str, sql: str):
-    """The DataFrame holds exactly the rows of the SQL statement, as a multiset."""
-    got = sorted(spark_rows(df), key=repr)
-    want = sorted(duck_rows(root, sql), key=repr)
-    assert len(got) == len(want), (len(got), len(want))
-    mismatch = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not mismatch, mismatch[:5]
+spark = support.spark
+data_root = support.data_root
+sf001 = support.sf001
+odd = support.odd

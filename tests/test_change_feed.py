@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, spark_rows
+from support import assert_same_rows, spark_rows
 from wordcensus.operators.changes import MaintainedCounts, line_file_counts
 from wordcensus.plans import change_feed as q
 from wordcensus.plans.tables import read_table

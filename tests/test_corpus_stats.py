@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from wordcensus.plans import corpus_stats as q
 
 CASES = [

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from support import assert_same_rows, duck_rows, spark_rows
 from wordcensus.plans import approximate as q
 from wordcensus.plans import line_ingest
 from wordcensus.plans.tables import read_table
