@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordcensus.operators.counting import filter_vocabulary, term_counts, tokenize
 from wordcensus.operators.reports import count_list_report, distribution_report
-from wordcensus.plans.line_reports import document_counts
+from wordcensus.plans.line_reports import TERM_DISTRIBUTION_LINES_SQL, document_counts
 from wordcensus.session import fresh_folder
 from wordcensus.sources.files import read_report, read_text_files, write_report
 from wordcensus.vocabulary import COMMON_WORDS
@@ -49,6 +49,9 @@ def report_sink(spark: SparkSession, root: str) -> DataFrame:
     return read_report(spark, output)
 
 
+REPORT_SINK_SQL = "SELECT line_no, line FROM (" + TERM_DISTRIBUTION_LINES_SQL + ")"
+
+
 # A report line: a label, then the longest trailing run of " word,count" items.
 REPORT_LINE_PATTERN = r"^(.*?)((?: [a-z0-9]+,[0-9]+)*)$"
 

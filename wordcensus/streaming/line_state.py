@@ -1,0 +1,129 @@
+"""Exactly-once, order-independent counting of line records that arrive in batches.
+
+Line records can be redelivered, and a copy that arrived earlier can be processed later than
+another. ``LineState`` keeps, per line key ``(file_id, byte_offset)``, the copy that currently
+counts (earliest ``arrived_at``, ties by line, file name, path), so the final state after any
+batching and order of the input equals a single batch run over all of it:
+
+* each batch's best copy per key is compared with the key's counted copy; only better copies
+  win, and a winning copy's contribution replaces the old copy's (a retraction and an
+  addition), so nothing is counted twice and nothing late is dropped;
+* the counted copies are stored as one append-only Parquet part per batch (only that batch's
+  winners), so a batch reads the state only for its own keys and never rewrites it;
+* derived tables (counts per document and word, the report lines) are written as the batch's
+  snapshot and then a commit record with the batch id. A batch id at or below the last
+  commit is skipped, so replays after a restart change nothing; a batch that failed before
+  its commit is simply redone.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordcensus.operators.counting import filter_vocabulary, term_counts, tokenize
+from wordcensus.operators.lines import LINE_KEY, first_arrivals
+from wordcensus.vocabulary import COMMON_WORDS
+
+COPY_FIELDS = ("arrived_at", "line", "file_name", "path")
+
+
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+
+
+class CommitLog:
+    """Commit records ``{"seq", "batch", ...}`` under ``folder/_commits``, one JSON file per commit."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.path = f"{folder.rstrip('/')}/_commits"
+
+    def last(self) -> dict | None:
+        try:
+            rows = self.spark.read.text(self.path).collect()
+        except Exception as err:
+            if _missing(err):
+                return None
+            raise
+        records = [json.loads(r.value) for r in rows]
+        return max(records, key=lambda r: r["seq"]) if records else None
+
+    def append(self, record: dict) -> None:
+        last = self.last()
+        record = {**record, "seq": (last["seq"] + 1) if last else 0}
+        self.spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1).write.mode("append").text(self.path)
+
+
+class LineState:
+    """Counted copies of line keys plus derived snapshot tables, kept in ``folder``.
+
+    ``accept`` selects the records a batch may count (for example, readable file names only).
+    Sinks turn each batch's (losing, winning) copies into deltas of their own tables.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, accept: Callable[[DataFrame], DataFrame] | None = None):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.log = CommitLog(spark, self.folder)
+        self.accept = accept
+
+    def last_batch(self) -> int:
+        last = self.log.last()
+        return last["batch"] if last else -1
+
+    def counted_copies(self, keys: DataFrame | None = None) -> DataFrame | None:
+        """The copy that counts for every key seen so far (or only for ``keys``), None if none."""
+        last = self.log.last()
+        if not last or not last.get("parts"):
+            return None
+        parts = self.spark.read.parquet(*[f"{self.folder}/seen/batch={b}" for b in last["parts"]])
+        if keys is not None:
+            parts = parts.join(keys, list(LINE_KEY), "left_semi")
+        return first_arrivals(parts, carry=COPY_FIELDS[1:])
+
+    def changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(old copies that lose, new copies that win) for one batch of records."""
+        records = self.accept(batch) if self.accept else batch
+        best = first_arrivals(records, carry=COPY_FIELDS[1:])
+        prior = self.counted_copies(best.select(*LINE_KEY))
+        if prior is None:
+            return best.limit(0), best
+        new_copy = F.struct(*[F.col(f"n.{c}") for c in COPY_FIELDS])
+        old_copy = F.struct(*[F.col(f"o.{c}") for c in COPY_FIELDS])
+        joined = best.alias("n").join(prior.alias("o"), list(LINE_KEY), "left")
+        wins = joined.where(F.col("o.arrived_at").isNull() | (new_copy < old_copy))
+        winners = wins.select(*LINE_KEY, *[F.col(f"n.{c}").alias(c) for c in COPY_FIELDS])
+        losers = wins.where(F.col("o.arrived_at").isNotNull()).select(*LINE_KEY, *[F.col(f"o.{c}").alias(c) for c in COPY_FIELDS])
+        return losers, winners
+
+    def commit(self, batch_id: int, winners: DataFrame, snapshots: dict[str, DataFrame], extra: dict | None = None) -> None:
+        last = self.log.last() or {}
+        parts = list(last.get("parts", []))
+        winners.write.mode("overwrite").parquet(f"{self.folder}/seen/batch={batch_id}")
+        parts.append(batch_id)
+        for name, df in snapshots.items():
+            df.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
+        self.log.append({"batch": batch_id, "parts": parts, "snapshots": sorted(snapshots), **(extra or {})})
+
+    def snapshot(self, name: str) -> DataFrame | None:
+        last = self.log.last()
+        if not last or name not in last.get("snapshots", []):
+            return None
+        return self.spark.read.parquet(f"{self.folder}/{name}/batch={last['batch']}")
+
+
+def kept_contributions(copies: DataFrame, sign: int, vocabulary=COMMON_WORDS, key: str = "file_name") -> DataFrame:
+    """(doc, word, cnt) of kept tokens in the given line copies, multiplied by ``sign``."""
+    kept = filter_vocabulary(tokenize(copies.withColumnRenamed(key, "doc"), text="line", keep=("doc",)), vocabulary)
+    return term_counts(kept).withColumn("cnt", F.col("cnt") * F.lit(sign))
+
+
+def merge_counts(current: DataFrame | None, deltas: DataFrame, keys: tuple[str, ...] = ("doc",)) -> DataFrame:
+    """Add signed deltas to a count table; rows whose count drops to zero disappear."""
+    both = deltas if current is None else current.unionByName(deltas)
+    summed = both.groupBy(*keys, "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    return summed.where(F.col("cnt") > 0)

@@ -1,0 +1,157 @@
+"""Structured Streaming sinks that keep line-derived tables current, batch by batch.
+
+Each sink is a ``foreachBatch`` function over a :class:`LineState`: the stream's own
+checkpoint records which input was consumed, the state folder records which batches were
+committed, and a batch is skipped when its id was already committed, so a stream restarted
+from its checkpoint neither loses nor double-counts lines.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordcensus.operators.counting import term_max_counts
+from wordcensus.operators.lines import readable_lines
+from wordcensus.operators.reports import format_ranked_lines, total_line
+from wordcensus.plans.line_ingest import quarantined, rejection_reason
+from wordcensus.streaming.line_state import LineState, kept_contributions, merge_counts
+from wordcensus.vocabulary import COMMON_WORDS
+
+LINE_SCHEMA = "file_id BIGINT, path STRING, file_name STRING, byte_offset BIGINT, line STRING, arrived_at TIMESTAMP"
+
+
+def read_record_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", schema: str = LINE_SCHEMA,
+                       files_per_batch: int | None = None):
+    """A stream over the Parquet files of ``folder`` whose names match ``pattern``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
+    """Process everything available now through ``sink`` and stop (resumable from ``checkpoint``)."""
+    query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+class StreamingTermCounts:
+    """Per-document default-word counts, their maxima and the ranked report, kept current.
+
+    Only documents whose counts changed in a batch get their report line rewritten; the
+    ``Total`` line is recomputed from the maxima, which are bounded by the vocabulary.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, vocabulary=COMMON_WORDS, report: bool = False):
+        self.state = LineState(spark, folder, accept=readable_lines)
+        self.vocabulary = vocabulary
+        self.report = report
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+
+    def process(self, batch: DataFrame, batch_id: int, extra: dict | None = None) -> None:
+        if batch_id <= self.state.last_batch():
+            return
+        losers, winners = self.state.changes(batch)
+        winners = winners.persist()
+        deltas = kept_contributions(losers, -1, self.vocabulary).unionByName(kept_contributions(winners, 1, self.vocabulary))
+        counts = merge_counts(self.state.snapshot("counts"), deltas).persist()
+        snapshots = {"counts": counts, "maxima": term_max_counts(counts)}
+        if self.report:
+            touched = deltas.select("doc").distinct()
+            previous = self.state.snapshot("report")
+            kept_lines = previous.where("section = 0").join(touched, "doc", "left_anti") if previous is not None else None
+            fresh = format_ranked_lines(counts.join(touched, "doc", "left_semi")).select(F.lit(0).alias("section"), "doc", "line")
+            docs = fresh if kept_lines is None else kept_lines.unionByName(fresh)
+            report = docs.unionByName(total_line(term_max_counts(counts)))
+            snapshots["report"] = report.select("section", "doc", "line")
+        self.state.commit(batch_id, winners, snapshots, extra)
+        counts.unpersist()
+        winners.unpersist()
+
+    def table(self, name: str = "counts") -> DataFrame:
+        return self.state.snapshot(name)
+
+
+class CleanLineSink:
+    """Stream raw records into the clean line table once per key, rejects to a quarantine."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder.rstrip("/")
+        self.state = LineState(spark, folder, accept=lambda df: df.where(rejection_reason().isNull()))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.state.last_batch():
+            return
+        quarantined(batch).write.mode("overwrite").parquet(f"{self.folder}/quarantine/batch={batch_id}")
+        _, winners = self.state.changes(batch)
+        self.state.commit(batch_id, winners, {})
+
+    def clean_table(self) -> DataFrame:
+        copies = self.state.counted_copies()
+        return copies.select("file_id", "byte_offset", "path", "file_name", "line", "arrived_at")
+
+
+DAY_MICROS = 86_400_000_000
+
+
+class DailyCountsSink:
+    """Default-word counts per file-modification day, with a fixed allowance for late lines.
+
+    A line's day is the UTC date of its file's ``modified_at``; the day's window closes two
+    days after the day ends, so a line counts only if its key's earliest arrival is before
+    day start + 3 days. Later lines go to a side table. A day's rows are emitted (appended to
+    the ``emitted`` table) once the latest arrival seen passes its window's end.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, files: DataFrame, allowance_days: int = 3, vocabulary=COMMON_WORDS):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.vocabulary = vocabulary
+        self.allowance = allowance_days
+        self.days = files.where(F.col("modified_at").isNotNull()).select(
+            "file_id",
+            F.floor(F.unix_micros("modified_at") / F.lit(DAY_MICROS)).cast("int").alias("_day_no"),
+        )
+        self.state = LineState(spark, folder, accept=lambda df: readable_lines(df).join(self.days.select("file_id"), "file_id", "left_semi"))
+
+    def _dated(self, copies: DataFrame) -> DataFrame:
+        deadline = (F.col("_day_no") + F.lit(self.allowance)).cast("bigint") * F.lit(DAY_MICROS)
+        return copies.join(self.days, "file_id").withColumn("_late", F.unix_micros("arrived_at") >= deadline)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.state.last_batch():
+            return
+        losers, winners = self.state.changes(batch)
+        winners = winners.persist()
+        on_time = lambda df: self._dated(df).where(~F.col("_late")).withColumnRenamed("_day_no", "day_no")
+        deltas = kept_contributions(on_time(losers), -1, self.vocabulary, key="day_no").unionByName(
+            kept_contributions(on_time(winners), 1, self.vocabulary, key="day_no")
+        )
+        daily = merge_counts(self.state.snapshot("daily"), deltas).persist()
+        late = self._dated(winners).where(F.col("_late"))
+        late.drop("_late").write.mode("overwrite").parquet(f"{self.folder}/late/batch={batch_id}")
+        latest = batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+        previous = (self.state.log.last() or {}).get("watermark")
+        watermark = max(x for x in (latest, previous, -(2**62)) if x is not None)
+        closed_before = (previous if previous is not None else -(2**62)) // DAY_MICROS - self.allowance
+        closed_now = watermark // DAY_MICROS - self.allowance
+        emit = daily.where((F.col("doc") > closed_before) & (F.col("doc") <= closed_now))
+        emit.write.mode("overwrite").parquet(f"{self.folder}/emitted/batch={batch_id}")
+        self.state.commit(batch_id, winners, {"daily": daily}, {"watermark": watermark})
+        daily.unpersist()
+        winners.unpersist()
+
+    def daily_counts(self) -> DataFrame:
+        return self.state.snapshot("daily").select(F.date_from_unix_date(F.col("doc")).alias("day"), "word", "cnt")
+
+    def late_lines(self) -> DataFrame:
+        copies = self._dated(self.state.counted_copies()).where(F.col("_late"))
+        day_start = F.col("_day_no").cast("bigint") * F.lit(DAY_MICROS)
+        closes = day_start + F.lit(self.allowance * DAY_MICROS)
+        return copies.select(
+            "file_id", "byte_offset", F.date_from_unix_date("_day_no").alias("day"), "arrived_at",
+            F.floor((F.unix_micros("arrived_at") - closes) / F.lit(3_600_000_000)).cast("bigint").alias("lateness_hours"),
+        )
