@@ -94,13 +94,16 @@ class MaintainedCounts:
 
     def committed(self) -> int:
         """The last committed snapshot number, or -1 when nothing was committed yet."""
+        if getattr(self, "_known", None) is not None:
+            return self._known
         try:
             marks = self.spark.read.text(f"{self.folder}/_commits").collect()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return -1
             raise
-        return max((int(r.value) for r in marks), default=-1)
+        self._known = max((int(r.value) for r in marks), default=-1)
+        return self._known
 
     def _write(self, n: int, counts: DataFrame, versions: DataFrame, applied: DataFrame) -> None:
         base = self._snapshot(n)
@@ -109,6 +112,7 @@ class MaintainedCounts:
         applied.write.mode("overwrite").parquet(f"{base}/applied")
         marker = self.spark.createDataFrame([(str(n),)], "value STRING")
         marker.coalesce(1).write.mode("append").text(f"{self.folder}/_commits")
+        self._known = n
 
     def _read(self, n: int, part: str) -> DataFrame:
         return self.spark.read.parquet(f"{self._snapshot(n)}/{part}")

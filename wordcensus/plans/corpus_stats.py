@@ -272,18 +272,16 @@ SELECT word, CAST(total AS BIGINT) AS total, total / sum(total) OVER () AS share
 def word_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Per unordered pair of default words: documents holding both and the summed smaller count.
 
-    Pairs are generated inside each document's bag (at most one entry per vocabulary word, so
-    at most 4,950 pairs per document) and summed with a partial aggregate before the shuffle.
+    A self-join of the per-document counts on the document: each document has at most one row
+    per vocabulary word, so it yields at most 4,950 pairs however large the document is, and
+    the pairs are summed with a partial aggregate before the shuffle.
     """
-    bags = document_counts(spark, root).groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("word", "cnt"))).alias("b"))
-
-    def after(x, i):
-        rest = F.slice(F.col("b"), i + 2, F.greatest(F.size(F.col("b")), F.lit(1)))
-        return F.transform(rest, lambda y: F.struct(x["word"].alias("word_a"), y["word"].alias("word_b"), F.least(x["cnt"], y["cnt"]).alias("m")))
-
-    pairs = bags.select(F.explode(F.flatten(F.transform(F.col("b"), after))).alias("p")).select("p.*")
+    counts = document_counts(spark, root)
+    a = counts.select("doc", F.col("word").alias("word_a"), F.col("cnt").alias("cnt_a"))
+    b = counts.select("doc", F.col("word").alias("word_b"), F.col("cnt").alias("cnt_b"))
+    pairs = a.join(b, "doc").where(F.col("word_a") < F.col("word_b"))
     return pairs.groupBy("word_a", "word_b").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.sum("m").cast("bigint").alias("min_sum")
+        F.count(F.lit(1)).alias("n_docs"), F.sum(F.least("cnt_a", "cnt_b")).cast("bigint").alias("min_sum")
     )
 
 

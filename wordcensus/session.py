@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def state_root(spark: SparkSession) -> str:
-    """The shared folder for job state, from ``spark.checkpoint.dir``."""
+    """The shared folder for job state: ``spark.checkpoint.dir``, else the context's checkpoint folder.
+
+    Only a local-mode session with neither gets a fresh temporary folder, set as its checkpoint
+    folder; on a cluster that is an error, since executors could not share a local folder.
+    """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="wordcensus-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
