@@ -41,21 +41,30 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.path = f"{folder.rstrip('/')}/_commits"
+        self._last: dict | None = None
+        self._read = False
 
     def last(self) -> dict | None:
+        """The latest commit record; read once, then kept current by :meth:`append`."""
+        if self._read:
+            return self._last
         try:
             rows = self.spark.read.text(self.path).collect()
         except Exception as err:
             if _missing(err):
+                self._read = True
                 return None
             raise
         records = [json.loads(r.value) for r in rows]
-        return max(records, key=lambda r: r["seq"]) if records else None
+        self._last = max(records, key=lambda r: r["seq"]) if records else None
+        self._read = True
+        return self._last
 
     def append(self, record: dict) -> None:
         last = self.last()
         record = {**record, "seq": (last["seq"] + 1) if last else 0}
         self.spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1).write.mode("append").text(self.path)
+        self._last, self._read = record, True
 
 
 class LineState:
@@ -70,6 +79,7 @@ class LineState:
         self.folder = folder.rstrip("/")
         self.log = CommitLog(spark, self.folder)
         self.accept = accept
+        self._held: list[DataFrame] = []
 
     def last_batch(self) -> int:
         last = self.log.last()
@@ -95,7 +105,8 @@ class LineState:
         new_copy = F.struct(*[F.col(f"n.{c}") for c in COPY_FIELDS])
         old_copy = F.struct(*[F.col(f"o.{c}") for c in COPY_FIELDS])
         joined = best.alias("n").join(prior.alias("o"), list(LINE_KEY), "left")
-        wins = joined.where(F.col("o.arrived_at").isNull() | (new_copy < old_copy))
+        wins = joined.where(F.col("o.arrived_at").isNull() | (new_copy < old_copy)).persist()
+        self._held.append(wins)
         winners = wins.select(*LINE_KEY, *[F.col(f"n.{c}").alias(c) for c in COPY_FIELDS])
         losers = wins.where(F.col("o.arrived_at").isNotNull()).select(*LINE_KEY, *[F.col(f"o.{c}").alias(c) for c in COPY_FIELDS])
         return losers, winners
@@ -108,6 +119,13 @@ class LineState:
         for name, df in snapshots.items():
             df.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
         self.log.append({"batch": batch_id, "parts": parts, "snapshots": sorted(snapshots), **(extra or {})})
+        self.release()
+
+    def release(self) -> None:
+        """Drop the batch's cached intermediate results."""
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
 
     def snapshot(self, name: str) -> DataFrame | None:
         last = self.log.last()

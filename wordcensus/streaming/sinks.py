@@ -58,7 +58,7 @@ class StreamingTermCounts:
         winners = winners.persist()
         deltas = kept_contributions(losers, -1, self.vocabulary).unionByName(kept_contributions(winners, 1, self.vocabulary))
         counts = merge_counts(self.state.snapshot("counts"), deltas).persist()
-        snapshots = {"counts": counts, "maxima": term_max_counts(counts)}
+        snapshots = {"counts": counts}
         if self.report:
             touched = deltas.select("doc").distinct()
             previous = self.state.snapshot("report")
@@ -71,7 +71,11 @@ class StreamingTermCounts:
         counts.unpersist()
         winners.unpersist()
 
-    def table(self, name: str = "counts") -> DataFrame:
+    def table(self, name: str = "counts") -> DataFrame | None:
+        """The committed ``counts``, ``maxima`` (derived from counts) or ``report`` table."""
+        if name == "maxima":
+            counts = self.state.snapshot("counts")
+            return None if counts is None else term_max_counts(counts)
         return self.state.snapshot(name)
 
 
