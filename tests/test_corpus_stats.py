@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from support import assert_same_rows
+from support import assert_same_rows, spark_rows
 from wordcensus.plans import corpus_stats as q
 
 CASES = [
@@ -44,3 +44,14 @@ def test_extended_list_counts(spark, request, tables):
 
 def test_unknown_list_gives_no_rows(spark, sf001):
     assert q.list_counts(spark, sf001, 999).count() == 0
+
+
+def test_next_offsets_across_byte_ranges(spark):
+    from pyspark.sql import functions as F
+
+    # A made-up file whose lines fall into several small byte ranges, some ranges empty.
+    offsets = [0, 3, 4, 9, 25, 26, 40]
+    keys = spark.createDataFrame([(1, o) for o in offsets] + [(2, 0)], "file_id BIGINT, byte_offset BIGINT")
+    got = sorted(spark_rows(q.next_offsets(keys, bucket_bytes=5).select("file_id", "byte_offset", "next_offset")))
+    want = [(1, o, n) for o, n in zip(offsets, offsets[1:] + [None])] + [(2, 0, None)]
+    assert got == sorted(want, key=lambda r: (r[0], r[1]))

@@ -418,16 +418,40 @@ FROM per_key GROUP BY file_id HAVING max(n) >= 2
 """
 
 
+# Byte range of a file handled by one window partition when finding each line's successor.
+COVERAGE_BUCKET_BYTES = 64 * 1024 * 1024
+
+
+def next_offsets(keys: DataFrame, bucket_bytes: int = COVERAGE_BUCKET_BYTES) -> DataFrame:
+    """Add ``next_offset``: the file's next line offset after each line (null for the last).
+
+    A window over a whole file would put a huge file in one task, so lines are grouped by
+    (file, byte range of ``bucket_bytes``): the successor comes from the same range, or for a
+    range's last line from the first offset of the file's next non-empty range, found on a
+    table with one row per range.
+    """
+    bucketed = keys.withColumn("_bucket", F.floor(F.col("byte_offset") / F.lit(bucket_bytes)))
+    in_bucket = F.lead("byte_offset").over(Window.partitionBy("file_id", "_bucket").orderBy("byte_offset"))
+    firsts = bucketed.groupBy("file_id", "_bucket").agg(F.min("byte_offset").alias("_first"))
+    after = F.lead("_first").over(Window.partitionBy("file_id").orderBy("_bucket"))
+    following = firsts.select("file_id", "_bucket", after.alias("_next_bucket_first"))
+    return (
+        bucketed.withColumn("_in_bucket", in_bucket)
+        .join(following, ["file_id", "_bucket"])
+        .withColumn("next_offset", F.coalesce("_in_bucket", "_next_bucket_first"))
+        .drop("_bucket", "_in_bucket", "_next_bucket_first")
+    )
+
+
 def file_line_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per listed file: ingested line keys, bytes they cover and whether the file is complete."""
     files = _files(spark, root).select("file_id", "size_bytes")
     keys = first_arrivals(line_table(spark, root), carry=("line",)).join(files, "file_id")
-    w = Window.partitionBy("file_id").orderBy("byte_offset")
-    nxt = F.lead("byte_offset").over(w)
+    linked = next_offsets(keys)
     own_end = F.col("byte_offset") + F.octet_length("line") + 1
-    ends = keys.select(
-        "file_id", "byte_offset", "size_bytes", nxt.alias("next_offset"),
-        F.when(F.col("line").isNotNull(), own_end).otherwise(F.coalesce(nxt, F.col("size_bytes"))).alias("end"),
+    ends = linked.select(
+        "file_id", "byte_offset", "size_bytes", "next_offset",
+        F.when(F.col("line").isNotNull(), own_end).otherwise(F.coalesce("next_offset", "size_bytes")).alias("end"),
     )
     ok = F.when(F.col("next_offset").isNull(), F.col("end") == F.col("size_bytes")).otherwise(F.col("end") == F.col("next_offset"))
     per_file = ends.groupBy("file_id").agg(
