@@ -12,9 +12,14 @@ def count_list(counts: Column) -> Column:
 
 
 def ranked_pairs(word: str = "word", cnt: str = "cnt") -> Column:
-    """Aggregate: the group's ``word,cnt`` items in rank order (count descending, then word)."""
-    ordered = F.array_sort(F.collect_list(F.struct((-F.col(cnt)).alias("neg"), F.col(word).alias("w"), F.col(cnt).alias("c"))))
-    return F.transform(ordered, lambda p: F.concat(p["w"], F.lit(","), p["c"].cast("string")))
+    """Aggregate: the group's ``word,cnt`` items in rank order (count descending, then word).
+
+    Each item is rendered per row before aggregating, and the sorted structs' item field is
+    taken as an array, so no lambda runs per group.
+    """
+    item = F.concat(F.col(word), F.lit(","), F.col(cnt).cast("string"))
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col(cnt)).alias("neg"), F.col(word).alias("w"), item.alias("item"))))
+    return ordered.getField("item")
 
 
 def labelled_line(label: Column, items: Column) -> Column:
