@@ -48,6 +48,7 @@ def test_batches_order_and_replay_do_not_matter(spark, odd, seed):
 
 
 def test_older_change_is_ignored(spark):
+    # The change events and counts below are made up for the test.
     folder = fresh_folder(spark, "older")
     table = MaintainedCounts(spark, folder)
     table.start(spark.createDataFrame([(1, "the", 5)], "file_id BIGINT, word STRING, cnt BIGINT"))

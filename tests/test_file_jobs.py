@@ -13,6 +13,7 @@ from wordcensus.plans.line_reports import TERM_DISTRIBUTION_LINES_SQL
 from wordcensus.session import fresh_folder
 from wordcensus.sources.files import read_text_corpus, write_report
 
+# Small corpora made up for the test, with the report lines the two jobs must write.
 GOLDEN = {
     "no_ties": (
         {"f10.txt": "the the the the of\n", "f2.txt": "of of of the the and\n"},
@@ -128,6 +129,7 @@ def test_multi_file_report_keeps_order(spark, odd):
 
 
 def test_parse_rejects_lines_without_label(spark):
+    # Report lines made up for the test; the second has no label.
     lines = spark.createDataFrame([(1, "a.txt the,2 of,1"), (2, " the,1"), (3, "Total the,2 of,1")], "line_no BIGINT, line STRING")
     rows, rejected = file_jobs.parse_distribution_report(lines)
     assert [r.line_no for r in rejected.collect()] == [2]

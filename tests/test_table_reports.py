@@ -14,6 +14,8 @@ CASES = [
     (q.bag_of_words_conversations, q.BAG_OF_WORDS_CONVERSATIONS_SQL),
     (q.term_distribution_pages, q.TERM_DISTRIBUTION_PAGES_SQL),
     (q.bag_of_words_benchmark, q.BAG_OF_WORDS_BENCHMARK_SQL),
+    (q.bag_of_words_sources, q.BAG_OF_WORDS_SOURCES_SQL),
+    (q.term_distribution_conversations, q.TERM_DISTRIBUTION_CONVERSATIONS_SQL),
     (q.role_term_distribution, q.ROLE_TERM_DISTRIBUTION_SQL),
     (q.language_hit_rate, q.LANGUAGE_HIT_RATE_SQL),
 ]

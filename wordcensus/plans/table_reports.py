@@ -56,6 +56,16 @@ def term_distribution_sources(spark: SparkSession, root: str) -> DataFrame:
     return term_distribution_report(table_corpus(spark, root, "documents", "source", "text"))
 
 
+def bag_of_words_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Job 1 with all documents of a source pooled: one count-list line per source."""
+    return bag_of_words_report(table_corpus(spark, root, "documents", "source", "text"))
+
+
+def term_distribution_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Job 2 over conversations: ranked words per conversation, then the Total maxima."""
+    return term_distribution_report(table_corpus(spark, root, "conversations", "conv_id", "text"))
+
+
 def bag_of_words_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Job 1 over conversations: all turns of a conversation form one document."""
     return bag_of_words_report(table_corpus(spark, root, "conversations", "conv_id", "text"))
@@ -122,6 +132,8 @@ BAG_OF_WORDS_DOCUMENTS_SQL = bag_of_words_sql("documents", "doc_id", "text")
 TERM_DISTRIBUTION_DOCUMENTS_SQL = term_distribution_sql("documents", "doc_id", "text")
 TERM_DISTRIBUTION_SOURCES_SQL = term_distribution_sql("documents", "source", "text")
 BAG_OF_WORDS_CONVERSATIONS_SQL = bag_of_words_sql("conversations", "conv_id", "text")
+BAG_OF_WORDS_SOURCES_SQL = bag_of_words_sql("documents", "source", "text")
+TERM_DISTRIBUTION_CONVERSATIONS_SQL = term_distribution_sql("conversations", "conv_id", "text")
 TERM_DISTRIBUTION_PAGES_SQL = term_distribution_sql("pages", "page_id", "html")
 BAG_OF_WORDS_BENCHMARK_SQL = bag_of_words_sql("benchmark", "item_id", "text")
 ROLE_TERM_DISTRIBUTION_SQL = _counts_sql("conversations", "role", "text") + """SELECT doc AS role, word, cnt,
