@@ -62,3 +62,13 @@ def test_restart_and_replay(spark, odd):
     replay = read_table(spark, odd, "file_lines")
     again.process(replay, again.state.last_batch())
     assert sorted(spark_rows(again.table())) == sorted(spark_rows(line_reports.term_counts(spark, odd)))
+
+
+def test_compaction_keeps_counts(spark, odd, monkeypatch):
+    from wordcensus.streaming import line_state
+
+    monkeypatch.setattr(line_state, "MAX_PARTS", 2)
+    src = shuffled_parts(spark, odd, 5, 21)
+    sink = q.run_term_counts(spark, read_record_stream(spark, src, files_per_batch=1), fresh_folder(spark, "compact"))
+    assert len(sink.state.log.last()["parts"]) <= 2
+    assert sorted(spark_rows(sink.table("counts"))) == sorted(spark_rows(line_reports.term_counts(spark, odd)))

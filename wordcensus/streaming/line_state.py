@@ -9,7 +9,8 @@ batching and order of the input equals a single batch run over all of it:
   win, and a winning copy's contribution replaces the old copy's (a retraction and an
   addition), so nothing is counted twice and nothing late is dropped;
 * the counted copies are stored as one append-only Parquet part per batch (only that batch's
-  winners), so a batch reads the state only for its own keys and never rewrites it;
+  winners), so a batch reads the state only for its own keys; past ``MAX_PARTS`` parts they
+  are compacted into one, in the same commit;
 * derived tables (counts per document and word, the report lines) are written as the batch's
   snapshot and then a commit record with the batch id. A batch id at or below the last
   commit is skipped, so replays after a restart change nothing; a batch that failed before
@@ -29,6 +30,8 @@ from wordcensus.operators.lines import LINE_KEY, first_arrivals
 from wordcensus.vocabulary import COMMON_WORDS
 
 COPY_FIELDS = ("arrived_at", "line", "file_name", "path")
+# Counted-copy parts kept before they are compacted into one.
+MAX_PARTS = 32
 
 
 def _missing(err: Exception) -> bool:
@@ -90,7 +93,7 @@ class LineState:
         last = self.log.last()
         if not last or not last.get("parts"):
             return None
-        parts = self.spark.read.parquet(*[f"{self.folder}/seen/batch={b}" for b in last["parts"]])
+        parts = self.spark.read.parquet(*[f"{self.folder}/seen/{p}" for p in last["parts"]])
         if keys is not None:
             parts = parts.join(keys, list(LINE_KEY), "left_semi")
         return first_arrivals(parts, carry=COPY_FIELDS[1:])
@@ -115,7 +118,14 @@ class LineState:
         last = self.log.last() or {}
         parts = list(last.get("parts", []))
         winners.write.mode("overwrite").parquet(f"{self.folder}/seen/batch={batch_id}")
-        parts.append(batch_id)
+        parts.append(f"batch={batch_id}")
+        if len(parts) > MAX_PARTS:
+            # Rewrite the counted copies as one part; the old parts stay until this commit lands.
+            merged = self.spark.read.parquet(*[f"{self.folder}/seen/{p}" for p in parts])
+            first_arrivals(merged, carry=COPY_FIELDS[1:]).write.mode("overwrite").parquet(
+                f"{self.folder}/seen/compact={batch_id}"
+            )
+            parts = [f"compact={batch_id}"]
         for name, df in snapshots.items():
             df.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
         self.log.append({"batch": batch_id, "parts": parts, "snapshots": sorted(snapshots), **(extra or {})})
