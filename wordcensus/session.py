@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,6 +38,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later plans read it back as is."""
+    """Materialise ``df`` in the shared checkpoint folder so later plans read it back as is.
+
+    A reliable checkpoint computes its input once for the action and again to write the
+    files, so the input is persisted (memory, spilling to disk) for the duration: the plan
+    runs once. The persisted copy is released as soon as the checkpoint is written.
+    """
     state_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
