@@ -72,3 +72,26 @@ def test_compaction_keeps_counts(spark, odd, monkeypatch):
     sink = q.run_term_counts(spark, read_record_stream(spark, src, files_per_batch=1), fresh_folder(spark, "compact"))
     assert len(sink.state.log.last()["parts"]) <= 2
     assert sorted(spark_rows(sink.table("counts"))) == sorted(spark_rows(line_reports.term_counts(spark, odd)))
+
+
+def test_batch_rewrites_only_touched_buckets(spark):
+    import datetime as dt
+
+    from wordcensus.streaming.line_state import DOC_BUCKETS
+
+    # Line records made up for the test: many documents first, then one document changes.
+    t0 = dt.datetime(2026, 1, 1)
+    schema = "file_id BIGINT, path STRING, file_name STRING, byte_offset BIGINT, line STRING, arrived_at TIMESTAMP"
+    first = [(i, f"s3a://b/f/doc{i}.txt", f"doc{i}.txt", 0, "the of and", t0) for i in range(200)]
+    sink = StreamingTermCounts(spark, fresh_folder(spark, "buckets"), report=True)
+    sink.process(spark.createDataFrame(first, schema), 0)
+    before = dict(sink.state.log.last()["buckets"]["counts"])
+    assert len(before) > DOC_BUCKETS // 2
+    sink.process(spark.createDataFrame([(7, "s3a://b/f/doc7.txt", "doc7.txt", 11, "the the", t0)], schema), 1)
+    after = sink.state.log.last()["buckets"]["counts"]
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    counts = dict(((d, w), c) for d, w, c in spark_rows(sink.table("counts")) if d == "doc7.txt")
+    assert counts == {("doc7.txt", "the"): 3, ("doc7.txt", "of"): 1, ("doc7.txt", "and"): 1}
+    report = dict((r.doc, r.line) for r in sink.table("report").collect())
+    assert report["doc7.txt"] == "doc7.txt the,3 and,1 of,1" and report["Total"] == "Total the,3 and,1 of,1"

@@ -32,6 +32,13 @@ from wordcensus.vocabulary import COMMON_WORDS
 COPY_FIELDS = ("arrived_at", "line", "file_name", "path")
 # Counted-copy parts kept before they are compacted into one.
 MAX_PARTS = 32
+# Hash buckets of per-document tables: a batch rewrites only the buckets its documents fall in.
+DOC_BUCKETS = 64
+
+
+def doc_bucket(doc: F.Column, buckets: int = DOC_BUCKETS) -> F.Column:
+    """The bucket of a document key in the per-document state tables."""
+    return F.pmod(F.xxhash64(doc), F.lit(buckets)).cast("int")
 
 
 def _missing(err: Exception) -> bool:
@@ -114,8 +121,27 @@ class LineState:
         losers = wins.where(F.col("o.arrived_at").isNotNull()).select(*LINE_KEY, *[F.col(f"o.{c}").alias(c) for c in COPY_FIELDS])
         return losers, winners
 
-    def commit(self, batch_id: int, winners: DataFrame, snapshots: dict[str, DataFrame], extra: dict | None = None) -> None:
+    def commit(self, batch_id: int, winners: DataFrame, snapshots: dict[str, DataFrame], extra: dict | None = None,
+               bucketed: dict[str, tuple[DataFrame, list[int]]] | None = None) -> None:
+        """Write the batch's winners and tables, then its commit record.
+
+        ``bucketed`` tables carry a ``bucket`` column and list the buckets they replace; the
+        other buckets keep the version named by earlier commits.
+        """
         last = self.log.last() or {}
+        versions = {name: dict(v) for name, v in last.get("buckets", {}).items()}
+        for name, (df, touched) in (bucketed or {}).items():
+            present: set[int] = set()
+            if touched:
+                df.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/{name}/batch={batch_id}")
+                present = {r.bucket for r in df.select("bucket").distinct().collect()}
+            table = versions.setdefault(name, {})
+            for b in touched:
+                if b in present:
+                    table[str(b)] = batch_id
+                else:
+                    table.pop(str(b), None)
+        extra = {**(extra or {}), "buckets": versions}
         parts = list(last.get("parts", []))
         winners.write.mode("overwrite").parquet(f"{self.folder}/seen/batch={batch_id}")
         parts.append(f"batch={batch_id}")
@@ -137,6 +163,17 @@ class LineState:
             df.unpersist()
         self._held.clear()
 
+    def bucketed_snapshot(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
+        """A bucketed table as of the last commit, all buckets or only ``buckets``.
+
+        Buckets left empty by their latest version are not in the commit record.
+        """
+        last = self.log.last() or {}
+        table = last.get("buckets", {}).get(name, {})
+        wanted = table if buckets is None else {str(b): table[str(b)] for b in buckets if str(b) in table}
+        paths = [f"{self.folder}/{name}/batch={v}/bucket={b}" for b, v in sorted(wanted.items())]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def snapshot(self, name: str) -> DataFrame | None:
         last = self.log.last()
         if not last or name not in last.get("snapshots", []):

@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcensus.operators.counting import term_max_counts
 from wordcensus.operators.lines import readable_lines
 from wordcensus.operators.reports import format_ranked_lines, total_line
 from wordcensus.plans.line_ingest import quarantined, rejection_reason
-from wordcensus.streaming.line_state import LineState, kept_contributions, merge_counts
+from wordcensus.streaming.line_state import LineState, doc_bucket, kept_contributions, merge_counts
 from wordcensus.vocabulary import COMMON_WORDS
 
 LINE_SCHEMA = "file_id BIGINT, path STRING, file_name STRING, byte_offset BIGINT, line STRING, arrived_at TIMESTAMP"
@@ -39,8 +38,10 @@ def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
 class StreamingTermCounts:
     """Per-document default-word counts, their maxima and the ranked report, kept current.
 
-    Only documents whose counts changed in a batch get their report line rewritten; the
-    ``Total`` line is recomputed from the maxima, which are bounded by the vocabulary.
+    The count and report tables are split into hash buckets of the document: a batch reads
+    and rewrites only the buckets of the documents whose counts changed, and within them only
+    those documents' report lines are rebuilt. Per-bucket maxima (buckets x vocabulary rows)
+    give the ``Total`` line.
     """
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary=COMMON_WORDS, report: bool = False):
@@ -56,27 +57,50 @@ class StreamingTermCounts:
             return
         losers, winners = self.state.changes(batch)
         winners = winners.persist()
-        deltas = kept_contributions(losers, -1, self.vocabulary).unionByName(kept_contributions(winners, 1, self.vocabulary))
-        counts = merge_counts(self.state.snapshot("counts"), deltas).persist()
-        snapshots = {"counts": counts}
+        deltas = (
+            kept_contributions(losers, -1, self.vocabulary)
+            .unionByName(kept_contributions(winners, 1, self.vocabulary))
+            .withColumn("bucket", doc_bucket(F.col("doc")))
+            .persist()
+        )
+        touched = sorted(r.bucket for r in deltas.select("bucket").distinct().collect())
+        previous = self.state.bucketed_snapshot("counts", touched)
+        base = None if previous is None else previous.withColumn("bucket", doc_bucket(F.col("doc")))
+        counts = merge_counts(base, deltas, keys=("bucket", "doc")).persist()
+        tables = {"counts": (counts, touched), "maxima": (counts.groupBy("bucket", "word").agg(F.max("cnt").alias("cnt")), touched)}
         if self.report:
-            touched = deltas.select("doc").distinct()
-            previous = self.state.snapshot("report")
-            kept_lines = previous.where("section = 0").join(touched, "doc", "left_anti") if previous is not None else None
-            fresh = format_ranked_lines(counts.join(touched, "doc", "left_semi")).select(F.lit(0).alias("section"), "doc", "line")
-            docs = fresh if kept_lines is None else kept_lines.unionByName(fresh)
-            report = docs.unionByName(total_line(term_max_counts(counts)))
-            snapshots["report"] = report.select("section", "doc", "line")
-        self.state.commit(batch_id, winners, snapshots, extra)
+            changed = deltas.select("doc").distinct()
+            old = self.state.bucketed_snapshot("report", touched)
+            fresh = format_ranked_lines(counts.join(changed, "doc", "left_semi")).withColumn("bucket", doc_bucket(F.col("doc")))
+            lines = fresh.select("bucket", "doc", "line")
+            if old is not None:
+                kept_lines = old.join(changed, "doc", "left_anti").withColumn("bucket", doc_bucket(F.col("doc")))
+                lines = kept_lines.select("bucket", "doc", "line").unionByName(lines)
+            tables["report"] = (lines, touched)
+        self.state.commit(batch_id, winners, {}, extra, bucketed=tables)
         counts.unpersist()
+        deltas.unpersist()
         winners.unpersist()
 
     def table(self, name: str = "counts") -> DataFrame | None:
-        """The committed ``counts``, ``maxima`` (derived from counts) or ``report`` table."""
+        """The committed ``counts`` (doc, word, cnt), ``maxima`` (word, cnt) or ``report`` table."""
+        if name == "counts":
+            counts = self.state.bucketed_snapshot("counts")
+            return None if counts is None else counts.select("doc", "word", "cnt")
+        maxima = self.state.bucketed_snapshot("maxima")
+        word_max = None if maxima is None else maxima.groupBy("word").agg(F.max("cnt").cast("bigint").alias("cnt"))
         if name == "maxima":
-            counts = self.state.snapshot("counts")
-            return None if counts is None else term_max_counts(counts)
-        return self.state.snapshot(name)
+            return word_max
+        if name == "report":
+            spark = self.state.spark
+            if word_max is None:
+                word_max = spark.createDataFrame([], "word STRING, cnt BIGINT")
+            docs = self.state.bucketed_snapshot("report")
+            total = total_line(word_max)
+            if docs is None:
+                return total
+            return docs.select(F.lit(0).alias("section"), "doc", "line").unionByName(total)
+        raise ValueError(f"unknown table {name}")
 
 
 class CleanLineSink:
