@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wordcensus.operators.counting import filter_vocabulary, term_counts, tokenize
 from wordcensus.operators.lines import first_arrivals
+from wordcensus.sources.bucketed import CommitLog, bucket_of, next_versions, read_buckets, write_buckets
 from wordcensus.vocabulary import COMMON_WORDS
 
 CHANGE_ORDER = ("version", "change_id")
@@ -70,82 +71,83 @@ def line_file_counts(lines: DataFrame, vocabulary=COMMON_WORDS) -> DataFrame:
 class MaintainedCounts:
     """A per-file word-count table kept current by merging change batches into it.
 
-    The table lives in ``folder`` as numbered snapshots; a batch writes the next snapshot
-    (counts, the version applied per file and the ids of applied changes) and then a commit
-    marker, so a batch either commits whole or leaves the last snapshot in force. Merging:
+    Counts and the version applied per file are bucketed by ``file_id``; a batch rewrites only
+    the buckets of the files it changes, records the ids of the changes it applied as one
+    append-only part, and then appends its commit record, so a batch either commits whole or
+    leaves the last state in force. Merging:
 
     * events whose ``change_id`` was already applied are ignored, so replays change nothing;
     * per file, the batch's deciding change wins only over an older applied (version, id);
     * a winning delete drops the file's rows, a winning create or update replaces them with
       the counts of its content, so words that vanished from the file vanish from the table.
-
-    The work per batch is joins on ``file_id`` against the batch's files; untouched files are
-    carried over without being regrouped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary=COMMON_WORDS):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.vocabulary = vocabulary
+        self.log = CommitLog(spark, self.folder)
+
+    def _table(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
+        last = self.log.last() or {}
+        return read_buckets(self.spark, f"{self.folder}/{name}", last.get("buckets", {}).get(name, {}), buckets)
 
-    # storage -----------------------------------------------------------------------------
-    def _snapshot(self, n: int) -> str:
-        return f"{self.folder}/snapshot={n:08d}"
-
-    def committed(self) -> int:
-        """The last committed snapshot number, or -1 when nothing was committed yet."""
-        if getattr(self, "_known", None) is not None:
-            return self._known
-        try:
-            marks = self.spark.read.text(f"{self.folder}/_commits").collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return -1
-            raise
-        self._known = max((int(r.value) for r in marks), default=-1)
-        return self._known
-
-    def _write(self, n: int, counts: DataFrame, versions: DataFrame, applied: DataFrame) -> None:
-        base = self._snapshot(n)
-        counts.write.mode("overwrite").parquet(f"{base}/counts")
-        versions.write.mode("overwrite").parquet(f"{base}/versions")
-        applied.write.mode("overwrite").parquet(f"{base}/applied")
-        marker = self.spark.createDataFrame([(str(n),)], "value STRING")
-        marker.coalesce(1).write.mode("append").text(f"{self.folder}/_commits")
-        self._known = n
-
-    def _read(self, n: int, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._snapshot(n)}/{part}")
+    def _applied(self) -> DataFrame:
+        last = self.log.last() or {}
+        parts = [f"{self.folder}/applied/batch={b}" for b in last.get("applied", [])]
+        if not parts:
+            return self.spark.createDataFrame([], "change_id BIGINT")
+        return self.spark.read.parquet(*parts)
 
     def table(self) -> DataFrame:
         """The committed (file_id, word, cnt) table."""
-        return self._read(self.committed(), "counts")
+        counts = self._table("counts")
+        if counts is None:
+            return self.spark.createDataFrame([], "file_id BIGINT, word STRING, cnt BIGINT")
+        return counts.select("file_id", "word", "cnt")
 
-    # operations ----------------------------------------------------------------------------
     def start(self, counts: DataFrame) -> None:
         """Commit the start state: per-file counts known before any change is applied."""
-        versions = self.spark.createDataFrame([], "file_id BIGINT, version BIGINT, change_id BIGINT")
-        applied = self.spark.createDataFrame([], "change_id BIGINT")
-        self._write(0, counts.select("file_id", "word", "cnt"), versions, applied)
+        rows = counts.select("file_id", "word", "cnt").withColumn("bucket", bucket_of(F.col("file_id")))
+        present = write_buckets(rows, f"{self.folder}/counts", 0)
+        self.log.append({"batch": 0, "buckets": {"counts": next_versions({}, sorted(present), present, 0)}, "applied": []})
 
     def apply(self, batch: DataFrame) -> None:
-        """Merge one batch of change events and commit the next snapshot."""
-        n = self.committed()
-        counts, versions, applied = (self._read(n, p) for p in ("counts", "versions", "applied"))
-        fresh = batch.join(applied, "change_id", "left_anti")
-        decided = deciding_changes(fresh).select("file_id", "version", "change_id", "change_type")
+        """Merge one batch of change events and commit."""
+        last = self.log.last() or {"batch": -1, "buckets": {}, "applied": []}
+        batch_id = last["batch"] + 1
+        fresh = batch.join(self._applied(), "change_id", "left_anti").persist()
+        decided = deciding_changes(fresh).select("file_id", "version", "change_id", "change_type").withColumn(
+            "bucket", bucket_of(F.col("file_id"))
+        ).persist()
+        touched = sorted(r.bucket for r in decided.select("bucket").distinct().collect())
+        versions = self._table("versions", touched)
+        if versions is None:
+            versions = self.spark.createDataFrame([], "file_id BIGINT, version BIGINT, change_id BIGINT")
         prior = versions.select("file_id", F.struct("version", "change_id").alias("prior"))
         winners = (
             decided.join(prior, "file_id", "left")
             .where(F.col("prior").isNull() | (F.struct("version", "change_id") > F.col("prior")))
-            .select("file_id", "version", "change_id", "change_type")
+            .select("file_id", "version", "change_id", "change_type", "bucket")
         )
-        replaced = winners.select("file_id")
-        kept_rows = counts.join(replaced, "file_id", "left_anti")
+        counts = self._table("counts", touched)
+        if counts is None:
+            counts = self.spark.createDataFrame([], "file_id BIGINT, word STRING, cnt BIGINT")
+        kept_rows = counts.select("file_id", "word", "cnt").join(winners.select("file_id"), "file_id", "left_anti")
         live = winners.where(F.col("change_type") != "delete").select("file_id", "change_id")
         new_rows = change_counts(fresh, self.vocabulary).join(live, "change_id").select("file_id", "word", "cnt")
-        new_versions = versions.join(replaced, "file_id", "left_anti").unionByName(
-            winners.select("file_id", "version", "change_id")
+        new_counts = kept_rows.unionByName(new_rows).withColumn("bucket", bucket_of(F.col("file_id")))
+        new_versions = (
+            versions.select("file_id", "version", "change_id")
+            .join(winners.select("file_id"), "file_id", "left_anti")
+            .unionByName(winners.select("file_id", "version", "change_id"))
+            .withColumn("bucket", bucket_of(F.col("file_id")))
         )
-        new_applied = applied.unionByName(fresh.select("change_id")).distinct()
-        self._write(n + 1, kept_rows.unionByName(new_rows), new_versions, new_applied)
+        buckets = dict(last.get("buckets", {}))
+        for name, df in (("counts", new_counts), ("versions", new_versions)):
+            present = write_buckets(df, f"{self.folder}/{name}", batch_id) if touched else set()
+            buckets[name] = next_versions(buckets.get(name, {}), touched, present, batch_id)
+        fresh.select("change_id").distinct().write.mode("overwrite").parquet(f"{self.folder}/applied/batch={batch_id}")
+        self.log.append({"batch": batch_id, "buckets": buckets, "applied": [*last.get("applied", []), batch_id]})
+        decided.unpersist()
+        fresh.unpersist()

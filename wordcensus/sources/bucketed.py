@@ -1,0 +1,82 @@
+"""Tables kept as hash buckets with one version per bucket, for batch-by-batch maintenance.
+
+A maintained table (counts per document, per file, …) is split by a hash of its key into a
+fixed number of buckets. A batch rewrites only the buckets its keys fall in, under a folder
+named for the batch; the caller's commit record maps each bucket to the batch that wrote its
+current version, so readers see whole committed versions only and untouched buckets are never
+rewritten.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKETS = 64
+
+
+def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
+    """The bucket of a key value."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def write_buckets(df: DataFrame, folder: str, batch_id: int) -> set[int]:
+    """Write ``df`` (with a ``bucket`` column) as version ``batch_id``; returns buckets with rows."""
+    df.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/batch={batch_id}")
+    return {r.bucket for r in df.select("bucket").distinct().collect()}
+
+
+def next_versions(versions: dict[str, int], touched: list[int], present: set[int], batch_id: int) -> dict[str, int]:
+    """The bucket map after a batch rewrote ``touched``; buckets left empty drop out."""
+    out = dict(versions)
+    for b in touched:
+        if b in present:
+            out[str(b)] = batch_id
+        else:
+            out.pop(str(b), None)
+    return out
+
+
+def read_buckets(spark: SparkSession, folder: str, versions: dict[str, int], buckets: list[int] | None = None) -> DataFrame | None:
+    """The committed rows of all buckets, or only of ``buckets``; None when there are none."""
+    wanted = versions if buckets is None else {str(b): versions[str(b)] for b in buckets if str(b) in versions}
+    paths = [f"{folder}/batch={v}/bucket={b}" for b, v in sorted(wanted.items())]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+
+
+class CommitLog:
+    """Commit records ``{"seq", "batch", ...}`` under ``folder/_commits``, one JSON file per commit."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.path = f"{folder.rstrip('/')}/_commits"
+        self._last: dict | None = None
+        self._read = False
+
+    def last(self) -> dict | None:
+        """The latest commit record; read once, then kept current by :meth:`append`."""
+        if self._read:
+            return self._last
+        try:
+            rows = self.spark.read.text(self.path).collect()
+        except Exception as err:
+            if _missing(err):
+                self._read = True
+                return None
+            raise
+        records = [json.loads(r.value) for r in rows]
+        self._last = max(records, key=lambda r: r["seq"]) if records else None
+        self._read = True
+        return self._last
+
+    def append(self, record: dict) -> None:
+        last = self.last()
+        record = {**record, "seq": (last["seq"] + 1) if last else 0}
+        self.spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1).write.mode("append").text(self.path)
+        self._last, self._read = record, True

@@ -19,7 +19,6 @@ batching and order of the input equals a single batch run over all of it:
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,54 +26,18 @@ from pyspark.sql import functions as F
 
 from wordcensus.operators.counting import filter_vocabulary, term_counts, tokenize
 from wordcensus.operators.lines import LINE_KEY, first_arrivals
+from wordcensus.sources.bucketed import BUCKETS, CommitLog, bucket_of, next_versions, read_buckets, write_buckets
 from wordcensus.vocabulary import COMMON_WORDS
 
 COPY_FIELDS = ("arrived_at", "line", "file_name", "path")
 # Counted-copy parts kept before they are compacted into one.
 MAX_PARTS = 32
-# Hash buckets of per-document tables: a batch rewrites only the buckets its documents fall in.
-DOC_BUCKETS = 64
+DOC_BUCKETS = BUCKETS
 
 
 def doc_bucket(doc: F.Column, buckets: int = DOC_BUCKETS) -> F.Column:
     """The bucket of a document key in the per-document state tables."""
-    return F.pmod(F.xxhash64(doc), F.lit(buckets)).cast("int")
-
-
-def _missing(err: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
-
-
-class CommitLog:
-    """Commit records ``{"seq", "batch", ...}`` under ``folder/_commits``, one JSON file per commit."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.path = f"{folder.rstrip('/')}/_commits"
-        self._last: dict | None = None
-        self._read = False
-
-    def last(self) -> dict | None:
-        """The latest commit record; read once, then kept current by :meth:`append`."""
-        if self._read:
-            return self._last
-        try:
-            rows = self.spark.read.text(self.path).collect()
-        except Exception as err:
-            if _missing(err):
-                self._read = True
-                return None
-            raise
-        records = [json.loads(r.value) for r in rows]
-        self._last = max(records, key=lambda r: r["seq"]) if records else None
-        self._read = True
-        return self._last
-
-    def append(self, record: dict) -> None:
-        last = self.last()
-        record = {**record, "seq": (last["seq"] + 1) if last else 0}
-        self.spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1).write.mode("append").text(self.path)
-        self._last, self._read = record, True
+    return bucket_of(doc, buckets)
 
 
 class LineState:
@@ -131,16 +94,8 @@ class LineState:
         last = self.log.last() or {}
         versions = {name: dict(v) for name, v in last.get("buckets", {}).items()}
         for name, (df, touched) in (bucketed or {}).items():
-            present: set[int] = set()
-            if touched:
-                df.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/{name}/batch={batch_id}")
-                present = {r.bucket for r in df.select("bucket").distinct().collect()}
-            table = versions.setdefault(name, {})
-            for b in touched:
-                if b in present:
-                    table[str(b)] = batch_id
-                else:
-                    table.pop(str(b), None)
+            present = write_buckets(df, f"{self.folder}/{name}", batch_id) if touched else set()
+            versions[name] = next_versions(versions.get(name, {}), touched, present, batch_id)
         extra = {**(extra or {}), "buckets": versions}
         parts = list(last.get("parts", []))
         winners.write.mode("overwrite").parquet(f"{self.folder}/seen/batch={batch_id}")
@@ -169,10 +124,7 @@ class LineState:
         Buckets left empty by their latest version are not in the commit record.
         """
         last = self.log.last() or {}
-        table = last.get("buckets", {}).get(name, {})
-        wanted = table if buckets is None else {str(b): table[str(b)] for b in buckets if str(b) in table}
-        paths = [f"{self.folder}/{name}/batch={v}/bucket={b}" for b, v in sorted(wanted.items())]
-        return self.spark.read.parquet(*paths) if paths else None
+        return read_buckets(self.spark, f"{self.folder}/{name}", last.get("buckets", {}).get(name, {}), buckets)
 
     def snapshot(self, name: str) -> DataFrame | None:
         last = self.log.last()
