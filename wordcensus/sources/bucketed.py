@@ -14,7 +14,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+# 32 buckets keep a full read at or under Spark's default threshold for listing paths in a job.
+BUCKETS = 32
 
 
 def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
@@ -23,8 +24,11 @@ def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
 
 
 def write_buckets(df: DataFrame, folder: str, batch_id: int) -> set[int]:
-    """Write ``df`` (with a ``bucket`` column) as version ``batch_id``; returns buckets with rows."""
-    df.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/batch={batch_id}")
+    """Write ``df`` (with a ``bucket`` column) as version ``batch_id``; returns buckets with rows.
+
+    Rows are first clustered by bucket so each bucket is written by one task as one file.
+    """
+    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/batch={batch_id}")
     return {r.bucket for r in df.select("bucket").distinct().collect()}
 
 
