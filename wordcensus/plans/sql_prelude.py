@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) shared by the queries' own SQL statements of their results.
+"""SQL statements (DuckDB dialect) of query results: the shared pieces the queries build on.
 
 The views are the input tables under their own names. DuckDB lower-cases U+0130 to a plain
 ``i`` while Spark, like Java, gives ``i`` plus U+0307, so the SQL spells out that mapping
