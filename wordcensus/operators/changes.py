@@ -21,6 +21,8 @@ from wordcensus.sources.bucketed import CommitLog, bucket_of, next_versions, rea
 from wordcensus.vocabulary import COMMON_WORDS
 
 CHANGE_ORDER = ("version", "change_id")
+# Parts of applied change ids kept before they are gathered into one.
+MAX_APPLIED_PARTS = 32
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ class MaintainedCounts:
 
     def _applied(self) -> DataFrame:
         last = self.log.last() or {}
-        parts = [f"{self.folder}/applied/batch={b}" for b in last.get("applied", [])]
+        parts = [f"{self.folder}/applied/{p}" for p in last.get("applied", [])]
         if not parts:
             return self.spark.createDataFrame([], "change_id BIGINT")
         return self.spark.read.parquet(*parts)
@@ -148,6 +150,12 @@ class MaintainedCounts:
             present = write_buckets(df, f"{self.folder}/{name}", batch_id) if touched else set()
             buckets[name] = next_versions(buckets.get(name, {}), touched, present, batch_id)
         fresh.select("change_id").distinct().write.mode("overwrite").parquet(f"{self.folder}/applied/batch={batch_id}")
-        self.log.append({"batch": batch_id, "buckets": buckets, "applied": [*last.get("applied", []), batch_id]})
+        applied = [*last.get("applied", []), f"batch={batch_id}"]
+        if len(applied) > MAX_APPLIED_PARTS:
+            # Gather the applied ids into one part; the old parts stay until this commit lands.
+            merged = self.spark.read.parquet(*[f"{self.folder}/applied/{p}" for p in applied]).distinct()
+            merged.write.mode("overwrite").parquet(f"{self.folder}/applied/compact={batch_id}")
+            applied = [f"compact={batch_id}"]
+        self.log.append({"batch": batch_id, "buckets": buckets, "applied": applied})
         decided.unpersist()
         fresh.unpersist()
