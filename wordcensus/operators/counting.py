@@ -48,11 +48,18 @@ def filter_vocabulary(tokens_df: DataFrame, vocabulary: Vocabulary = COMMON_WORD
     return tokens_df.where(in_vocabulary(F.col("word"), vocabulary))
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_WORDS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows (counted first).
+
+    For tables whose size is not bounded by construction; beyond the limit the join is left
+    to the planner, which shuffles both sides.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def semi_join_vocabulary(tokens_df: DataFrame, vocabulary: DataFrame, on: tuple[str, ...] = ("word",)) -> DataFrame:
     """Semi join tokens with a vocabulary table, broadcasting it only after checking its size."""
-    vocab = vocabulary.select(*on).distinct()
-    if vocab.count() <= MAX_BROADCAST_WORDS:
-        vocab = F.broadcast(vocab)
+    vocab = broadcast_if_small(vocabulary.select(*on).distinct())
     return tokens_df.join(vocab, list(on), "left_semi")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wordcensus.functions.text import tokens
 from wordcensus.operators.counting import (
+    broadcast_if_small,
     filter_vocabulary,
     rank_corpus_terms,
     rank_within,
@@ -25,7 +26,7 @@ from wordcensus.operators.lines import counted_lines, first_arrivals
 from wordcensus.plans.line_reports import document_counts, line_table
 from wordcensus.plans.sql_prelude import LINES_SQL_PRELUDE, VOCAB_SQL, tokens_sql
 from wordcensus.plans.tables import read_table
-from wordcensus.vocabulary import COMMON_WORDS, MAX_BROADCAST_WORDS, all_word_lists, word_list
+from wordcensus.vocabulary import COMMON_WORDS, all_word_lists, word_list
 
 
 def file_counts(spark: SparkSession, root: str, carry: tuple[str, ...] = ("file_name",)) -> DataFrame:
@@ -121,7 +122,7 @@ def dense_count_vectors(spark: SparkSession, root: str) -> DataFrame:
     """A count vector per document with one slot per entry of list 1, in list order, zeros kept."""
     positions = _positions(spark, root)
     n_slots = positions.agg(F.max("position").alias("n_slots"))
-    slotted = document_counts(spark, root).join(F.broadcast(positions), "word")
+    slotted = document_counts(spark, root).join(broadcast_if_small(positions), "word")
     per_doc = slotted.groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("position", "cnt"))).alias("m"))
     dense = F.transform(F.sequence(F.lit(1).cast("bigint"), F.col("n_slots")), lambda i: F.coalesce(F.col("m")[i], F.lit(0).cast("bigint")))
     return per_doc.crossJoin(F.broadcast(n_slots)).select(
@@ -337,9 +338,7 @@ def all_lists_counts(spark: SparkSession, root: str) -> DataFrame:
     """Term counts per document for every list of the word-list table at once."""
     lines = counted_lines(line_table(spark, root))
     toks = tokenize(lines, text="line", keep=("file_name",)).withColumnRenamed("file_name", "doc")
-    entries = all_word_lists(read_table(spark, root, "word_lists"))
-    if entries.count() <= MAX_BROADCAST_WORDS:
-        entries = F.broadcast(entries)
+    entries = broadcast_if_small(all_word_lists(read_table(spark, root, "word_lists")))
     return term_counts(toks.join(entries, "word"), keys=("list_id", "doc")).select("list_id", "doc", "word", "cnt")
 
 
