@@ -207,21 +207,26 @@ FROM counts GROUP BY doc"""
 )
 
 
-def unmatched_files(spark: SparkSession, root: str) -> DataFrame:
-    """Documents with lines but no default word: the reports leave them out silently."""
+def token_tallies(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its lines, all its tokens and its kept default-word tokens.
+
+    Every line yields its tokens, or one empty row when it has none, so each line has exactly
+    one row with position 0 or no position: counting those rows counts lines, and the token
+    counts are conditional counts over the same rows, all in generated code.
+    """
     lines = counted_lines(line_table(spark, root))
-    per_line = lines.select(
-        F.col("file_name").alias("doc"),
-        F.coalesce(F.size(F.regexp_extract_all(F.lower("line"), F.lit("[a-z0-9]+"), 0)), F.lit(0)).alias("n_tok"),
-        F.coalesce(
-            F.size(F.filter(F.regexp_extract_all(F.lower("line"), F.lit("[a-z0-9]+"), 0), lambda t: t.isin(list(COMMON_WORDS)))),
-            F.lit(0),
-        ).alias("n_kept"),
+    toks = lines.select(F.col("file_name").alias("doc"), F.posexplode_outer(F.regexp_extract_all(F.lower("line"), F.lit("[a-z0-9]+"), 0)))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return toks.groupBy("doc").agg(
+        F.count_if(first).alias("n_lines"),
+        F.count("col").alias("n_tokens"),
+        F.count_if(F.col("col").isin(list(COMMON_WORDS))).alias("n_kept"),
     )
-    per_doc = per_line.groupBy("doc").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("n_tok").cast("bigint").alias("n_tokens"), F.sum("n_kept").alias("_kept")
-    )
-    return per_doc.where(F.col("_kept") == 0).select("doc", "n_lines", "n_tokens")
+
+
+def unmatched_files(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with lines but no default word: the reports leave them out silently."""
+    return token_tallies(spark, root).where(F.col("n_kept") == 0).select("doc", "n_lines", "n_tokens")
 
 
 UNMATCHED_FILES_SQL = (
@@ -235,18 +240,8 @@ HAVING file_name NOT IN (SELECT doc FROM counts)"""
 
 def kept_token_share(spark: SparkSession, root: str) -> DataFrame:
     """Per document: all tokens, kept default-word tokens and the kept share."""
-    lines = counted_lines(line_table(spark, root))
-    toks = F.regexp_extract_all(F.lower("line"), F.lit("[a-z0-9]+"), 0)
-    per_line = lines.select(
-        F.col("file_name").alias("doc"),
-        F.coalesce(F.size(toks), F.lit(0)).alias("n_tok"),
-        F.coalesce(F.size(F.filter(toks, lambda t: t.isin(list(COMMON_WORDS)))), F.lit(0)).alias("n_k"),
-    )
-    per_doc = per_line.groupBy("doc").agg(
-        F.sum("n_tok").cast("bigint").alias("n_tokens"), F.sum("n_k").cast("bigint").alias("n_kept")
-    )
     share = F.when(F.col("n_tokens") > 0, F.col("n_kept") / F.col("n_tokens"))
-    return per_doc.withColumn("share", share)
+    return token_tallies(spark, root).select("doc", "n_tokens", "n_kept", share.alias("share"))
 
 
 KEPT_TOKEN_SHARE_SQL = (
