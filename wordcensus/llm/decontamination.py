@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcensus.llm.columns import free_name, text_or_empty
-from wordcensus.llm.words import plain_words
+from wordcensus.llm.words import plain_words, portions
 from wordcensus.plans.tables import read_table
 
 #: Passages are two strides long and begin at every stride.
@@ -158,8 +158,8 @@ def fit_latent(texts: DataFrame, items: list[Item], rank: int = RANK) -> LatentM
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, passages = np.zeros(len(terms), np.int64), 0
-        for batch in batches:
-            _, term, _, starts = passage_terms([plain_words(t) for t in batch["text"]], terms)
+        for texts in chain.from_iterable(portions(batch["text"]) for batch in batches):
+            _, term, _, starts = passage_terms([plain_words(t) for t in texts], terms)
             seen += np.bincount(term, minlength=len(terms))
             passages += int(starts[-1])
         yield pd.DataFrame({"term": np.arange(-1, len(terms)), "n": np.concatenate([[passages], seen])})
@@ -189,8 +189,8 @@ def fit_latent(texts: DataFrame, items: list[Item], rank: int = RANK) -> LatentM
 
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((len(vocabulary), size))
-        for batch in batches:
-            passage, term, count, _ = passage_terms([plain_words(t) for t in batch["text"]], vocabulary)
+        for texts in chain.from_iterable(portions(batch["text"]) for batch in batches):
+            passage, term, count, _ = passage_terms([plain_words(t) for t in texts], vocabulary)
             edges = np.flatnonzero(np.diff(passage, prepend=-1))[::16384].tolist() + [len(passage)]
             for a, b in zip(edges, edges[1:]):
                 product(passage[a:b], term[a:b], count[a:b], total)
@@ -250,8 +250,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         @F.pandas_udf(kind)
         def hits(column: pd.Series) -> pd.Series:
             out = []
-            for at in range(0, len(column), 1000):
-                for row in model.matches(column.iloc[at:at + 1000].tolist(), min_cosine, min_common):
+            for part in portions(column):
+                for row in model.matches(part, min_cosine, min_common):
                     out.append([(model.items[i].item_id, cosine, shared) for i, cosine, shared in row])
             return pd.Series(out, dtype=object)
 

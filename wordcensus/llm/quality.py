@@ -65,11 +65,11 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, b
     """Fit weights and thresholds by full-batch Adam steps on the penalised log-likelihood."""
     counts = np.bincount(np.concatenate(features), minlength=1 << bits)
     used = np.flatnonzero(counts >= min(MIN_DOCUMENTS, len(features)))
-    slot = np.full(1 << bits, -1, np.int64)
+    slot = np.full(1 << bits, -1, np.int32)
     slot[used] = np.arange(len(used))
-    owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    column = slot[np.concatenate(features)]
-    owner, column = owner[column >= 0], column[column >= 0]
+    column = slot[np.concatenate(features)].astype(np.int32)
+    ends = np.cumsum(np.concatenate([[0], column >= 0]))[np.cumsum([0, *map(len, features)])]
+    column, lengths = column[column >= 0], np.diff(ends)
 
     # Thresholds are a first value and the logarithms of the gaps, which keeps them in order.
     share = np.cumsum(np.bincount(grades, minlength=n_grades) + 1.0)[:-1] / (len(grades) + n_grades)
@@ -80,7 +80,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, b
     rows = np.arange(len(grades))
     for step in range(1, steps + 1):
         cuts = np.cumsum(np.concatenate([theta[k:k + 1], np.exp(theta[k + 1:])]))
-        score = np.bincount(owner, weights=theta[column], minlength=len(grades))
+        score = np.diff(np.concatenate([[0.0], np.cumsum(theta[column])])[ends])
         above = 1 / (1 + np.exp(np.clip(cuts[None, :] - score[:, None], -500, 500)))
         padded = np.hstack([np.ones((len(grades), 1)), above, np.zeros((len(grades), 1))])
         chance = np.maximum(padded[rows, grades] - padded[rows, grades + 1], 1e-12)
@@ -92,7 +92,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, b
         by_cut = by_cut[:, 1:-1].sum(0) / len(grades)
         gaps = np.cumsum(by_cut[::-1])[::-1]
         gradient = np.concatenate([
-            np.bincount(column, weights=by_score[owner], minlength=k) - penalty * theta[:k],
+            np.bincount(column, weights=np.repeat(by_score, lengths), minlength=k) - penalty * theta[:k],
             gaps[:1],
             gaps[1:] * np.exp(theta[k + 1:]),
         ])
