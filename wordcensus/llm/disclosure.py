@@ -23,7 +23,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcensus.llm.columns import free_name, text_or_empty
@@ -117,16 +117,21 @@ _FOUND = (
 )
 
 
-@F.pandas_udf(_FOUND)
-def _found(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        spans = personal_data(text)
-        kinds = Counter(kind for _, kind, _ in spans)
-        base = listed(spans)
-        rows.append((base, sha256(base.encode()).hexdigest(), [kinds[k] for k in range(4)],
-                     list({_value(text, *s) for s in spans}), surroundings(text, spans)))
-    return pd.DataFrame(rows, columns=["spans", "sha", "counts", "values", "near"], dtype=object)
+def _found(text: Column) -> Column:
+    """Spans, their digest, counts by kind, protected values and the words near them, for each text."""
+
+    @F.pandas_udf(_FOUND)
+    def find(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for content in texts:
+            spans = personal_data(content)
+            kinds = Counter(kind for _, kind, _ in spans)
+            base = listed(spans)
+            rows.append((base, sha256(base.encode()).hexdigest(), [kinds[k] for k in range(4)],
+                         list({_value(content, *s) for s in spans}), surroundings(content, spans)))
+        return pd.DataFrame(rows, columns=["spans", "sha", "counts", "values", "near"], dtype=object)
+
+    return find(text)
 
 
 def _texts_with(texts: DataFrame, words: DataFrame) -> DataFrame:
