@@ -21,6 +21,8 @@ from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ ADDED = 0.1
 #: The token after a text's last word; no word holds white space.
 END = b"\n"
 #: Tokens in which pairs and triples are counted at once.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 
 
 def tokens(text: str) -> list[bytes]:
@@ -193,9 +195,10 @@ def _gram_counts(texts: DataFrame, words: dict[bytes, int], wanted: tuple[np.nda
     return texts.mapInPandas(tally, "words int, gram long, n long").groupBy("words", "gram").agg(F.sum("n").alias("n"))
 
 
-def _arrays(grams: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = grams[grams["words"] == k].sort_values("gram")
-    return rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+def _arrays(grams: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted pairs (2) or triples (3) and their counts."""
+    rows = grams.filter(pc.field("words") == k).sort_by("gram")
+    return rows["gram"].to_numpy(), rows["n"].to_numpy()
 
 
 def learn(texts: DataFrame, counts: DataFrame, total: int, distinct: int) -> Trie:
@@ -204,13 +207,12 @@ def learn(texts: DataFrame, counts: DataFrame, total: int, distinct: int) -> Tri
     A pair or triple is kept if the blocks in which it is frequent hold half of ``SHARE``:
     that takes in all that reach one and a half times ``SHARE``, and at most ``2 / SHARE`` of each.
     """
-    frequent = counts.where(F.col("n") >= SHARE * total).toPandas()
-    frequent = frequent.assign(word=frequent["word"].map(bytes)).sort_values(["n", "word"], ascending=[False, True])
-    words, n = frequent["word"].tolist(), frequent["n"].to_numpy(np.int64)
+    frequent = counts.where(F.col("n") >= SHARE * total).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    words, n = frequent["word"].to_pylist(), frequent["n"].to_numpy()
     numbers = {w: i for i, w in enumerate(words)}
-    likely = _gram_counts(texts, numbers, None).where(F.col("n") >= SHARE * total / 2).toPandas()
+    likely = _gram_counts(texts, numbers, None).where(F.col("n") >= SHARE * total / 2).toArrow()
     wanted = _arrays(likely, 2)[0], _arrays(likely, 3)[0]
-    exact = _gram_counts(texts, numbers, wanted).toPandas()
+    exact = _gram_counts(texts, numbers, wanted).toArrow()
     single = (n + ADDED) / (total + ADDED * (distinct + 1))
     return Trie.build(words, single, n, *_arrays(exact, 2), *_arrays(exact, 3))
 
