@@ -63,13 +63,17 @@ class OrdinalModel:
 def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, bits: int = FEATURE_BITS,
                 steps: int = 300, rate: float = 0.05, penalty: float = 2e-4) -> OrdinalModel:
     """Fit weights and thresholds by full-batch Adam steps on the penalised log-likelihood."""
-    counts = np.bincount(np.concatenate(features), minlength=1 << bits)
-    used = np.flatnonzero(counts >= min(MIN_DOCUMENTS, len(features)))
+    seen = np.zeros(1 << bits, np.int32)
+    for f in features:
+        seen[f] += 1
+    used = np.flatnonzero(seen >= min(MIN_DOCUMENTS, len(features)))
     slot = np.full(1 << bits, -1, np.int32)
     slot[used] = np.arange(len(used))
-    column = slot[np.concatenate(features)].astype(np.int32)
-    ends = np.cumsum(np.concatenate([[0], column >= 0]))[np.cumsum([0, *map(len, features)])]
-    column, lengths = column[column >= 0], np.diff(ends)
+    # Documents are taken in parts, so that a step needs little memory.
+    parts = []
+    for at in range(0, len(features), 1000):
+        columns = [c[c >= 0] for c in (slot[f] for f in features[at:at + 1000])]
+        parts.append((np.concatenate(columns), np.array([len(c) for c in columns]), slice(at, at + len(columns))))
 
     # Thresholds are a first value and the logarithms of the gaps, which keeps them in order.
     share = np.cumsum(np.bincount(grades, minlength=n_grades) + 1.0)[:-1] / (len(grades) + n_grades)
@@ -77,22 +81,22 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, b
     theta = np.concatenate([np.zeros(len(used)), start[:1], np.log(np.maximum(np.diff(start), 1e-3))])
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     k = len(used)
-    rows = np.arange(len(grades))
+    at = np.arange(len(grades))
     for step in range(1, steps + 1):
         cuts = np.cumsum(np.concatenate([theta[k:k + 1], np.exp(theta[k + 1:])]))
-        score = np.diff(np.concatenate([[0.0], np.cumsum(theta[column])])[ends])
+        score = np.concatenate([np.diff(np.concatenate([[0.0], np.cumsum(theta[c])])[np.cumsum([0, *n])]) for c, n, _ in parts])
         above = 1 / (1 + np.exp(np.clip(cuts[None, :] - score[:, None], -500, 500)))
         padded = np.hstack([np.ones((len(grades), 1)), above, np.zeros((len(grades), 1))])
-        chance = np.maximum(padded[rows, grades] - padded[rows, grades + 1], 1e-12)
+        chance = np.maximum(padded[at, grades] - padded[at, grades + 1], 1e-12)
         slope = padded * (1 - padded)
-        by_score = (slope[rows, grades] - slope[rows, grades + 1]) / chance / len(grades)
+        by_score = (slope[at, grades] - slope[at, grades + 1]) / chance / len(grades)
         by_cut = np.zeros_like(padded)
-        by_cut[rows, grades] -= slope[rows, grades] / chance
-        by_cut[rows, grades + 1] += slope[rows, grades + 1] / chance
+        by_cut[at, grades] -= slope[at, grades] / chance
+        by_cut[at, grades + 1] += slope[at, grades + 1] / chance
         by_cut = by_cut[:, 1:-1].sum(0) / len(grades)
         gaps = np.cumsum(by_cut[::-1])[::-1]
         gradient = np.concatenate([
-            np.bincount(column, weights=np.repeat(by_score, lengths), minlength=k) - penalty * theta[:k],
+            sum(np.bincount(c, weights=np.repeat(by_score[rows], n), minlength=k) for c, n, rows in parts) - penalty * theta[:k],
             gaps[:1],
             gaps[1:] * np.exp(theta[k + 1:]),
         ])
