@@ -230,39 +230,45 @@ def scored(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
     counts = cut_lineage(word_counts(training))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     trie = learn(training, counts, total, distinct)
-    opened: list[Trie] = []
-
-    @F.pandas_udf("array<struct<word:binary,n:long,known:long,base:double,score:double>>")
-    def parts(texts: pd.Series) -> pd.Series:
-        if not opened:
-            opened.append(trie.mapped())
-        model, out = opened[0], []
-        for part in portions(texts):
-            words = [tokens(t) for t in part]
-            ids, place = _numbered(words, model.words)
-            chance = model.log_probabilities(ids, place)
-            base = np.where(ids >= 0, model.arrays["single"][ids], 0.0) if model.words else np.zeros(len(ids))
-            starts = np.flatnonzero(place == 0)
-            sums = [np.add.reduceat(x, starts) for x in ((ids >= 0).astype(np.int64), base, chance)]
-            rare = np.flatnonzero(ids < 0)
-            cuts = np.searchsorted(rare, [*starts, len(ids)])
-            for i, w in enumerate(words):
-                unknown = Counter(w[j] for j in (rare[cuts[i]:cuts[i + 1]] - starts[i]).tolist())
-                known = int(sums[0][i])
-                out.append([(None, known, known, float(sums[1][i]), float(sums[2][i])), *((x, n, 0, 0.0, 0.0) for x, n in unknown.items())])
-        return pd.Series(out, dtype=object)
-
-    # The row of sums has no word; its own number keeps such rows apart in the join.
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each text a row of sums over its frequent words, without a word, and a row for each rare word."""
+        model = trie.mapped()
+        for batch in batches:
+            done = 0
+            for part in portions(batch["text"]):
+                words = [tokens(t) for t in part]
+                ids, place = _numbered(words, model.words)
+                starts = np.flatnonzero(place == 0)
+                base = np.where(ids >= 0, model.arrays["single"][ids], 0.0) if model.words else np.zeros(len(ids))
+                known = np.add.reduceat((ids >= 0).astype(np.int64), starts)
+                own = batch.iloc[done:done + len(part)]
+                done += len(part)
+                yield pd.DataFrame({
+                    "row": own["row"].to_numpy(), "id": own["id"].to_numpy(object), "held_out": own["held_out"].to_numpy(), "word": None,
+                    "n": known, "known": known, "base": np.add.reduceat(base, starts),
+                    "score": np.add.reduceat(model.log_probabilities(ids, place), starts),
+                })
+                rare = np.flatnonzero(ids < 0)
+                owner = np.searchsorted(starts, rare, "right") - 1
+                counts_of = Counter((o, words[o][j]) for o, j in zip(owner.tolist(), (rare - starts[owner]).tolist()))
+                yield pd.DataFrame({
+                    "row": own["row"].to_numpy()[[o for o, _ in counts_of]] if counts_of else np.zeros(0, np.int64), "id": None, "held_out": None,
+                    "word": pd.Series([w for _, w in counts_of], dtype=object), "n": pd.Series(counts_of.values(), dtype="int64"),
+                    "known": 0, "base": 0.0, "score": 0.0,
+                })
+
+    # A row of sums has no word; its own number keeps such rows apart in the join.
     rows = (
-        spread.withColumn("row", F.monotonically_increasing_id())
-        .select("row", "id", "held_out", F.explode(parts("text")).alias("p")).select("row", "id", "held_out", "p.*")
+        spread.select(F.monotonically_increasing_id().alias("row"), F.col("id").cast("string"), "held_out", "text")
+        .mapInPandas(parts, "row long, id string, held_out boolean, word binary, n long, known long, base double, score double")
         .withColumn("key", F.coalesce("word", F.concat(F.lit(END), F.encode(F.col("row").cast("string"), "utf-8"))))
     )
     rare_counts = counts.where(F.col("n") < SHARE * total).select(F.col("word").alias("key"), F.col("n").alias("c"))
     chance = F.log10((F.coalesce("c", F.lit(0)) + ADDED) / (total + ADDED * (distinct + 1)))
     own = F.when(F.col("word").isNotNull(), F.col("n") * chance).otherwise(0.0)
     return rows.join(rare_counts, "key", "left").groupBy("row").agg(
-        F.first("id").alias(id_col), F.first("held_out").alias("held_out"), F.sum("n").alias("n_tokens"),
+        F.max("id").cast(docs.schema[id_col].dataType).alias(id_col), F.max("held_out").alias("held_out"), F.sum("n").alias("n_tokens"),
         F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(F.col("known"))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), F.sum(F.col("base") + own).alias("base_score"), F.sum(F.col("score") + own).alias("score"),
     ).drop("row")

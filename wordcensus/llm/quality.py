@@ -20,24 +20,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcensus.llm.columns import free_name, text_or_empty
+from wordcensus.llm.words import plain_words
 from wordcensus.plans.tables import read_table
 
 FEATURE_BITS = 18
 MAX_RATED = 20_000
-#: A feature must occur in this many rated documents to get a weight.
-MIN_DOCUMENTS = 5
+#: A feature gets a weight if it occurs in this many rated documents, and their grades differ from chance by so many standard deviations.
+MIN_DOCUMENTS = 8
+MIN_DEVIATIONS = 3.0
 
 
 def text_features(text: str, bits: int = FEATURE_BITS) -> np.ndarray:
     """Hashed features of a whole text, each once: its words, their last two bytes, repetition and length.
 
-    Words are lower-cased (A-Z) and separated by white space. The share of distinct words and
+    Words are lower-cased (A-Z) and taken without punctuation, endings with it. The share of distinct words and
     the logarithm of the word count enter as bands.
     """
     words = text.encode("utf-8", "replace").lower().split()
-    distinct = set(words)
-    endings = {w[-2:] for w in distinct}
-    bands = (b"\0v%d" % (10 * len(distinct) // max(len(words), 1)), b"\0n%d" % len(words).bit_length())
+    distinct, whole = set(plain_words(text)), set(words)
+    endings = {w[-2:] for w in whole}
+    bands = (b"\0v%d" % (10 * len(whole) // max(len(words), 1)), b"\0n%d" % len(words).bit_length())
     hashed = np.fromiter(
         (h for group in (map(crc32, distinct), (crc32(e, 1) for e in endings), map(crc32, bands)) for h in group),
         np.uint32,
@@ -60,13 +62,30 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -500, 500)))
 
 
+def _telling(seen: np.ndarray, rated: np.ndarray) -> np.ndarray:
+    """How much each feature tells of the grade, 0 if it could be chance.
+
+    For any way to part the grades in two, it is the log ratio of the feature's frequency in
+    lower and higher grades. ``seen`` counts documents by grade and feature, ``rated`` by grade.
+    """
+    total, telling = seen.sum(0), np.zeros(seen.shape[1])
+    for low, n in zip(np.cumsum(seen, axis=0)[:-1], np.cumsum(rated)[:-1]):
+        p = n / rated.sum()
+        sure = np.abs(low - p * total) > MIN_DEVIATIONS * np.sqrt(p * (1 - p) * total)
+        ratio = np.log((low + 1) / (n + 2)) - np.log((total - low + 1) / (rated.sum() - n + 2))
+        telling = np.maximum(telling, np.where(sure, np.abs(ratio), 0))
+    return np.where(total >= MIN_DOCUMENTS, telling, 0)
+
+
 def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, bits: int = FEATURE_BITS,
-                steps: int = 300, rate: float = 0.05, penalty: float = 2e-4) -> OrdinalModel:
+                steps: int = 300, rate: float = 0.05, penalty: float = 1e-3) -> OrdinalModel:
     """Fit weights and thresholds by full-batch Adam steps on the penalised log-likelihood."""
-    seen = np.zeros(1 << bits, np.int32)
-    for f in features:
-        seen[f] += 1
-    used = np.flatnonzero(seen >= min(MIN_DOCUMENTS, len(features)))
+    seen = np.zeros((n_grades, 1 << bits))
+    for f, grade in zip(features, grades):
+        seen[grade, f] += 1
+    telling = _telling(seen, np.bincount(grades, minlength=n_grades))
+    used = np.flatnonzero(telling)
+    strength = telling[used]
     slot = np.full(1 << bits, -1, np.int32)
     slot[used] = np.arange(len(used))
     # Documents are taken in parts, so that a step needs little memory.
@@ -84,7 +103,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, b
     at = np.arange(len(grades))
     for step in range(1, steps + 1):
         cuts = np.cumsum(np.concatenate([theta[k:k + 1], np.exp(theta[k + 1:])]))
-        score = np.concatenate([np.diff(np.concatenate([[0.0], np.cumsum(theta[c])])[np.cumsum([0, *n])]) for c, n, _ in parts])
+        score = np.concatenate([np.diff(np.concatenate([[0.0], np.cumsum((strength * theta[:k])[c])])[np.cumsum([0, *n])]) for c, n, _ in parts])
         above = 1 / (1 + np.exp(np.clip(cuts[None, :] - score[:, None], -500, 500)))
         padded = np.hstack([np.ones((len(grades), 1)), above, np.zeros((len(grades), 1))])
         chance = np.maximum(padded[at, grades] - padded[at, grades + 1], 1e-12)
@@ -96,7 +115,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, b
         by_cut = by_cut[:, 1:-1].sum(0) / len(grades)
         gaps = np.cumsum(by_cut[::-1])[::-1]
         gradient = np.concatenate([
-            sum(np.bincount(c, weights=np.repeat(by_score[rows], n), minlength=k) for c, n, rows in parts) - penalty * theta[:k],
+            strength * sum(np.bincount(c, weights=np.repeat(by_score[rows], n), minlength=k) for c, n, rows in parts) - penalty * theta[:k],
             gaps[:1],
             gaps[1:] * np.exp(theta[k + 1:]),
         ])
@@ -104,7 +123,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, b
         square = 0.999 * square + 0.001 * gradient**2
         theta = theta + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     weights = np.zeros(1 << bits, np.float32)
-    weights[used] = theta[:k]
+    weights[used] = strength * theta[:k]
     return OrdinalModel(weights, np.cumsum(np.concatenate([theta[k:k + 1], np.exp(theta[k + 1:])])), bits)
 
 
@@ -166,7 +185,7 @@ def score_quality(docs: DataFrame, model: OrdinalModel | None, at_least: int, te
     )
 
 
-#: Grades of the ratings table: 0 is low quality, 1 is sound but abusive text, 2 is sound text.
+#: Grades of the ratings table: 0 is abusive text, 1 is other text of low quality, 2 is sound text.
 SOUND = 2
 
 
@@ -174,7 +193,7 @@ def rated_documents(labels: DataFrame) -> DataFrame:
     """Grades from the quality and toxicity marks; a row with a missing mark has no grade."""
     return labels.select(
         "doc_id",
-        F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1)
+        F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1)
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), SOUND).alias("grade"),
     )
 
