@@ -26,8 +26,16 @@ from wordcensus.streaming.sinks import (
 CHANGE_SCHEMA = "change_id BIGINT, file_id BIGINT, change_type STRING, version BIGINT, changed_at TIMESTAMP, content STRING"
 
 
+def table_stream(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
+    """A stream over the table ``name``, stored as one Parquet file or as a folder of part files."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if [f.rpartition("/")[2] for f in spark.read.parquet(path).inputFiles()] == [f"{name}.parquet"]:
+        return read_record_stream(spark, root, f"{name}.parquet", **options)
+    return read_record_stream(spark, path, **options)
+
+
 def line_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    return read_record_stream(spark, root, "file_lines.parquet", files_per_batch=files_per_batch)
+    return table_stream(spark, root, "file_lines", files_per_batch=files_per_batch)
 
 
 def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
@@ -89,7 +97,7 @@ def streaming_change_upsert(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "stream-change-upsert")
     table = MaintainedCounts(spark, f"{folder}/state")
     table.start(line_file_counts(read_table(spark, root, "file_lines")))
-    changes = read_record_stream(spark, root, "file_changes.parquet", schema=CHANGE_SCHEMA)
+    changes = table_stream(spark, root, "file_changes", schema=CHANGE_SCHEMA)
     run_to_end(changes, lambda batch, _batch_id: table.apply(batch), f"{folder}/checkpoint")
     return table.table()
 
