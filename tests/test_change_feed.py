@@ -76,3 +76,18 @@ def test_applied_ids_are_compacted(spark, odd, monkeypatch):
     assert len(table.log.last()["applied"]) <= 2
     table.apply(feed)
     assert sorted(spark_rows(table.table())) == sorted(spark_rows(q.incremental_counts_upsert(spark, odd)))
+
+
+def test_restart_keeps_applied_changes(spark):
+    # The change event and counts below are made up for the test.
+    folder = fresh_folder(spark, "restart")
+    counts = spark.createDataFrame([(1, "the", 5), (2, "and", 1)], "file_id BIGINT, word STRING, cnt BIGINT")
+    schema = "change_id BIGINT, file_id BIGINT, change_type STRING, version BIGINT, changed_at TIMESTAMP, content STRING"
+    change = spark.createDataFrame([(10, 1, "update", 3, None, "of of")] * 2, schema)
+    first = MaintainedCounts(spark, folder)
+    first.start(counts)
+    first.apply(change)
+    again = MaintainedCounts(spark, folder)
+    again.start(counts)
+    again.apply(change)
+    assert sorted(spark_rows(again.table())) == [(1, "of", 2), (2, "and", 1)]

@@ -134,3 +134,16 @@ def test_parse_rejects_lines_without_label(spark):
     rows, rejected = file_jobs.parse_distribution_report(lines)
     assert [r.line_no for r in rejected.collect()] == [2]
     assert sorted(spark_rows(rows)) == [(0, "a.txt", "of", 1, 2), (0, "a.txt", "the", 2, 1), (1, "Total", "of", 1, 2), (1, "Total", "the", 2, 1)]
+
+
+def test_names_with_unicode_line_separators_survive_the_report(spark):
+    from wordcensus.plans.file_jobs import parse_report_file, write_term_distribution
+    from wordcensus.session import fresh_folder
+
+    # The file names below are made up for the test.
+    names = ["next\u0085line", "line\u2028separator the,1x"]
+    corpus = spark.createDataFrame([(n, "the cat of the house") for n in names], "doc STRING, text STRING")
+    path = fresh_folder(spark, "separators")
+    write_term_distribution(corpus, path)
+    docs = {r.doc for r in parse_report_file(spark, path).where("section = 0").collect()}
+    assert docs == set(names)

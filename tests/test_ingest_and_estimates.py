@@ -20,14 +20,14 @@ def test_validated_line_ingest(spark, request, tables):
 
 
 def test_ingest_rerun_replaces_and_quarantines(spark, odd):
-    from wordcensus.sources.committed import CommittedTable
+    from wordcensus.sources.committed import CommittedTables
 
     folder = fresh_folder(spark, "ingest")
     records = read_table(spark, odd, "file_lines")
     first = sorted(spark_rows(line_ingest.ingest_lines(records, folder)))
     second = sorted(spark_rows(line_ingest.ingest_lines(records, folder)))
     assert first == second
-    bad = CommittedTable(spark, f"{folder}/quarantine").read()
+    bad = CommittedTables(spark, folder).read("quarantine")
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
     assert reasons == {"skipped_name", "undecodable"}
 
@@ -72,10 +72,10 @@ def test_sampled_word_totals(spark, data_root):
     b = dict(spark_rows(q.sampled_word_totals(spark, root, seed=7)))
     assert a == b
     exact = dict(duck_rows(root, q.SAMPLED_WORD_TOTALS_EXACT_SQL))
-    big = [w for w, t in exact.items() if t >= 5_000]
+    big = [w for w, t in exact.items() if t >= 100_000]
     assert big
     for w in big:
-        assert abs(a.get(w, 0.0) - exact[w]) <= 0.3 * exact[w]
+        assert abs(a.get(w, 0.0) - exact[w]) <= 0.1 * exact[w]
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])

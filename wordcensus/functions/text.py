@@ -9,8 +9,6 @@ built-in Spark function, so it runs inside whole-stage code generation with no P
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,12 +34,6 @@ def tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
 
 
-def kept_tokens(text: str | Column, vocabulary: Iterable[str]) -> Column:
-    """The tokens of a text that equal a vocabulary word, in order, repeats kept."""
-    words = sorted(set(vocabulary))
-    return F.filter(tokens(text), lambda t: t.isin(words))
-
-
 def skipped_file_name(name: str | Column) -> Column:
     """True for names a file reader skips: hidden (``_`` or ``.`` prefix) or still being copied."""
     n = _col(name)

@@ -7,7 +7,7 @@ arrival order and ``changed_at`` never decide, so applying the feed in any batch
 or replaying a batch, gives the same result.
 
 Counts of a change's content are made from that single row before any shuffle, so the merge
-moves at most one row per file and word, never the file texts themselves.
+of :class:`MaintainedCounts` moves at most one row per event and word, never the file texts.
 """
 
 from __future__ import annotations
@@ -57,10 +57,15 @@ def current_contents(changes: DataFrame) -> DataFrame:
 
 
 def change_counts(changes: DataFrame, vocabulary=COMMON_WORDS) -> DataFrame:
-    """(change_id, word, cnt) for the content of every change; computed row by row."""
-    once = changes.select("change_id", "content").dropDuplicates(["change_id"])
-    kept = filter_vocabulary(tokenize(once, text="content", keep=("change_id",)), vocabulary)
-    return term_counts(kept, keys=("change_id",))
+    """(change_id, word, cnt) for the content of every change.
+
+    Each received event is counted by itself, and repeated events, which agree, are merged
+    afterwards, so only counts are shuffled.
+    """
+    events = changes.select("change_id", "content", F.monotonically_increasing_id().alias("_event"))
+    kept = filter_vocabulary(tokenize(events, text="content", keep=("change_id", "_event")), vocabulary)
+    per_event = term_counts(kept, keys=("change_id", "_event"))
+    return per_event.groupBy("change_id", "word").agg(F.max("cnt").alias("cnt"))
 
 
 def line_file_counts(lines: DataFrame, vocabulary=COMMON_WORDS) -> DataFrame:
@@ -109,7 +114,12 @@ class MaintainedCounts:
         return counts.select("file_id", "word", "cnt")
 
     def start(self, counts: DataFrame) -> None:
-        """Commit the start state: per-file counts known before any change is applied."""
+        """Commit the start state: per-file counts known before any change is applied.
+
+        Does nothing once anything is committed, so a restarted job keeps the changes it applied.
+        """
+        if self.log.last() is not None:
+            return
         rows = counts.select("file_id", "word", "cnt").withColumn("bucket", bucket_of(F.col("file_id")))
         present = write_buckets(rows, f"{self.folder}/counts", 0)
         self.log.append({"batch": 0, "buckets": {"counts": next_versions({}, sorted(present), present, 0)}, "applied": []})

@@ -20,6 +20,8 @@ from wordcensus.plans.tables import read_table
 HLL_LG_K = 14
 # Rank accuracy of the quantile summaries: positions are off by at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
+# Tokens a frequent-items sketch tracks: counts are off by at most about 4 / TRACKED_TOKENS of all tokens.
+TRACKED_TOKENS = 100_000
 
 
 def approx_distinct_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -64,17 +66,13 @@ APPROX_DOCUMENT_FREQUENCY_EXACT_SQL = (
 
 
 def approx_top_tokens(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent tokens of the corpus with their counts.
+    """The ``k`` most frequent tokens of the corpus with their estimated counts.
 
-    Counting uses a hash aggregate with a partial aggregate per task (memory bounded, spilling
-    when needed), and the top ``k`` are taken per partition and merged, so no step holds more
-    than ``k`` rows per partition. The counts it reports are exact, which satisfies any stated
-    error.
+    One pass with a frequent-items sketch per task; only the sketches, of bounded size, are merged.
     """
     lines = counted_lines(line_table(spark, root), carry=("line",))
-    counts = tokenize(lines, text="line", keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.col("n").desc(), F.col("word")).limit(k)
-    ranked = top.agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("neg"), "word", "n"))).alias("t"))
+    top = tokenize(lines, text="line", keep=()).agg(F.expr(f"approx_top_k(word, {k}, {TRACKED_TOKENS})").alias("top"))
+    ranked = top.select(F.expr("array_sort(transform(top, x -> struct(-x.count AS neg, x.item AS word, x.count AS n)))").alias("t"))
     return ranked.select(F.posexplode("t").alias("pos", "r")).select(
         F.col("r.word").alias("word"), F.col("r.n").cast("double").alias("est_count"), (F.col("pos") + 1).cast("bigint").alias("rank")
     )

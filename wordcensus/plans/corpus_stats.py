@@ -26,6 +26,7 @@ from wordcensus.operators.lines import counted_lines, first_arrivals
 from wordcensus.plans.line_reports import document_counts, line_table
 from wordcensus.plans.sql_prelude import LINES_SQL_PRELUDE, VOCAB_SQL, tokens_sql
 from wordcensus.plans.tables import read_table
+from wordcensus.session import cut_lineage
 from wordcensus.vocabulary import COMMON_WORDS, all_word_lists, word_list
 
 
@@ -171,15 +172,16 @@ FROM counts c JOIN df USING (word), n"""
 def identical_bags(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose (word, count) sets are identical, grouped; only groups of two or more.
 
-    Documents are grouped by their sorted count list, an aggregate per signature, and the group
-    facts are joined back, so a signature shared by many copies is a skewed join key that
-    adaptive execution splits, never one window partition.
+    Documents are grouped by a digest of their sorted count list. Digests and group facts are
+    written before they are joined, so both join sides are plain tables and adaptive execution
+    can split a digest that very many documents share.
     """
     counts = document_counts(spark, root)
-    bags = counts.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("word", "cnt"))).alias("sig"))
-    groups = bags.groupBy("sig").agg(
+    bag = F.array_sort(F.collect_list(F.struct("word", "cnt")))
+    bags = cut_lineage(counts.groupBy("doc").agg(F.sha2(F.to_json(bag), 256).alias("sig")))
+    groups = cut_lineage(bags.groupBy("sig").agg(
         F.count(F.lit(1)).alias("group_size"), F.min("doc").alias("group_doc")
-    ).where(F.col("group_size") >= 2)
+    ).where(F.col("group_size") >= 2))
     return bags.join(groups, "sig").select("doc", "group_doc", "group_size")
 
 
@@ -443,24 +445,30 @@ def next_offsets(keys: DataFrame, bucket_bytes: int = COVERAGE_BUCKET_BYTES) ->
 
 
 def file_line_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Per listed file: ingested line keys, bytes they cover and whether the file is complete."""
+    """Per listed file: ingested line keys, bytes they cover and whether the file is complete.
+
+    Line ends are compared within byte ranges of a file and summed up per file before the file
+    listing is joined, so no task holds all lines of a large file. Only a file's last line
+    needs the listing: it must end where the file does.
+    """
     files = _files(spark, root).select("file_id", "size_bytes")
-    keys = first_arrivals(line_table(spark, root), carry=("line",)).join(files, "file_id")
-    linked = next_offsets(keys)
-    own_end = F.col("byte_offset") + F.octet_length("line") + 1
-    ends = linked.select(
-        "file_id", "byte_offset", "size_bytes", "next_offset",
-        F.when(F.col("line").isNotNull(), own_end).otherwise(F.coalesce("next_offset", "size_bytes")).alias("end"),
+    keys = first_arrivals(line_table(spark, root), carry=("line",)).select(
+        "file_id", "byte_offset", (F.col("byte_offset") + F.octet_length("line") + 1).alias("own_end")
     )
-    ok = F.when(F.col("next_offset").isNull(), F.col("end") == F.col("size_bytes")).otherwise(F.col("end") == F.col("next_offset"))
-    per_file = ends.groupBy("file_id").agg(
+    is_last = F.col("next_offset").isNull()
+    end = F.coalesce("own_end", "next_offset")
+    per_file = next_offsets(keys).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.col("end") - F.col("byte_offset")).cast("bigint").alias("bytes_seen"),
+        F.sum(F.when(~is_last, end - F.col("byte_offset"))).alias("_before_last"),
         F.min("byte_offset").alias("_first"),
-        F.bool_and(ok).alias("_ok"),
+        F.bool_and(F.when(~is_last, end == F.col("next_offset"))).alias("_joined"),
+        F.max(F.struct("byte_offset", "own_end")).alias("_last"),
     )
-    out = files.join(per_file, "file_id", "left")
-    complete = F.when(F.col("n_lines").isNull(), F.col("size_bytes") == 0).otherwise((F.col("_first") == 0) & F.col("_ok"))
+    last_end = F.coalesce("_last.own_end", "size_bytes")
+    last_bytes = F.coalesce(last_end - F.col("_last.byte_offset"), F.lit(0))
+    out = files.join(per_file, "file_id", "left").withColumn("bytes_seen", F.coalesce("_before_last", F.lit(0)) + last_bytes)
+    whole = F.coalesce("_joined", F.lit(True)) & (last_end == F.col("size_bytes"))
+    complete = F.when(F.col("n_lines").isNull(), F.col("size_bytes") == 0).otherwise((F.col("_first") == 0) & whole)
     return out.select(
         "file_id",
         F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),

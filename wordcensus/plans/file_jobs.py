@@ -21,20 +21,28 @@ from wordcensus.sources.files import read_report, read_text_files, write_report
 from wordcensus.vocabulary import COMMON_WORDS
 
 
-def bag_of_words_job(spark: SparkSession, inputs: Sequence[str], output: str, vocabulary=COMMON_WORDS) -> DataFrame:
-    """Job 1: one count-list line per base name, ordered by name, in one text file."""
-    corpus = read_text_files(spark, inputs)
+def write_bag_of_words(corpus: DataFrame, output: str, vocabulary=COMMON_WORDS) -> DataFrame:
+    """Job 1 for any ``(doc, text)`` corpus: write its report to the new folder ``output``; read it back."""
     counts = term_counts(filter_vocabulary(tokenize(corpus), vocabulary))
     write_report(count_list_report(counts), output, single_file=True)
-    return read_report(spark, output)
+    return read_report(corpus.sparkSession, output)
 
 
-def term_distribution_job(spark: SparkSession, inputs: Sequence[str], output: str, vocabulary=COMMON_WORDS) -> DataFrame:
-    """Job 2: ranked ``word,count`` lines per base name, then the ``Total`` line, in one file."""
-    corpus = read_text_files(spark, inputs)
+def write_term_distribution(corpus: DataFrame, output: str, vocabulary=COMMON_WORDS) -> DataFrame:
+    """Job 2 for any ``(doc, text)`` corpus: write its report to the new folder ``output``; read it back."""
     counts = term_counts(filter_vocabulary(tokenize(corpus), vocabulary))
     write_report(distribution_report(counts), output, single_file=True)
-    return read_report(spark, output)
+    return read_report(corpus.sparkSession, output)
+
+
+def bag_of_words_job(spark: SparkSession, inputs: Sequence[str], output: str, vocabulary=COMMON_WORDS) -> DataFrame:
+    """Job 1: one count-list line per base name, ordered by name, in one text file."""
+    return write_bag_of_words(read_text_files(spark, inputs), output, vocabulary)
+
+
+def term_distribution_job(spark: SparkSession, inputs: Sequence[str], output: str, vocabulary=COMMON_WORDS) -> DataFrame:
+    """Job 2: ranked ``word,count`` lines per base name, then the ``Total`` line, in one file."""
+    return write_term_distribution(read_text_files(spark, inputs), output, vocabulary)
 
 
 def lines_per_base_name(files: DataFrame) -> DataFrame:
@@ -43,9 +51,9 @@ def lines_per_base_name(files: DataFrame) -> DataFrame:
 
 
 def report_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Write job 2's report of the line table as one text file in a new folder; read it back."""
+    """Write job 2's report of the line table as ordered text files in a new folder; read it back."""
     output = fresh_folder(spark, "distribution-report")
-    write_report(distribution_report(document_counts(spark, root)), output, single_file=True)
+    write_report(distribution_report(document_counts(spark, root)), output)
     return read_report(spark, output)
 
 
@@ -53,7 +61,8 @@ REPORT_SINK_SQL = "SELECT line_no, line FROM (" + TERM_DISTRIBUTION_LINES_SQL +
 
 
 # A report line: a label, then the longest trailing run of " word,count" items.
-REPORT_LINE_PATTERN = r"^(.*?)((?: [a-z0-9]+,[0-9]+)*)$"
+# A label may hold any character a file name can, Unicode line separators included.
+REPORT_LINE_PATTERN = r"(?s)^(.*?)((?: [a-z0-9]+,[0-9]+)*)\z"
 
 
 def parse_distribution_report(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from wordcensus.operators.lines import first_arrivals
 from wordcensus.plans.sql_prelude import SKIPPED_NAME_SQL
 from wordcensus.plans.tables import read_table
 from wordcensus.session import fresh_folder
-from wordcensus.sources.committed import CommittedTable
+from wordcensus.sources.committed import CommittedTables
 
 CLEAN_COLUMNS = ("file_id", "byte_offset", "path", "file_name", "line", "arrived_at")
 
@@ -35,14 +35,12 @@ def quarantined(records: DataFrame) -> DataFrame:
 def ingest_lines(records: DataFrame, folder: str) -> DataFrame:
     """Write the clean table and the quarantine under ``folder``; returns the clean table.
 
-    Both tables are replaced atomically, so running the job again over the same input leaves
-    the same tables, and a failed run leaves the previous ones in force.
+    Both tables are replaced in one commit, so running the job again over the same input leaves
+    the same tables, and a failed run leaves the previous pair in force.
     """
-    spark = records.sparkSession
-    clean = CommittedTable(spark, f"{folder}/clean")
-    CommittedTable(spark, f"{folder}/quarantine").replace(quarantined(records))
-    clean.replace(clean_lines(records))
-    return clean.read()
+    tables = CommittedTables(records.sparkSession, folder)
+    tables.replace(clean=clean_lines(records), quarantine=quarantined(records))
+    return tables.read("clean")
 
 
 def validated_line_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -26,10 +26,13 @@ def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
 def write_buckets(df: DataFrame, folder: str, batch_id: int) -> set[int]:
     """Write ``df`` (with a ``bucket`` column) as version ``batch_id``; returns buckets with rows.
 
-    Rows are first clustered by bucket so each bucket is written by one task as one file.
+    Rows are clustered by bucket, so a small bucket is one file; adaptive execution splits a
+    large one over several tasks. The buckets are read off the written files, so ``df`` runs once.
     """
-    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/batch={batch_id}")
-    return {r.bucket for r in df.select("bucket").distinct().collect()}
+    target = f"{folder}/batch={batch_id}"
+    df.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(target)
+    written = df.sparkSession.read.schema(df.schema).parquet(target)
+    return {r.bucket for r in written.select("bucket").distinct().collect()}
 
 
 def next_versions(versions: dict[str, int], touched: list[int], present: set[int], batch_id: int) -> dict[str, int]:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class CommittedTable:
-    """A Parquet table under ``folder`` whose current version is named by its commit log."""
+class CommittedTables:
+    """Parquet tables under ``folder`` that change together; the commit log names their current version."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -34,11 +34,12 @@ class CommittedTable:
             raise
         return f"{self.folder}/version={last[0].version}" if last else None
 
-    def replace(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version and commit it; returns the version folder."""
+    def replace(self, **tables: DataFrame) -> str:
+        """Write all ``tables`` as a new version and commit them at once; returns the version folder."""
         version = uuid.uuid4().hex
         target = f"{self.folder}/version={version}"
-        df.write.mode("errorifexists").parquet(target)
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{target}/{name}")
         seq = 0
         try:
             seq = self.spark.read.json(self._log(), schema="seq BIGINT, version STRING").agg(F.max("seq")).first()[0] + 1
@@ -49,9 +50,9 @@ class CommittedTable:
         record.coalesce(1).write.mode("append").json(self._log())
         return target
 
-    def read(self) -> DataFrame:
-        """The committed table."""
+    def read(self, name: str) -> DataFrame:
+        """The committed table ``name``."""
         path = self.current()
         if path is None:
             raise FileNotFoundError(f"nothing committed under {self.folder}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(f"{path}/{name}")

@@ -59,16 +59,14 @@ def read_text_corpus(spark: SparkSession, folders: str | Sequence[str], recursiv
 def write_report(report: DataFrame, path: str, single_file: bool = False, order: Sequence[str] = ("section", "doc")) -> None:
     """Write a report's ``line`` column as plain text in report order; fail if ``path`` exists.
 
-    The lines are sorted and numbered in parallel first (range partitions in key order).
-    By default each partition writes its own part file, and the part files are in order;
-    ``single_file`` concatenates the ordered partitions into exactly one file, the only step
-    that runs as a single task, as writing one file requires.
+    By default the lines are sorted in parallel, each partition writes its own part file, and
+    the part files are in order. ``single_file`` concatenates the ordered partitions into exactly
+    one file, the only step that runs as a single task, as writing one file requires.
     """
-    numbered = number_rows(report, tuple(order), name="_line_no").select("_line_no", "line")
     if single_file:
-        out = numbered.coalesce(1)
+        out = number_rows(report, tuple(order), name="_line_no").coalesce(1)
     else:
-        out = numbered.sortWithinPartitions("_line_no")
+        out = report.orderBy(*order)
     out.select("line").write.mode("errorifexists").text(path)
 
 

@@ -9,7 +9,7 @@ batching and order of the input equals a single batch run over all of it:
   win, and a winning copy's contribution replaces the old copy's (a retraction and an
   addition), so nothing is counted twice and nothing late is dropped;
 * the counted copies are stored as one append-only Parquet part per batch (only that batch's
-  winners), so a batch reads the state only for its own keys; past ``MAX_PARTS`` parts they
+  winners), so a batch writes only what it changes, though it reads all parts; past ``MAX_PARTS`` parts they
   are compacted into one, in the same commit;
 * derived tables (counts per document and word, the report lines) are written as the batch's
   snapshot and then a commit record with the batch id. A batch id at or below the last

@@ -38,10 +38,3 @@ def word_list(word_lists: DataFrame, list_id: int) -> DataFrame:
 def all_word_lists(word_lists: DataFrame) -> DataFrame:
     """Every (list_id, word) entry of a word-list table, nulls dropped and repeats removed."""
     return word_lists.where(F.col("word").isNotNull()).select("list_id", "word").distinct()
-
-
-def default_word_positions(spark) -> DataFrame:
-    """The default vocabulary as (position, word) rows, 1-based, in list order."""
-    return spark.createDataFrame(
-        [(i + 1, w) for i, w in enumerate(COMMON_WORDS)], "position BIGINT, word STRING"
-    )
