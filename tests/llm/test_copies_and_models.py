@@ -67,6 +67,33 @@ def test_benchmark_items_are_found(spark, sf001):
     assert {tuple(r) for r in held} <= found and len(found) <= 1.1 * len(held) + 2
 
 
+def test_shared_part_matches_plain_subsequence():
+    def common(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = [0, *next_row(row, x, b)]
+        return row[-1]
+
+    def next_row(row, x, b):
+        left = 0
+        for i, y in enumerate(b):
+            left = row[i] + 1 if x == y else max(row[i + 1], left)
+            yield left
+
+    r = random.Random(5)
+    for _ in range(60):
+        item = decontamination.as_item(1, " ".join(r.choices("abcdefghij", k=r.randint(1, 30))), "a")
+        words = [w.encode() for w in r.choices("abcdefghijklmnop", k=r.randint(1, 120))]
+        n, at = len(item.words), decontamination.STRIDE * r.randint(0, (len(words) - 1) // decontamination.STRIDE)
+        first, last = max(0, at - n), min(len(words), at + 2 * decontamination.STRIDE + n)
+        size, step = n + n // 2 + 1, max(n // 4, 1)
+        stretches = [words[i:i + size] for i in range(first, max(last - size, first) + step, step)]
+        best = max((common(s, item.words) / n for s in stretches if b"a" in s), default=0.0)
+        assert decontamination.shared_part(words, at, item) == pytest.approx(best)
+        for least in (0.3, 0.6):
+            assert decontamination.shared_part(words, at, item, least) == pytest.approx(best if best >= least else 0.0)
+
+
 def test_reworded_item_and_odd_rows(spark):
     item = "The old clock in the market square stopped at noon. Nobody knew why the silver bell rang thirteen times."
     near = item.replace("old", "ancient").replace("Nobody", "no one").replace("market", "main")

@@ -37,6 +37,9 @@ MIN_ANSWER = 0.5
 #: Terms in more than this share of passages are left out, but for each item's RAREST rarest terms.
 COMMON_SHARE = 0.02
 RAREST = 8
+#: Passages multiplied at once.
+PART_PASSAGES = 64
+
 
 @dataclass(frozen=True)
 class Item:
@@ -59,33 +62,42 @@ def as_item(item_id: object, text: str, answer: str | None = None) -> Item:
     return Item(item_id, words, places, set(plain_words(answer)))
 
 
-def common_length(words: list[bytes], item: Item) -> int:
-    """Length of the longest common subsequence of ``words`` and the item, a bit per item word."""
-    n = len(item.words)
+def common_length(hits: list[int], n: int) -> int:
+    """Length of the longest common subsequence of a stretch of text and an item of ``n`` words.
+
+    ``hits`` has, for each word of the stretch that the item holds, its positions in the item as bits.
+    """
     free = (1 << n) - 1
-    for w in words:
-        if hit := item.places.get(w):
-            met = free & hit
-            free = (free + met) | (free & ~hit)
+    for hit in hits:
+        met = free & hit
+        free = (free + met) | (free & ~hit)
     return n - (free & ((1 << n) - 1)).bit_count()
 
 
-def shared_part(words: list[bytes], at: int, item: Item, min_answer: float = MIN_ANSWER) -> float:
+def shared_part(words: list[bytes], at: int, item: Item, min_common: float = 0.0, min_answer: float = MIN_ANSWER) -> float:
     """Largest share of the item found, in order, in a stretch of words around the passage at ``at``.
 
-    Stretches are half as long again as the item; one in which too few words of the answer
-    occur counts as 0.
+    Stretches are half as long again as the item. One in which too few words of the answer occur,
+    or a smaller share than ``min_common`` is found, counts as 0. A stretch can't share more words
+    than it has words of the item, so most stretches need no comparison in order.
     """
     n = len(item.words)
     length, step = n + n // 2 + 1, max(n // 4, 1)
-    best = 0.0
     first, last = max(0, at - n), min(len(words), at + 2 * STRIDE + n)
-    for begin in range(first, max(last - length, first) + step, step):
-        stretch = words[begin:begin + length]
-        common = common_length(stretch, item) / n
-        if common > best and len(item.answer.intersection(stretch)) >= min_answer * len(item.answer):
-            best = common
-    return best
+    end = max(last - length, first) + step
+    hits = list(map(item.places.get, words[first:end + length]))
+    best, least = 0, min_common * n
+    if len(hits) - hits.count(None) < least:
+        return 0.0
+    for begin in range(first, end, step):
+        stretch = [h for h in hits[begin - first:begin - first + length] if h]
+        if len(stretch) <= best or len(stretch) < least:
+            continue
+        common = common_length(stretch, n)
+        if common > best and common >= least:
+            if len(item.answer.intersection(words[begin:begin + length])) >= min_answer * len(item.answer):
+                best = common
+    return best / n
 
 
 def passage_terms(texts: list[list[bytes]], vocabulary: dict[bytes, int]) -> tuple[np.ndarray, ...]:
@@ -105,10 +117,19 @@ def passage_terms(texts: list[list[bytes]], vocabulary: dict[bytes, int]) -> tup
     return keys // len(vocabulary), keys % len(vocabulary), counts, starts
 
 
-def _sums_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the lines of ``values`` that share a row number; ``rows`` is in order."""
-    first = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[first], np.add.reduceat(values, first, axis=0)
+def _dense_parts(passage: np.ndarray, term: np.ndarray, weight: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The passage-term matrix in small dense parts, as ``(rows, terms, weights)``.
+
+    ``passage`` is in order; its distinct numbers are the rows. A few passages use few of the
+    terms, so a dense part is small and its products are quick.
+    """
+    row = np.cumsum(np.diff(passage, prepend=-1) > 0) - 1
+    edges = np.flatnonzero(np.diff(row, prepend=-1))[::PART_PASSAGES].tolist() + [len(row)]
+    for a, b in zip(edges, edges[1:]):
+        terms, column = np.unique(term[a:b], return_inverse=True)
+        part = np.zeros((row[b - 1] - row[a] + 1, len(terms)), np.float32)
+        part[row[a:b] - row[a], column] = weight[a:b]
+        yield slice(row[a], row[b - 1] + 1), terms, part
 
 
 @dataclass(frozen=True)
@@ -124,7 +145,10 @@ class LatentModel:
     def latent(self, passage: np.ndarray, term: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unit latent vectors of the passages that hold any term."""
         weight = ((1 + np.log(count)) * self.idf[term]).astype(np.float32)
-        rows, sums = _sums_by_row(self.directions[term] * weight[:, None], passage)
+        rows = passage[np.diff(passage, prepend=-1) > 0]
+        sums = np.zeros((len(rows), self.directions.shape[1]), np.float32)
+        for at, terms, part in _dense_parts(passage, term, weight):
+            sums[at] = part @ self.directions[terms]
         return rows, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
 
     def matches(self, texts: list[str], min_cosine: float, min_common: float) -> list[list[tuple[int, float, float]]]:
@@ -138,7 +162,7 @@ class LatentModel:
             cosines = vectors @ self.vectors.T
             for r, i in zip(*np.nonzero(cosines >= min_cosine)):
                 doc = int(np.searchsorted(starts, rows[r], "right")) - 1
-                shared = shared_part(words[doc], int(rows[r] - starts[doc]) * STRIDE, self.items[i])
+                shared = shared_part(words[doc], int(rows[r] - starts[doc]) * STRIDE, self.items[i], min_common)
                 if shared >= min_common and (shared, cosines[r, i]) > best.get((doc, i), (0.0, 0.0)):
                     best[doc, i] = (shared, float(cosines[r, i]))
         found: list[list[tuple[int, float, float]]] = [[] for _ in texts]
@@ -182,18 +206,14 @@ def fit_latent(texts: DataFrame, items: list[Item], rank: int = RANK) -> LatentM
         weight = ((1 + np.log(count)) * idf[term]).astype(np.float32)
         row = np.cumsum(np.diff(passage, prepend=-1) > 0) - 1
         weight /= np.sqrt(np.bincount(row, weights=weight**2)).astype(np.float32)[row]
-        _, image = _sums_by_row(probe[term] * weight[:, None], row)
-        order = np.argsort(term, kind="stable")
-        at, sums = _sums_by_row(image[row[order]] * weight[order, None], term[order])
-        total[at] += sums
+        for _, terms, part in _dense_parts(passage, term, weight):
+            total[terms] += part.T @ (part @ probe[terms])
 
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((len(vocabulary), size))
         for texts in chain.from_iterable(portions(batch["text"]) for batch in batches):
             passage, term, count, _ = passage_terms([plain_words(t) for t in texts], vocabulary)
-            edges = np.flatnonzero(np.diff(passage, prepend=-1))[::16384].tolist() + [len(passage)]
-            for a, b in zip(edges, edges[1:]):
-                product(passage[a:b], term[a:b], count[a:b], total)
+            product(passage, term, count, total)
         for at in range(0, len(vocabulary), 512):
             yield pd.DataFrame({"part": [at], "sums": [total[at:at + 512].astype(np.float32).tobytes()]})
 
