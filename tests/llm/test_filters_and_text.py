@@ -67,6 +67,21 @@ def test_page_text(spark):
     assert rows[2] == rows[3] == ("", 0)
 
 
+def test_article_in_marked_containers(spark):
+    tree = main_text.train_tree(spark)
+    article = f"<p>{main_text._LONG}</p><p>It was calm.</p>"
+    text = f"{main_text._LONG}\nIt was calm."
+    for page in (
+        f"<main class='has-sidebar'>{article}</main>", f"<div class='content-sidebar-wrap'><article>{article}</article></div>",
+        f"<div id=menu-open><article class='post share'>{article}</article><div class='sidebar'>{main_text._LONG}</div></div>",
+        f"<form id='page'><main>{article}</main></form>", f"<svg class='x'/><article><math/>{article}<svg><text>no</text></svg></article>",
+        f"<article>{article}<section class='comments'><article>{main_text._LONG}</article></section></article>",
+        f"<article>{article}</article><aside><article>{main_text._LONG}</article></aside>",
+    ):
+        assert main_text.main_text(page, tree) == text, page
+    assert main_text.main_text(f"<div class='page has-sidebar'><p>{main_text._LONG}</p></div>", tree) == main_text._LONG
+
+
 def test_licences_own_and_inherited(spark):
     files = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.txt", "text"), (3, "a/b/d.txt", "By me.\nLicensed under the Apache License, Version 2.0.\nEnd"),

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from wordcensus.llm.columns import text_or_empty
 from wordcensus.plans.tables import read_table
 
-#: Their content is no text, whatever tags seem to be in it.
+#: Their content is no text, whatever tags seem to be in it. Only svg and math can be empty by a slash at the end of the tag.
 _RAW = "script|style|title|textarea|noscript|template|iframe|svg|select|button|object|math"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"'/]++|\"[^\"]*\"|'[^']*'|/(?!>))*+/>"
+    rf"|<({_RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*>|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -35,12 +36,32 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HOLDERS = frozenset("div section nav header footer aside form article main menu dialog figure table ul ol dl head details".split())
 _SIDE = frozenset("nav footer aside form menu dialog head".split())
+#: Side parts that may hold articles of their own, such as teasers.
+_APART = frozenset("nav footer aside menu dialog".split())
 _MARKED = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner\w*|promo\w*|sponsor\w*|comments?|repl(?:y|ies)|sidebar|"
     r"menu|nav|navigation|navbar|breadcrumbs?|cookies?|consent|notice|alert|newsletter|subscribe|related|share|social|footer|"
     r"header|masthead|popup|modal|complementary|contentinfo)(?![a-z])",
     re.I,
 )
+#: Names of parts with articles of their own, such as single comments; they begin the class or id.
+_MARKED_APART = re.compile(
+    r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*\s)?(?:ads?|advert\w*|promo\w*|sponsor\w*|comments?|repl(?:y|ies)|related)(?![a-z])", re.I
+)
+#: Names that tell how a container is laid out, not what it is.
+_LAYOUT = re.compile(r"(?<![\w-])(?:(?:[\w-]+-)?(?:has|with|without|no)-[\w-]+|content-sidebar[\w-]*|[\w-]+-layout)(?![\w-])", re.I)
+
+
+def _side(name: str, attributes: str, around: int, article: bool) -> int:
+    """0 in main parts, 1 in side parts, 2 in side parts whose articles aren't the page's own; ``around`` is that of the container."""
+    if name == "main":
+        return 0
+    if name == "article":
+        return 2 if around == 2 or _MARKED_APART.search(attributes) else 0
+    marked = bool(_MARKED.search(attributes) and _MARKED.search(_LAYOUT.sub("", attributes)))
+    if name in _APART or marked and _MARKED_APART.search(attributes):
+        return 2
+    return max(around, int(marked or name in _SIDE or (name == "header" and not article)))
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
@@ -51,15 +72,15 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """
     blocks: list[tuple[str, int, int, bool, bool]] = []
     parts: list[str] = []
-    holders: list[tuple[str, bool, bool]] = []
+    holders: list[tuple[str, int, bool]] = []
     linked = links = at = 0
 
     def close() -> None:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            side, article = holders[-1][1:] if holders else (False, False)
-            blocks.append((" ".join(words), len(words), min(linked, len(words)), side, article))
+            side, article = holders[-1][1:] if holders else (0, False)
+            blocks.append((" ".join(words), len(words), min(linked, len(words)), side > 0, article))
         parts.clear()
         linked = 0
 
@@ -92,10 +113,9 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 while holders.pop()[0] != name:
                     pass
             continue
-        side, article = holders[-1][1:] if holders else (False, False)
+        side, article = holders[-1][1:] if holders else (0, False)
         article = article or name in ("article", "main")
-        side = side or name in _SIDE or (name == "header" and not article) or bool(_MARKED.search(m[4]))
-        holders.append((name, side, article))
+        holders.append((name, _side(name, m[4], side, article), article))
     take(page[at:])
     close()
     return blocks
