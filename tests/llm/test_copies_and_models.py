@@ -107,6 +107,15 @@ def test_reworded_item_and_odd_rows(spark):
     assert decontamination.contaminated(docs.limit(0), items).count() == 0
 
 
+def test_long_items_are_found(spark):
+    r = random.Random(3)
+    items = [" ".join(f"term{r.randrange(20_000)}" for _ in range(3000)) for _ in range(40)]
+    rows = [(1, "start " * 70 + items[7] + " end" * 70), (2, " ".join(items[7].split()[:200])), (3, " ".join(f"other{r.randrange(5000)}" for _ in range(900)))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).collect()
+    assert [(x.doc_id, x.item_id, x.shared) for x in found] == [(1, 7, 1.0)]
+
+
 @pytest.mark.parametrize("n, universe", [(1000, 10**6), (5000, 6000), (3, 10**12), (1, 1), (2000, 2**40)])
 def test_elias_fano_round_trip(n, universe):
     random_numbers = np.random.default_rng(n)

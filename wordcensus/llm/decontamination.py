@@ -1,13 +1,13 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Documents are read as overlapping passages of words. A randomised SVD of the passages' TF-IDF
-vectors, computed where the documents lie, gives a latent space in which benchmark items are
-compared with every passage by cosine. A passage that is close to an item is then checked word
+vectors, computed where the documents lie, gives a latent space in which the passages of benchmark
+items are compared with every passage by cosine. A passage that is close to one of an item is then checked word
 by word: the longest common subsequence with the item must cover most of it, and most of the
 item's answer must occur there. So reworded copies are found and chance likeness is not.
 
 Terms are those of the benchmark, so the model's size follows the benchmark and not the
-corpus. Large benchmarks are taken in blocks of ``BLOCK_ITEMS``; each block reads the documents
+corpus. Large benchmarks are taken in blocks of about ``BLOCK_PASSAGES``; each block reads the documents
 three times (term frequencies, SVD, search) and shuffles only sums.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, repeat
 
 import numpy as np
@@ -30,11 +30,11 @@ from wordcensus.plans.tables import read_table
 #: Passages are two strides long and begin at every stride.
 STRIDE = 24
 RANK = 128
-BLOCK_ITEMS = 2_000
+BLOCK_PASSAGES = 4_000
 MIN_COSINE = 0.4
 MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
-#: Terms in more than this share of passages are left out, but for each item's RAREST rarest terms.
+#: Terms in more than this share of passages are left out, but for the RAREST rarest terms of each passage of an item.
 COMMON_SHARE = 0.02
 RAREST = 8
 #: Passages multiplied at once.
@@ -62,6 +62,11 @@ def as_item(item_id: object, text: str, answer: str | None = None) -> Item:
     return Item(item_id, words, places, set(plain_words(answer)))
 
 
+def passage_count(words: list[bytes]) -> int:
+    """How many passages cover an item; a last one that lies within the one before it doesn't count."""
+    return max(-(-len(words) // STRIDE) - 1, 1)
+
+
 def common_length(hits: list[int], n: int) -> int:
     """Length of the longest common subsequence of a stretch of text and an item of ``n`` words.
 
@@ -134,12 +139,16 @@ def _dense_parts(passage: np.ndarray, term: np.ndarray, weight: np.ndarray) -> I
 
 @dataclass(frozen=True)
 class LatentModel:
-    """Terms with their weights (idf), latent directions (terms by rank) and the items' latent vectors."""
+    """Terms with their weights (idf), latent directions (terms by rank) and latent vectors of the items' passages.
+
+    ``owners`` has the number of the item that each vector belongs to.
+    """
 
     vocabulary: dict[bytes, int]
     idf: np.ndarray
     directions: np.ndarray
     vectors: np.ndarray
+    owners: np.ndarray
     items: list[Item]
 
     def latent(self, passage: np.ndarray, term: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,11 +169,14 @@ class LatentModel:
         for a, b in zip(edges, edges[1:]):
             rows, vectors = self.latent(passage[a:b], term[a:b], count[a:b])
             cosines = vectors @ self.vectors.T
-            for r, i in zip(*np.nonzero(cosines >= min_cosine)):
+            near: dict[tuple[int, int], float] = {}
+            for r, v in zip(*np.nonzero(cosines >= min_cosine)):
+                near[r, self.owners[v]] = max(cosines[r, v], near.get((r, self.owners[v]), 0.0))
+            for (r, i), cosine in near.items():
                 doc = int(np.searchsorted(starts, rows[r], "right")) - 1
                 shared = shared_part(words[doc], int(rows[r] - starts[doc]) * STRIDE, self.items[i], min_common)
-                if shared >= min_common and (shared, cosines[r, i]) > best.get((doc, i), (0.0, 0.0)):
-                    best[doc, i] = (shared, float(cosines[r, i]))
+                if shared >= min_common and (shared, cosine) > best.get((doc, i), (0.0, 0.0)):
+                    best[doc, i] = (shared, float(cosine))
         found: list[list[tuple[int, float, float]]] = [[] for _ in texts]
         for (doc, i), (shared, cosine) in sorted(best.items()):
             found[doc].append((int(i), cosine, shared))
@@ -193,13 +205,13 @@ def fit_latent(texts: DataFrame, items: list[Item], rank: int = RANK) -> LatentM
     share = {t: (counted.get(i, 0) + 1) / passages for t, i in terms.items()}
     kept = {t for t in terms if share[t] <= COMMON_SHARE}
     for x in items:
-        kept.update(sorted(x.places, key=lambda t: (share[t], t))[:RAREST])
+        for at in range(0, STRIDE * passage_count(x.words), STRIDE):
+            kept.update(sorted(set(x.words[at:at + 2 * STRIDE]), key=lambda t: (share[t], t))[:RAREST])
     vocabulary = {t: i for i, t in enumerate(sorted(kept))}
     idf = np.log(1 / np.array([share[t] for t in vocabulary])) + 0.1
 
     size = min(rank, len(vocabulary))
     probe = np.random.default_rng(0).standard_normal((len(vocabulary), size)).astype(np.float32)
-    blank = LatentModel(vocabulary, idf, probe, np.zeros((0, size), np.float32), [])
 
     def product(passage: np.ndarray, term: np.ndarray, count: np.ndarray, total: np.ndarray) -> None:
         """Add A'(A probe) for the rows A of these passages, scaled to unit length."""
@@ -237,14 +249,11 @@ def fit_latent(texts: DataFrame, items: list[Item], rank: int = RANK) -> LatentM
     directions, singular, _ = np.linalg.svd(sketch @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
     directions = directions[:, singular > 1e-6 * singular.max(initial=1e-30)].astype(np.float32)
 
-    model = LatentModel(vocabulary, idf, directions, blank.vectors, items)
-    whole = np.concatenate([np.full(len(x.places), i) for i, x in enumerate(items)])
-    term = np.array([vocabulary.get(t, -1) for x in items for t in x.places])
-    count = np.array([p.bit_count() for x in items for p in x.places.values()])
-    rows, latent = model.latent(whole[term >= 0], term[term >= 0], count[term >= 0])
-    item_vectors = np.zeros((len(items), directions.shape[1]), np.float32)
-    item_vectors[rows] = latent
-    return LatentModel(vocabulary, idf, directions, item_vectors, items)
+    model = LatentModel(vocabulary, idf, directions, np.zeros((0, directions.shape[1]), np.float32), np.zeros(0, np.int64), items)
+    rows, vectors = model.latent(*own[:3])
+    owners = np.searchsorted(own[3], rows, "right") - 1
+    whole = rows - own[3][owners] < np.array([passage_count(x.words) for x in items])[owners]
+    return replace(model, vectors=vectors[whole], owners=owners[whole])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -262,6 +271,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     source = benchmark.select(F.col(item_id_col).cast(id_type).alias("i"), text_or_empty(item_text_col).alias("t"), answer.alias("a"))
     found = None
     block: list[Item] = []
+    passages = 0
 
     def search(items: list[Item]) -> DataFrame:
         model = fit_latent(texts, items)
@@ -280,9 +290,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     for row in chain(source.toLocalIterator(), [None]):
         if row is not None and plain_words(row.t):
             block.append(as_item(row.i, row.t, row.a))
-        if block and (row is None or len(block) == BLOCK_ITEMS):
+            passages += passage_count(block[-1].words)
+        if block and (row is None or passages >= BLOCK_PASSAGES):
             part = search(block)
-            found, block = (part if found is None else found.unionByName(part)), []
+            found, block, passages = (part if found is None else found.unionByName(part)), [], 0
     if found is None:
         return docs.select(id_col, F.lit(None).cast(id_type).alias(item_id_col), F.lit(None).cast("double").alias("cosine"),
                            F.lit(None).cast("double").alias("shared")).limit(0)
