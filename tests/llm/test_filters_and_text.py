@@ -128,3 +128,16 @@ def test_telling_words_are_found_and_hidden(spark):
     assert clean.columns == docs.columns and clean.count() == docs.count()
     assert "Zorblax" not in texts[3] and "[EMAIL]" in texts[3] and texts[100] == rest[0][1] and texts[None] is None
     assert disclosure.disclosures(docs.limit(0)).count() == 0
+
+
+def test_telling_words_anywhere(spark):
+    # Invented people and addresses. "Quendrix" signs in the same words each time, far from the address; "Vossil" occurs in one text only.
+    far = " and the text goes on" * 10
+    told = [(i, f"Quendrix{far} item{i} qq@mail.example") for i in range(12)] + [(20, f"Vossil{far} vv@mail.example")]
+    rest = [(100 + i, f"the text{far} item{i} plain{i}") for i in range(400)]
+    docs = spark.createDataFrame([*told, (50, "the letter of Quendrix"), (51, "the letter of Quendrix"), *rest], "doc_id int, text string")
+    terms = {r.doc_id: r.spans for r in disclosure.disclosures(docs).collect()}
+    texts = {r.doc_id: r.text for r in disclosure.sanitised(docs).collect()}
+    assert terms[50] == terms[51] == "term:14:22" and texts[50] == texts[51] == "the letter of [REMOVED]"
+    assert texts[0] == f"[REMOVED]{far} item0 [EMAIL]" and texts[20] == f"[NAME]{far} [EMAIL]"
+    assert all(texts[i] == text for i, text in rest)

@@ -1,15 +1,16 @@
-"""Personal data: patterns, and an information-theoretic rule for the words around them.
+"""Personal data: patterns, and an information-theoretic rule for the words that go with them.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by patterns. Hiding
-them isn't enough if words next to them still tell whose they are, so co-occurrence over the
+them isn't enough if other words still tell whose they are, so co-occurrence in the texts of the
 whole corpus estimates how much a word discloses about a protected value:
 
-    disclosure = 1 - log(texts with the word / texts with both) / log(texts / texts with the value)
+    disclosure = 1 + log(share of the word's texts that hold the value) / log(texts / texts with the value)
 
 It is the pointwise mutual information of word and value as a share of the value's own
-information: 1 if the word occurs only with the value, 0 if they are independent. Words near a
-value are generalised from ``GENERALISE`` on and removed from ``REMOVE`` on. A word must stand
-near the value in ``MIN_CONTEXTS`` different wordings, so copies of one text prove nothing.
+information: 1 if the word occurs only with the value, 0 if they are independent. The share is
+smoothed by ``SMOOTHING`` texts in which word and value are independent, so a word seen once
+with a value counts for less than one seen often. Equal texts count once. Words are generalised
+from ``GENERALISE`` on and removed from ``REMOVE`` on, wherever they stand in any text.
 """
 
 from __future__ import annotations
@@ -34,11 +35,9 @@ from wordcensus.session import cut_lineage
 KINDS = ("email", "ip", "card", "phone", "term")
 REMOVE = 0.9
 GENERALISE = 0.7
-MIN_CONTEXTS = 3
-#: Words looked at on either side of a protected value.
-NEAR_WORDS = 8
-#: Size of the filter that picks the words to count in the corpus.
-SIEVE_BITS = 22
+SMOOTHING = 3
+#: Size of the bit maps that pick words and texts before an exact join.
+SIEVE_BITS = 25
 
 # A local part starts where the run of its characters starts, or where the match before ended.
 _LOCAL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"
@@ -95,30 +94,20 @@ def _value(text: str, start: int, kind: int, end: int) -> int:
     return xxhash.xxh64_intdigest(f"{kind}:{plain}") - (1 << 63)
 
 
-def surroundings(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, str, int, int, int, bool]]:
-    """Words near protected values: ``(value, word, start, end, wording, first such pair in the text)``."""
-    out, pairs = [], set()
-    for start, kind, end in spans:
-        value, reach = _value(text, start, kind, end), 40 * NEAR_WORDS
-        before = [m for m in _WORD.finditer(text, max(0, start - reach), start)][-NEAR_WORDS:]
-        after = [m for _, m in zip(range(NEAR_WORDS), _WORD.finditer(text, end, end + reach))]
-        near = [m for m in before + after if not any(a < m.end() and m.start() < b for a, _, b in spans)]
-        words = [plain_words(m[0])[0].decode("utf-8", "replace") for m in near]
-        wording = xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63)
-        for m, word in zip(near, words):
-            out.append((value, word, m.start(), m.end(), wording, (value, word) not in pairs))
-            pairs.add((value, word))
-    return out
+def _without(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with blanks in place of the spans."""
+    out, at = [], 0
+    for start, _, end in spans:
+        out += [text[at:start], " " * (end - max(start, at))]
+        at = max(at, end)
+    return "".join(out) + text[at:]
 
 
-_FOUND = (
-    "struct<spans:string,sha:string,counts:array<long>,values:array<long>,"
-    "near:array<struct<value:long,word:string,start:int,end:int,wording:long,first:boolean>>>"
-)
+_FOUND = "struct<spans:string,sha:string,counts:array<long>,values:array<long>,words:array<string>>"
 
 
 def _found(text: Column) -> Column:
-    """Spans, their digest, counts by kind, protected values and the words near them, for each text."""
+    """Spans, their digest, counts by kind, protected values and, if there are any, the other words of each text."""
 
     @F.pandas_udf(_FOUND)
     def find(texts: pd.Series) -> pd.DataFrame:
@@ -127,70 +116,108 @@ def _found(text: Column) -> Column:
             spans = personal_data(content)
             kinds = Counter(kind for _, kind, _ in spans)
             base = listed(spans)
+            words = set(plain_words(_without(content, spans))) if spans else ()
             rows.append((base, sha256(base.encode()).hexdigest(), [kinds[k] for k in range(4)],
-                         list({_value(content, *s) for s in spans}), surroundings(content, spans)))
-        return pd.DataFrame(rows, columns=["spans", "sha", "counts", "values", "near"], dtype=object)
+                         list({_value(content, *s) for s in spans}), [w.decode("utf-8", "replace") for w in words]))
+        return pd.DataFrame(rows, columns=["spans", "sha", "counts", "values", "words"], dtype=object)
 
     return find(text)
 
 
+def _sieve(numbers: DataFrame) -> np.ndarray:
+    """A packed bit map of fixed size with a bit for each number of the only column."""
+    places = numbers.select(F.pmod(F.col(numbers.columns[0]), F.lit(1 << SIEVE_BITS)).cast("int").alias("place")).distinct().toArrow()
+    hit = np.zeros(1 << SIEVE_BITS, bool)
+    hit[places["place"].to_numpy()] = True
+    return np.packbits(hit)
+
+
+def _passes(sieve: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Which numbers may be among those of the bit map; all that are do pass."""
+    places = numbers % (1 << SIEVE_BITS)
+    return (sieve[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _picked(text: str, sieve: np.ndarray) -> set[bytes]:
+    """The text's words that pass the bit map."""
+    distinct = list(set(plain_words(text)))
+    return {distinct[i] for i in np.flatnonzero(_passes(sieve, np.fromiter(map(crc32, distinct), np.int64, len(distinct))))}
+
+
+def _texts_once(docs: DataFrame, text: Column) -> tuple[DataFrame, int]:
+    """``(text_key, text)`` with equal texts once, and their number. Only texts that may have copies are shuffled."""
+    texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
+    groups = cut_lineage(texts.groupBy("text_key").count())
+    copies = _sieve(groups.where("count > 1").select("text_key"))
+
+    @F.pandas_udf("boolean")
+    def copied(keys: pd.Series) -> pd.Series:
+        return pd.Series(_passes(copies, keys.to_numpy()))
+
+    marked = texts.withColumn("copied", copied("text_key"))
+    once = marked.where("NOT copied").unionByName(marked.where("copied").dropDuplicates(["text_key"]))
+    return once.drop("copied"), groups.count()
+
+
 def _texts_with(texts: DataFrame, words: DataFrame) -> DataFrame:
     """In how many of ``texts(text)`` each of ``words(word)`` occurs: ``(word, texts)``.
 
-    A bit map of fixed size, made from the words' hashes, tells each task which words to count;
-    what passes it by chance falls out in the join.
+    A bit map of the words' hashes tells each task which words to count; what passes it by
+    chance falls out in the join.
     """
-    size = 1 << SIEVE_BITS
-
-    @F.pandas_udf("int")
-    def place(column: pd.Series) -> pd.Series:
-        return column.map(lambda w: crc32(w.encode()) % size)
-
-    hit = np.zeros(size, bool)
-    # At most one number for each bit.
-    hit[[r[0] for r in words.select(place("word")).distinct().collect()]] = True
-    packed = np.packbits(hit)
+    sieve = _sieve(words.select(F.crc32(F.encode("word", "utf-8"))))
 
     def flushed(counts: Counter) -> pd.DataFrame:
         words = pd.Series([w.decode("utf-8", "replace") for w in counts], dtype=object)
         return pd.DataFrame({"word": words, "n": pd.Series(counts.values(), dtype="int64")})
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted, counts = np.unpackbits(packed).astype(bool), Counter()
+        counts = Counter()
         for batch in batches:
             for text in batch["text"]:
-                distinct = list(set(plain_words(text)))
-                places = np.fromiter(map(crc32, distinct), np.int64, len(distinct)) % size
-                counts.update(distinct[i] for i in np.flatnonzero(wanted[places]))
-            if len(counts) > 500_000:
-                yield flushed(counts)
-                counts.clear()
+                counts.update(_picked(text, sieve))
+                if len(counts) > 500_000:
+                    yield flushed(counts)
+                    counts.clear()
         yield flushed(counts)
 
-    sums = texts.mapInPandas(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("texts"))
+    sums = texts.select("text").mapInPandas(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("texts"))
     return words.join(sums, "word")
 
 
-def _telling_words(texts: DataFrame, found: DataFrame) -> DataFrame:
+def _places(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Every place of ``words(word, removed)`` outside personal data: ``(text_key, start, end, removed)``."""
+    sieve = _sieve(words.select(F.crc32(F.encode("word", "utf-8"))))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch["text_key"], batch["text"]):
+                if picked := _picked(text, sieve):
+                    rest = _without(text, personal_data(text))
+                    rows += [(key, w.decode("utf-8", "replace"), m.start(), m.end()) for m, w in zip(_WORD.finditer(rest), plain_words(rest)) if w in picked]
+            yield pd.DataFrame(rows, columns=["text_key", "word", "start", "end"])
+
+    return texts.mapInPandas(find, "text_key long, word string, start int, end int").join(words, "word").drop("word")
+
+
+def _telling_words(docs: DataFrame, text: Column, found: DataFrame) -> DataFrame:
     """Spans of disclosing words by text: ``(text_key, terms array<struct<start, end, removed>>)``."""
-    near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
-    pairs = near.groupBy("value", "word").agg(
-        F.sum(F.col("first").cast("long")).alias("together"), F.count_distinct("wording").alias("wordings")
-    ).where(F.col("wordings") >= MIN_CONTEXTS)
-    pairs = cut_lineage(pairs)
-    if pairs.isEmpty():
-        return near.select("text_key", F.array(F.struct("start", "end", F.col("first").alias("removed"))).alias("terms")).limit(0)
-    total = texts.count()
-    words = _texts_with(texts, pairs.select("word").distinct())
-    values = found.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("mentions"))
-    telling = (
+    holders = found.where(F.size("values") > 0).select("text_key", "values", "words").dropDuplicates(["text_key"])
+    pairs = (
+        holders.select(F.explode("values").alias("value"), "words").select("value", F.explode("words").alias("word"))
+        .groupBy("value", "word").agg(F.count("*").alias("together"))
+    )
+    texts, total = _texts_once(docs, text)
+    words = _texts_with(texts, holders.select(F.explode("words").alias("word")).distinct())
+    values = holders.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("mentions"))
+    share = (F.col("together") + SMOOTHING * F.col("mentions") / total) / (F.col("texts") + SMOOTHING)
+    telling = cut_lineage(
         pairs.join(words, "word").join(values, "value").where(F.col("mentions") < total)
-        .withColumn("disclosure", 1 - F.log(F.greatest(F.col("texts") / F.col("together"), F.lit(1.0))) / F.log(total / F.col("mentions")))
-        .where(F.col("disclosure") >= GENERALISE).select("value", "word", "disclosure")
+        .withColumn("disclosure", 1 + F.log(share) / F.log(total / F.col("mentions")))
+        .where(F.col("disclosure") >= GENERALISE).groupBy("word").agg((F.max("disclosure") >= REMOVE).alias("removed"))
     )
-    return near.join(telling, ["value", "word"]).groupBy("text_key", "start", "end").agg(
-        (F.max("disclosure") >= REMOVE).alias("removed")
-    ).groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "removed"))).alias("terms"))
+    return _places(texts, telling).groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "removed"))).alias("terms"))
 
 
 def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,7 +228,7 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     text = text_or_empty(text_col)
     found = cut_lineage(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), _found(text).alias("f")).select("id", "text_key", "f.*"))
-    terms = cut_lineage(_telling_words(docs.select(text.alias("text")), found))
+    terms = cut_lineage(_telling_words(docs, text, found))
 
     @F.pandas_udf("string")
     def joined(base: pd.Series, more: pd.Series) -> pd.Series:
@@ -216,7 +243,7 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return pd.Series([one(b, m) for b, m in zip(base, more)], dtype=object)
 
     counts = [F.col("counts")[i].alias(f"n_{KINDS[i]}") for i in range(4)]
-    return found.drop("near").join(terms, "text_key", "left").select(
+    return found.drop("words").join(terms, "text_key", "left").select(
         F.col("id").alias(id_col), *counts, F.col("sha").alias("base_sha256"), joined("spans", "terms").alias("spans"), "terms"
     )
 
@@ -247,12 +274,12 @@ def sanitised_text(text: str, terms: list[tuple[int, int, bool]]) -> str:
 def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data and the words that disclose it taken out of the text; other columns and rows stay.
 
-    A null text stays null. Only the few texts with telling words need a look-up by text.
+    A null text stays null.
     """
     text = text_or_empty(text_col)
-    found = cut_lineage(docs.select(F.xxhash64(text).alias("text_key"), _found(text).alias("f")).select("text_key", "f.values", "f.near").where(F.size("values") > 0))
+    found = cut_lineage(docs.select(F.xxhash64(text).alias("text_key"), _found(text).alias("f")).select("text_key", "f.values", "f.words").where(F.size("values") > 0))
     key, terms = free_name(docs, "text_key"), free_name(docs, "telling_terms")
-    telling = cut_lineage(_telling_words(docs.select(text.alias("text")), found)).select(F.col("text_key").alias(key), F.col("terms").alias(terms))
+    telling = cut_lineage(_telling_words(docs, text, found)).select(F.col("text_key").alias(key), F.col("terms").alias(terms))
 
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series, spans: pd.Series) -> pd.Series:
