@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wordcensus.llm import disclosure, licences, main_text, quality, url_filter
 from wordcensus.plans.tables import read_table
 
@@ -141,3 +142,11 @@ def test_telling_words_anywhere(spark):
     assert terms[50] == terms[51] == "term:14:22" and texts[50] == texts[51] == "the letter of [REMOVED]"
     assert texts[0] == f"[REMOVED]{far} item0 [EMAIL]" and texts[20] == f"[NAME]{far} [EMAIL]"
     assert all(texts[i] == text for i, text in rest)
+
+
+def test_pipeline_hides_names_without_the_value(spark):
+    # An invented person and address; the second text has the name alone.
+    rows = [(i, f"Quendrix sent item{i} from qq@mail.example") for i in range(12)] + [(50, "a letter to Quendrix")]
+    docs = spark.createDataFrame(rows + [(100 + i, f"a letter to item{i} sent from plain{i}") for i in range(300)], "doc_id int, text string")
+    texts = {r.doc_id: r.text for r in corpus_pipeline.hide_personal_data(spark, docs, "").collect()}
+    assert texts[50] == "a letter to [REMOVED]" and not any("Quendrix" in t for t in texts.values())
