@@ -2,8 +2,9 @@
 
 A line table holds one row per line read from a file, keyed by ``(file_id, byte_offset)``.
 Ingest can redeliver a record, so a key may have several rows. Every count in this library
-takes each key once: the copy that arrived first wins, ties broken by the line text (null
-first), then by file name and path, so the choice never depends on row order or partitioning.
+takes each key once: of the copies that could be decoded (line not null) the one that arrived
+first wins, ties broken by the line text, then by file name and path, so the choice never
+depends on row order or partitioning. A key of which every copy is null keeps a null line.
 
 Picking the copy is a hash aggregation on the key with a ``min`` over a struct; Spark runs it
 as a partial aggregate before the shuffle, so exact copies that land in the same input split
@@ -12,7 +13,9 @@ are merged map-side and only one row per key and split crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcensus.functions.text import skipped_file_name
@@ -20,15 +23,26 @@ from wordcensus.functions.text import skipped_file_name
 LINE_KEY = ("file_id", "byte_offset")
 
 
-def first_arrivals(lines: DataFrame, carry: tuple[str, ...] = ("file_name", "line")) -> DataFrame:
-    """One row per ``(file_id, byte_offset)``: the earliest-arriving record's columns.
+def arrival_order(columns: Iterable[str], text_first: bool = True, of: str = "") -> list[Column]:
+    """What copies of one line key are compared by, smallest first.
+
+    With ``text_first`` a copy with a text comes before any null copy, whenever it arrived.
+    ``columns`` are the columns at hand, ``of`` an alias before their names.
+    """
+    known = [c for c in ("line", "file_name", "path") if c in columns]
+    others = [c for c in columns if c not in known and c != "arrived_at"]
+    order = [F.col(of + c).alias(c) for c in ("arrived_at", *known, *others)]
+    return [F.col(f"{of}line").isNull().alias("_undecoded"), *order] if text_first and "line" in known else order
+
+
+def first_arrivals(lines: DataFrame, carry: tuple[str, ...] = ("file_name", "line"), text_first: bool = True) -> DataFrame:
+    """One row per ``(file_id, byte_offset)``: the columns of its earliest record with a text.
 
     Returns the key, ``arrived_at`` and the ``carry`` columns; only those are shuffled. Ties on
-    ``arrived_at`` go to the smallest line (null first), then file name, then path, among the
-    carried columns.
+    ``arrived_at`` go to the smallest line, then file name, then path, among the carried columns.
+    Without ``text_first`` the earliest record counts even if its line is null.
     """
-    tiebreak = [c for c in ("line", "file_name", "path") if c in carry]
-    fields = ["arrived_at", *tiebreak, *[c for c in carry if c not in tiebreak]]
+    fields = arrival_order(carry, text_first)
     picked = lines.groupBy(*LINE_KEY).agg(F.min(F.struct(*fields)).alias("_first"))
     return picked.select(*LINE_KEY, *[F.col(f"_first.{c}").alias(c) for c in ("arrived_at", *carry)])
 

@@ -41,7 +41,7 @@ def incremental_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 _UPSERT_SQL = f"""
 WITH lines AS (SELECT file_id, byte_offset, line FROM (
-    SELECT *, row_number() OVER (PARTITION BY file_id, byte_offset ORDER BY arrived_at, line NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY file_id, byte_offset ORDER BY line IS NULL, arrived_at, line) AS rn
     FROM file_lines) WHERE rn = 1),
 start AS (SELECT file_id, word, count(*) AS cnt FROM (SELECT file_id, unnest({tokens_sql('line')}) AS word FROM lines)
           WHERE word IN ({VOCAB_SQL}) GROUP BY file_id, word),

@@ -481,7 +481,7 @@ def file_line_coverage(spark: SparkSession, root: str) -> DataFrame:
 FILE_LINE_COVERAGE_SQL = """
 WITH keys AS (
   SELECT file_id, byte_offset, line FROM (
-    SELECT *, row_number() OVER (PARTITION BY file_id, byte_offset ORDER BY arrived_at, line NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY file_id, byte_offset ORDER BY line IS NULL, arrived_at, line) AS rn
     FROM file_lines) WHERE rn = 1),
 j AS (SELECT k.*, c.size_bytes, lead(byte_offset) OVER (PARTITION BY k.file_id ORDER BY byte_offset) AS next_offset
       FROM keys k JOIN corpus_files c USING (file_id)),

@@ -89,7 +89,7 @@ NORMALIZE_LINES_SQL = f"""
 SELECT file_id, byte_offset,
        regexp_replace({lowered_sql('line')}, '[^a-z0-9 ]', ' ', 'g') AS text
 FROM (SELECT *, row_number() OVER (PARTITION BY file_id, byte_offset
-                                   ORDER BY arrived_at, line NULLS FIRST) AS rn FROM file_lines)
+                                   ORDER BY line IS NULL, arrived_at, line) AS rn FROM file_lines)
 WHERE rn = 1
 """
 

@@ -27,7 +27,7 @@ WITH readable AS (SELECT * FROM file_lines WHERE NOT {SKIPPED_NAME_SQL}),
 lines AS (
   SELECT file_id, byte_offset, file_name, path, line, arrived_at FROM (
     SELECT *, row_number() OVER (PARTITION BY file_id, byte_offset
-                                 ORDER BY arrived_at, line NULLS FIRST, file_name, path) AS rn
+                                 ORDER BY line IS NULL, arrived_at, line, file_name, path) AS rn
     FROM readable) WHERE rn = 1),
 tokens AS (
   SELECT file_id, byte_offset, file_name AS doc, unnest({tokens_sql('line')}) AS word FROM lines),

@@ -1,7 +1,7 @@
 """Folders of plain-text files in, ordered plain-text reports out.
 
 Reading uses Spark's text source: each line of each file is a row, line ends ``\\n``, ``\\r\\n``
-and ``\\r`` are all recognised, a leading byte-order mark is dropped, compressed files
+and ``\\r`` are all recognised, a byte-order mark at the start of a line is dropped, compressed files
 (``.gz`` and other Hadoop codecs) are decompressed, and every file is split across tasks.
 Files whose names start with ``_`` or ``.`` or end with ``._COPYING_`` are skipped, as any
 Hadoop reader skips them. A document is a file's base name, so equal names in different
@@ -45,7 +45,7 @@ def read_text_files(spark: SparkSession, folders: str | Sequence[str], recursive
         scan.select(
             F.col("_metadata.file_path").alias("path"),
             name.alias("doc"),
-            F.col("value").alias("text"),
+            F.regexp_replace("value", "^\ufeff", "").alias("text"),
         )
         .where(~skipped_file_name("doc"))
     )

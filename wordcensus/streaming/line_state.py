@@ -2,7 +2,7 @@
 
 Line records can be redelivered, and a copy that arrived earlier can be processed later than
 another. ``LineState`` keeps, per line key ``(file_id, byte_offset)``, the copy that currently
-counts (earliest ``arrived_at``, ties by line, file name, path), so the final state after any
+counts (as :func:`wordcensus.operators.lines.first_arrivals` chooses it), so the final state after any
 batching and order of the input equals a single batch run over all of it:
 
 * each batch's best copy per key is compared with the key's counted copy; only better copies
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcensus.operators.counting import filter_vocabulary, term_counts, tokenize
-from wordcensus.operators.lines import LINE_KEY, first_arrivals
+from wordcensus.operators.lines import LINE_KEY, arrival_order, first_arrivals
 from wordcensus.sources.bucketed import BUCKETS, CommitLog, bucket_of, next_versions, read_buckets, write_buckets
 from wordcensus.vocabulary import COMMON_WORDS
 
@@ -44,14 +44,17 @@ class LineState:
     """Counted copies of line keys plus derived snapshot tables, kept in ``folder``.
 
     ``accept`` selects the records a batch may count (for example, readable file names only).
+    Without ``text_first`` a null copy counts if it arrived before the line's text.
     Sinks turn each batch's (losing, winning) copies into deltas of their own tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, accept: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, accept: Callable[[DataFrame], DataFrame] | None = None,
+                 text_first: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.log = CommitLog(spark, self.folder)
         self.accept = accept
+        self.text_first = text_first
         self._held: list[DataFrame] = []
 
     def last_batch(self) -> int:
@@ -66,17 +69,17 @@ class LineState:
         parts = self.spark.read.parquet(*[f"{self.folder}/seen/{p}" for p in last["parts"]])
         if keys is not None:
             parts = parts.join(keys, list(LINE_KEY), "left_semi")
-        return first_arrivals(parts, carry=COPY_FIELDS[1:])
+        return first_arrivals(parts, carry=COPY_FIELDS[1:], text_first=self.text_first)
 
     def changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """(old copies that lose, new copies that win) for one batch of records."""
         records = self.accept(batch) if self.accept else batch
-        best = first_arrivals(records, carry=COPY_FIELDS[1:])
+        best = first_arrivals(records, carry=COPY_FIELDS[1:], text_first=self.text_first)
         prior = self.counted_copies(best.select(*LINE_KEY))
         if prior is None:
             return best.limit(0), best
-        new_copy = F.struct(*[F.col(f"n.{c}") for c in COPY_FIELDS])
-        old_copy = F.struct(*[F.col(f"o.{c}") for c in COPY_FIELDS])
+        new_copy = F.struct(*arrival_order(COPY_FIELDS, self.text_first, of="n."))
+        old_copy = F.struct(*arrival_order(COPY_FIELDS, self.text_first, of="o."))
         joined = best.alias("n").join(prior.alias("o"), list(LINE_KEY), "left")
         wins = joined.where(F.col("o.arrived_at").isNull() | (new_copy < old_copy)).persist()
         self._held.append(wins)
@@ -103,7 +106,7 @@ class LineState:
         if len(parts) > MAX_PARTS:
             # Rewrite the counted copies as one part; the old parts stay until this commit lands.
             merged = self.spark.read.parquet(*[f"{self.folder}/seen/{p}" for p in parts])
-            first_arrivals(merged, carry=COPY_FIELDS[1:]).write.mode("overwrite").parquet(
+            first_arrivals(merged, carry=COPY_FIELDS[1:], text_first=self.text_first).write.mode("overwrite").parquet(
                 f"{self.folder}/seen/compact={batch_id}"
             )
             parts = [f"compact={batch_id}"]

@@ -143,7 +143,8 @@ class DailyCountsSink:
             "file_id",
             F.floor(F.unix_micros("modified_at") / F.lit(DAY_MICROS)).cast("int").alias("_day_no"),
         )
-        self.state = LineState(spark, folder, accept=lambda df: readable_lines(df).join(self.days.select("file_id"), "file_id", "left_semi"))
+        self.state = LineState(spark, folder, accept=lambda df: readable_lines(df).join(self.days.select("file_id"), "file_id", "left_semi"),
+                               text_first=False)
 
     def _dated(self, copies: DataFrame) -> DataFrame:
         deadline = (F.col("_day_no") + F.lit(self.allowance)).cast("bigint") * F.lit(DAY_MICROS)
