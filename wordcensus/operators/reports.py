@@ -63,6 +63,20 @@ def distribution_report(counts: DataFrame, key: str = "doc") -> DataFrame:
     return append_total(docs, maxima)
 
 
+def distribution_reports(counts: DataFrame, groups: DataFrame, by: str = "folder") -> DataFrame:
+    """A job-2 report for each row of ``groups(by)``: ``(by, section, doc, line)``.
+
+    ``counts`` are ``(by, doc, word, cnt)``. Each report has its own documents and its own ``Total`` line of
+    maxima, which is there even if nothing was counted.
+    """
+    docs = counts.groupBy(by, "doc").agg(ranked_pairs().alias("_items")).select(
+        by, F.lit(0).alias("section"), "doc", labelled_line(F.col("doc"), F.col("_items")).alias("line"))
+    maxima = counts.groupBy(by, "word").agg(F.max("cnt").alias("cnt")).groupBy(by).agg(ranked_pairs().alias("_items"))
+    totals = groups.select(by).distinct().join(maxima, by, "left").select(
+        by, F.lit(1).alias("section"), F.lit(TOTAL_LABEL).alias("doc"), labelled_line(F.lit(TOTAL_LABEL), F.col("_items")).alias("line"))
+    return docs.unionByName(totals)
+
+
 def number_rows(df: DataFrame, order: tuple[str, ...] = REPORT_ORDER, name: str = "line_no") -> DataFrame:
     """Add a 1-based BIGINT position in ``order`` without funnelling rows through one task.
 

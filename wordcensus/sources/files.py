@@ -85,3 +85,27 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     )
     numbered = number_rows(scan, ("_file", "_block", "_pos"))
     return numbered.select("line_no", "line")
+
+
+def write_reports(reports: DataFrame, path: str, by: str = "folder", order: Sequence[str] = ("section", "doc")) -> None:
+    """Write many reports in one job, each as ordered plain text in its own subfolder ``<by>=<name>`` of ``path``.
+
+    Lines are sorted by report and ``order`` over all tasks, so a report's part files hold its
+    lines in order, and a report with a large share of all lines is written by several tasks. Fails if ``path`` exists.
+    """
+    ordered = reports.repartitionByRange(by, *order).sortWithinPartitions(by, *order)
+    ordered.select(by, "line").write.mode("errorifexists").partitionBy(by).text(path)
+
+
+def read_reports(spark: SparkSession, path: str, by: str = "folder") -> DataFrame:
+    """The reports that :func:`write_reports` wrote: ``(by, line_no, line)``, numbered from 1 in each report."""
+    scan = spark.read.schema(f"value STRING, `{by}` STRING").text(path).select(
+        by,
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    numbered = number_rows(scan, (by, "_file", "_block", "_pos"))
+    starts = numbered.groupBy(by).agg((F.min("line_no") - 1).alias("_before"))
+    return numbered.join(starts, by).select(by, (F.col("line_no") - F.col("_before")).alias("line_no"), "line")
