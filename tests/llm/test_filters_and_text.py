@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -131,19 +133,50 @@ def test_telling_words_are_found_and_hidden(spark):
     assert disclosure.disclosures(docs.limit(0)).count() == 0
 
 
-def test_telling_words_anywhere(spark):
-    # Invented people and addresses. "Quendrix" signs in the same words each time, far from the address; "Vossil" occurs in one text only.
+@pytest.mark.parametrize("others", [40, 1500])
+def test_telling_words_need_evidence_and_are_hidden_anywhere(spark, others):
+    # Invented people and addresses. "Quendrix" signs far from the address in 12 texts and "Vossil" in 3; "Mirabelt" occurs in one
+    # text, and in copies of it, and half of the letters of "Ostrand" hold an address. All other words are common.
     far = " and the text goes on" * 10
-    told = [(i, f"Quendrix{far} item{i} qq@mail.example") for i in range(12)] + [(20, f"Vossil{far} vv@mail.example")]
-    rest = [(100 + i, f"the text{far} item{i} plain{i}") for i in range(400)]
+    told = [(i, f"Quendrix{far} qq@mail.example item{i}") for i in range(12)]
+    told += [(20 + i, f"Vossil{far} vv@mail.example item{i}") for i in range(3)]
+    told += [(30 + i, f"Mirabelt{far} mm@mail.example") for i in range(5)]
+    told += [(40 + i, f"Ostrand{far} item{i} " + "oo@mail.example" * (i % 2)) for i in range(8)]
+    rest = [(100 + i, f"the text{far} item{i} plain{i} word{i % 7}") for i in range(others)]
     docs = spark.createDataFrame([*told, (50, "the letter of Quendrix"), (51, "the letter of Quendrix"), *rest], "doc_id int, text string")
     terms = {r.doc_id: r.spans for r in disclosure.disclosures(docs).collect()}
     texts = {r.doc_id: r.text for r in disclosure.sanitised(docs).collect()}
     assert terms[50] == terms[51] == "term:14:22" and texts[50] == texts[51] == "the letter of [REMOVED]"
-    assert texts[0] == f"[REMOVED]{far} item0 [EMAIL]" and texts[20] == f"[NAME]{far} [EMAIL]"
+    assert texts[0] == f"[REMOVED]{far} [EMAIL] item0" and texts[20] == f"[NAME]{far} [EMAIL] item0"
+    assert texts[30] == f"Mirabelt{far} [EMAIL]" and texts[41] == f"Ostrand{far} item1 [EMAIL]"
     assert all(texts[i] == text for i, text in rest)
 
 
+def test_disclosure_equals_counting_pairs(spark):
+    # Random texts of few words with invented addresses, so that all kinds of overlaps occur.
+    rng = random.Random(5)
+    bodies = [" ".join(rng.choice("abcdefghijklmnop") * 2 for _ in range(rng.randint(1, 6))) for _ in range(300)]
+    texts = [body + "".join(f" {v}@mail.example" for v, w in zip("xyz", ("aa", "bb", "cc")) if rng.random() < (0.6 if w in body else 0.03))
+             for body in bodies]
+    split = {t: ({w for w in t.split() if "@" not in w}, {w for w in t.split() if "@" in w}) for t in texts}
+    want = set()
+    for word in {w for words, _ in split.values() for w in words}:
+        having = [values for words, values in split.values() if word in words]
+        for value in ("x@mail.example", "y@mail.example", "z@mail.example"):
+            share = sum(value in values for values in having) / (len(having) + 2)
+            mentions = sum(value in values for _, values in split.values())
+            if share >= 0.5 and share >= 2 * mentions / len(split):
+                want.add(word)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    bound = disclosure.GENERALISE
+    try:
+        disclosure.GENERALISE = 0.5
+        found = disclosure.disclosures(docs).collect()
+    finally:
+        disclosure.GENERALISE = bound
+    assert {texts[r.doc_id][t.start:t.end] for r in found for t in r.terms or []} == want and want
+
+
 def test_pipeline_hides_names_without_the_value(spark):
     # An invented person and address; the second text has the name alone.
     rows = [(i, f"Quendrix sent item{i} from qq@mail.example") for i in range(12)] + [(50, "a letter to Quendrix")]

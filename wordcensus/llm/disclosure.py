@@ -1,23 +1,26 @@
 """Personal data: patterns, and an information-theoretic rule for the words that go with them.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by patterns. Hiding
-them isn't enough if other words still tell whose they are, so co-occurrence in the texts of the
-whole corpus estimates how much a word discloses about a protected value:
+them isn't enough if other words still tell whose they are. Co-occurrence in the texts of the
+whole corpus estimates how strongly a word reveals a protected value, as the chance that a text with the word also holds the value:
 
-    disclosure = 1 + log(share of the word's texts that hold the value) / log(texts / texts with the value)
+    disclosure = texts with word and value / (texts with the word + 2)
 
-It is the pointwise mutual information of word and value as a share of the value's own
-information: 1 if the word occurs only with the value, 0 if they are independent. The share is
-smoothed by ``SMOOTHING`` texts in which word and value are independent, so a word seen once
-with a value counts for less than one seen often. Equal texts count once. Words are generalised
-from ``GENERALISE`` on and removed from ``REMOVE`` on, wherever they stand in any text.
+The two added texts stand for uses of the word not seen yet, so a word needs evidence from at least
+three different texts; equal texts count once. The word must also tell something: it must at least double the
+chance of the value, which is one bit of mutual information. Words are generalised from a disclosure of
+``GENERALISE`` on and removed from ``REMOVE`` on, wherever they stand in any text. Neither bound depends on the corpus's size.
+
+Values that occur in the same texts are one entity, and so are words that do. Only entities are paired,
+so a page with thousands of numbers and words has few pairs.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 from zlib import crc32
 
@@ -28,14 +31,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcensus.llm.columns import free_name, text_or_empty
-from wordcensus.llm.words import plain_words
+from wordcensus.llm.words import plain_words, portions
 from wordcensus.plans.tables import read_table
 from wordcensus.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone", "term")
-REMOVE = 0.9
-GENERALISE = 0.7
-SMOOTHING = 3
+REMOVE = 0.8
+GENERALISE = 0.6
+#: Texts with a word, but without the value, that are added to those seen.
+UNSEEN = 2
 #: Size of the bit maps that pick words and texts before an exact join.
 SIEVE_BITS = 25
 
@@ -103,11 +107,11 @@ def _without(text: str, spans: list[tuple[int, int, int]]) -> str:
     return "".join(out) + text[at:]
 
 
-_FOUND = "struct<spans:string,sha:string,counts:array<long>,values:array<long>,words:array<string>>"
+_FOUND = "struct<spans:string,sha:string,counts:array<long>,values:array<long>>"
 
 
 def _found(text: Column) -> Column:
-    """Spans, their digest, counts by kind, protected values and, if there are any, the other words of each text."""
+    """Spans, their digest, counts by kind and protected values of each text."""
 
     @F.pandas_udf(_FOUND)
     def find(texts: pd.Series) -> pd.DataFrame:
@@ -116,17 +120,18 @@ def _found(text: Column) -> Column:
             spans = personal_data(content)
             kinds = Counter(kind for _, kind, _ in spans)
             base = listed(spans)
-            words = set(plain_words(_without(content, spans))) if spans else ()
             rows.append((base, sha256(base.encode()).hexdigest(), [kinds[k] for k in range(4)],
-                         list({_value(content, *s) for s in spans}), [w.decode("utf-8", "replace") for w in words]))
-        return pd.DataFrame(rows, columns=["spans", "sha", "counts", "values", "words"], dtype=object)
+                         list({_value(content, *s) for s in spans})))
+        return pd.DataFrame(rows, columns=["spans", "sha", "counts", "values"], dtype=object)
 
     return find(text)
 
 
 def _sieve(numbers: DataFrame) -> np.ndarray:
-    """A packed bit map of fixed size with a bit for each number of the only column."""
+    """A packed bit map of fixed size with a bit for each number of the only column; empty if there are none."""
     places = numbers.select(F.pmod(F.col(numbers.columns[0]), F.lit(1 << SIEVE_BITS)).cast("int").alias("place")).distinct().toArrow()
+    if not len(places):
+        return np.zeros(0, np.uint8)
     hit = np.zeros(1 << SIEVE_BITS, bool)
     hit[places["place"].to_numpy()] = True
     return np.packbits(hit)
@@ -134,12 +139,16 @@ def _sieve(numbers: DataFrame) -> np.ndarray:
 
 def _passes(sieve: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Which numbers may be among those of the bit map; all that are do pass."""
+    if not len(sieve):
+        return np.zeros(len(numbers), bool)
     places = numbers % (1 << SIEVE_BITS)
     return (sieve[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _picked(text: str, sieve: np.ndarray) -> set[bytes]:
     """The text's words that pass the bit map."""
+    if not len(sieve):
+        return set()
     distinct = list(set(plain_words(text)))
     return {distinct[i] for i in np.flatnonzero(_passes(sieve, np.fromiter(map(crc32, distinct), np.int64, len(distinct))))}
 
@@ -189,35 +198,62 @@ def _places(texts: DataFrame, words: DataFrame) -> DataFrame:
     """Every place of ``words(word, removed)`` outside personal data: ``(text_key, start, end, removed)``."""
     sieve = _sieve(words.select(F.crc32(F.encode("word", "utf-8"))))
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(text: str) -> Iterator[tuple[str, int, int]]:
+        if picked := _picked(text, sieve):
+            rest = _without(text, personal_data(text))
+            yield from ((w.decode("utf-8", "replace"), *m.span()) for m, w in zip(_WORD.finditer(rest), plain_words(rest)) if w in picked)
+
+    return _each_text(texts, find, ("word string", "start int", "end int")).join(words, "word").drop("word")
+
+
+def _each_text(texts: DataFrame, find: Callable[[str], Iterable[tuple]], columns: tuple[str, ...]) -> DataFrame:
+    """The rows that ``find`` makes of each of ``texts(text_key, text)``, with its key; they leave the task a portion of text at a time."""
+    names = ["text_key", *(c.split()[0] for c in columns)]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for key, text in zip(batch["text_key"], batch["text"]):
-                if picked := _picked(text, sieve):
-                    rest = _without(text, personal_data(text))
-                    rows += [(key, w.decode("utf-8", "replace"), m.start(), m.end()) for m, w in zip(_WORD.finditer(rest), plain_words(rest)) if w in picked]
-            yield pd.DataFrame(rows, columns=["text_key", "word", "start", "end"])
+            keys = iter(batch["text_key"])
+            for part in portions(batch["text"]):
+                yield pd.DataFrame([(key, *row) for text, key in zip(part, keys) for row in find(text)], columns=names)
+
+    return texts.mapInPandas(run, ", ".join(["text_key long", *columns]))
 
-    return texts.mapInPandas(find, "text_key long, word string, start int, end int").join(words, "word").drop("word")
+
+def _entities(held: DataFrame, name: str, *more: str) -> DataFrame:
+    """``held(text_key, name)`` grouped by name: ``(name, *more, texts, entity)``; names in the same texts share an entity."""
+    same = F.sum(F.xxhash64("text_key").cast("decimal(38,0)")).cast("string")
+    return held.groupBy(name, *more).agg(F.count("*").alias("texts"), same.alias("entity"))
 
 
 def _telling_words(docs: DataFrame, text: Column, found: DataFrame) -> DataFrame:
     """Spans of disclosing words by text: ``(text_key, terms array<struct<start, end, removed>>)``."""
-    holders = found.where(F.size("values") > 0).select("text_key", "values", "words").dropDuplicates(["text_key"])
-    pairs = (
-        holders.select(F.explode("values").alias("value"), "words").select("value", F.explode("words").alias("word"))
-        .groupBy("value", "word").agg(F.count("*").alias("together"))
-    )
+    fewest = math.ceil(UNSEEN * GENERALISE / (1 - GENERALISE) - 1e-9)
+    values = cut_lineage(found.select("text_key", F.explode("values").alias("value")).distinct())
+    # No word can tell a value that occurs in fewer texts.
+    protected = cut_lineage(values.join(_entities(values, "value").where(F.col("texts") >= fewest), "value").select(
+        "text_key", F.col("entity").alias("protected"), F.col("texts").alias("mentions")).distinct())
     texts, total = _texts_once(docs, text)
-    words = _texts_with(texts, holders.select(F.explode("words").alias("word")).distinct())
-    values = holders.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("mentions"))
-    share = (F.col("together") + SMOOTHING * F.col("mentions") / total) / (F.col("texts") + SMOOTHING)
-    telling = cut_lineage(
-        pairs.join(words, "word").join(values, "value").where(F.col("mentions") < total)
-        .withColumn("disclosure", 1 + F.log(share) / F.log(total / F.col("mentions")))
-        .where(F.col("disclosure") >= GENERALISE).groupBy("word").agg((F.max("disclosure") >= REMOVE).alias("removed"))
-    )
-    return _places(texts, telling).groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "removed"))).alias("terms"))
+    holders = _sieve(protected.select("text_key"))
+
+    @F.pandas_udf("boolean")
+    def may_hold(keys: pd.Series) -> pd.Series:
+        return pd.Series(_passes(holders, keys.to_numpy()))
+
+    def words_of(content: str) -> Iterator[tuple[str]]:
+        return ((w.decode("utf-8", "replace"),) for w in set(plain_words(_without(content, personal_data(content)))))
+
+    near = cut_lineage(_each_text(texts.where(may_hold("text_key")), words_of, ("word string",)).join(
+        protected.select("text_key").distinct(), "text_key", "left_semi"))
+    often = _entities(near, "word").where(F.col("texts") >= fewest).withColumnRenamed("texts", "near")
+    # Most texts with a telling word hold a value, so words that are common elsewhere needn't be paired.
+    words = cut_lineage(_texts_with(texts, often).where(F.col("near") >= GENERALISE * (F.col("texts") + UNSEEN)))
+    pairs = near.join(words, "word").select("text_key", "entity", "texts").distinct().join(protected, "text_key").groupBy(
+        "entity", "texts", "protected", "mentions").agg(F.count("*").alias("together"))
+    disclosed = F.col("together") / (F.col("texts") + UNSEEN)
+    telling = pairs.where((disclosed >= GENERALISE) & (disclosed >= 2 * F.col("mentions") / total)).groupBy("entity", "texts").agg(
+        (F.max(disclosed) >= REMOVE).alias("removed"))
+    marked = cut_lineage(words.join(telling, ["entity", "texts"]).select("word", "removed"))
+    return _places(texts, marked).groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "removed"))).alias("terms"))
 
 
 def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -243,7 +279,7 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return pd.Series([one(b, m) for b, m in zip(base, more)], dtype=object)
 
     counts = [F.col("counts")[i].alias(f"n_{KINDS[i]}") for i in range(4)]
-    return found.drop("words").join(terms, "text_key", "left").select(
+    return found.join(terms, "text_key", "left").select(
         F.col("id").alias(id_col), *counts, F.col("sha").alias("base_sha256"), joined("spans", "terms").alias("spans"), "terms"
     )
 
@@ -277,7 +313,7 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     A null text stays null.
     """
     text = text_or_empty(text_col)
-    found = cut_lineage(docs.select(F.xxhash64(text).alias("text_key"), _found(text).alias("f")).select("text_key", "f.values", "f.words").where(F.size("values") > 0))
+    found = cut_lineage(docs.select(F.xxhash64(text).alias("text_key"), _found(text).alias("f")).select("text_key", "f.values").where(F.size("values") > 0))
     key, terms = free_name(docs, "text_key"), free_name(docs, "telling_terms")
     telling = cut_lineage(_telling_words(docs, text, found)).select(F.col("text_key").alias(key), F.col("terms").alias(terms))
 
