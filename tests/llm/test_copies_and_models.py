@@ -60,6 +60,14 @@ def test_near_copies_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up rows: a repeated id with an unrelated text, an exactly repeated row, and copies under other ids.
+    one, two, three = ("a text about whales and the sea", "notes on growing beans in a small garden", "the price of bread in old towns")
+    rows = [(1, one), (4, one), (4, two), (5, three), (5, three), (6, three), (7, "alone"), (None, one)]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, one), (4, two), (5, three), (7, "alone"), (0, one)])
+
+
 def test_benchmark_items_are_found(spark, sf001):
     docs, items = read_table(spark, sf001, "documents"), read_table(spark, sf001, "benchmark")
     held = docs.alias("d").join(F.broadcast(items.alias("i")), F.expr("contains(d.text, i.text)")).select("doc_id", "item_id").collect()

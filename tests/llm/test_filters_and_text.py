@@ -96,6 +96,11 @@ def test_licences_own_and_inherited(spark):
         1: ("MIT", "own", None), 2: ("CC-BY-NC", "inherited", "a/b"), 3: ("Apache-2.0", "own", None), 4: (None, "none", None),
         5: (None, "none", None), 6: ("CC-BY-NC", "own", None), 7: ("MIT", "inherited", "a"),
     }
+    zlib = "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software."
+    files = [(1, "LICENSE", "Released under the MIT License."), (2, "vendor/z/LICENSE", zlib), (3, "vendor/z/a.c", "int a;"), (4, "vendor/y/COPYING", "Ask Quendrix."),
+             (5, "vendor/y/b.c", ""), (6, "vendor/x/NOTICE", "Thanks to all."), (7, "vendor/x/c.c", ""), (8, "vendor/w/LICENSE", None)]
+    found = licences.scan_licences(spark.createDataFrame(files, "doc_id int, path string, text string")).collect()
+    assert {r.doc_id: r.licence for r in found} == {1: "MIT", 2: "Zlib", 3: "Zlib", 4: "unknown", 5: "unknown", 6: "MIT", 7: "MIT", 8: "MIT"}
     assert licences.scan_licences(spark.createDataFrame([], "doc_id int, path string, text string")).count() == 0
 
 

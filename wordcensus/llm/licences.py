@@ -33,6 +33,10 @@ TEMPLATES = (
     ("CC-BY-SA", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND", "Licensed under CC BY-ND 4.0."),
+    ("AGPL", "This program is licensed under the GNU Affero General Public License"),
+    ("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Zlib", "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software"),
     ("proprietary", "Copyright. All rights reserved."),
 )
 #: Words too common to tell a licence.
@@ -42,7 +46,10 @@ STOP_WORDS = (
 )
 #: Weight of words that no template has: as if one file in a hundred had them.
 OTHER_WEIGHT = 4.6
-LICENCE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
+LICENCE_FILE = r"(?i)^(un)?licen[cs]e|^copying"
+#: Notice files may state a licence, but often hold only credits.
+NOTICE_FILE = r"(?i)^notice"
+UNKNOWN = "unknown"
 
 
 def _words(text: Column) -> Column:
@@ -87,8 +94,9 @@ def scan_licences(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     """One row ``(id_col, path_col, licence, basis, cosine, licence_folder)`` per file.
 
     ``basis`` is ``own`` for a notice in the file, ``inherited`` from ``licence_folder``, or ``none``.
-    A null text counts as empty; a file with a null path can't inherit. If a folder has several
-    licence files the best match counts, ties by name.
+    The nearest licence file decides, and if it matches no template, it and the files below it have the licence ``unknown``
+    rather than that of a folder further up. A null text counts as empty, and an empty licence file decides nothing; a file with a null path can't inherit. If a folder has several
+    licence files the best match counts, ties by name. Repeated rows get equal results.
     """
     spark, text = files.sparkSession, text_or_empty(text_col)
     listed = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "n int, licence string, text string")
@@ -105,11 +113,13 @@ def scan_licences(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     telling = telling_words(terms, weights, min_cosine)
     notice = F.when(text.rlike(telling), licence_notices(text, terms, weights, telling))
     path = F.col(f"`{path_col}`").cast("string")
-    own = cut_lineage(files.select(F.col(id_col).alias("id"), path.alias("path"), notice.alias("n")).select(
-        "id", "path", F.when(F.col("n.cosine") >= min_cosine, F.col("n")).alias("n"),
+    name = F.regexp_extract(path, r"([^/]*)$", 1)
+    unknown = F.when(name.rlike(LICENCE_FILE) & (F.trim(text) != ""), F.struct(F.lit(None).cast("double").alias("cosine"), F.lit(UNKNOWN).alias("licence")))
+    own = cut_lineage(files.select(F.col(id_col).alias("id"), path.alias("path"), notice.alias("n"), unknown.alias("unknown")).select(
+        "id", "path", F.when(F.col("n.cosine") >= min_cosine, F.col("n")).otherwise(F.col("unknown")).alias("n"),
         F.regexp_extract(F.coalesce("path", F.lit("")), r"^(.*)/[^/]*$", 1).alias("folder")))
 
-    licensed = own.where(F.col("n").isNotNull() & F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE))
+    licensed = own.where(F.col("n").isNotNull() & F.regexp_extract("path", r"([^/]*)$", 1).rlike(f"{LICENCE_FILE}|{NOTICE_FILE}"))
     by_folder = licensed.groupBy(F.col("folder").alias("above")).agg(F.max("n").alias("given"))
     parts = F.split("folder", "/")
     ancestors = own.where("path IS NOT NULL").select("folder").distinct().select(

@@ -20,7 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcensus.llm.columns import text_or_empty
@@ -90,6 +90,16 @@ def fit_domains(docs: DataFrame, domain_col: str, id_col: str = "doc_id", text_c
     return DomainModel(domains, priors, words, np.log(table / np.maximum(table.sum(0), 1)))
 
 
+def word_count(text: Column) -> Column:
+    """The number of words that :func:`plain_words` finds."""
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: len(plain_words(t))).astype("int64")
+
+    return count(text)
+
+
 def memberships(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, n_words, membership)``: the probabilities follow the order of ``model.domains``."""
 
@@ -161,7 +171,7 @@ def mixed(docs: DataFrame, targets: dict[str, float], domain_col: str, id_col: s
     model = fit_domains(docs, domain_col, id_col, text_col)
     if not model.domains:
         nothing = F.create_map().cast("map<string,double>")
-        return docs.select(id_col, F.size(F.split(F.trim(text_or_empty(text_col)), r"\s+")).cast("long").alias("n_words"), nothing.alias("domains"), F.lit(1.0).alias("rate"))
+        return docs.select(id_col, word_count(text_or_empty(text_col)).alias("n_words"), nothing.alias("domains"), F.lit(1.0).alias("rate"))
     members = cut_lineage(memberships(docs, model, id_col, text_col))
     names = F.array(*map(F.lit, model.domains))
     return fit_rates(members, model.domains, targets).select(

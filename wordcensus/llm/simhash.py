@@ -89,6 +89,23 @@ def linked_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) ->
     )
 
 
+def _members(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_distance: int) -> DataFrame:
+    """``(id, text_key, print, first)`` for each row; ``first`` is the id and text key of the first row of its
+    group, null if the row is alone or no row of the group has an id.
+    """
+    text = text_or_empty(text_col)
+    own = cut_lineage(docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("text_key"), fingerprint_column(text, shingle).alias("print")))
+    row = F.when(F.col("id").isNotNull(), F.struct("id", "text_key"))
+    firsts = cut_lineage(own.groupBy("print").agg(F.min(row).alias("first"), F.count("*").alias("copies")))
+    roots = connected_components(linked_fingerprints(firsts.select("print"), max_distance))
+    grouped = roots.join(firsts, roots.node == firsts.print).select("root", "print", "first")
+    group_first = grouped.groupBy("root").agg(F.min("first").alias("of_group"))
+    # Only prints that are linked or repeated need a look-up; a plain table lets the join split a very common one.
+    repeated = firsts.join(grouped.select("print"), "print", "left_anti").where("copies > 1").select("print", "first")
+    linked = grouped.join(group_first, "root").select("print", F.col("of_group").alias("first"))
+    return own.join(cut_lineage(linked.unionByName(repeated)), "print", "left")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row ``(id_col, fingerprint, component_id)`` per document.
@@ -97,18 +114,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the document's own if it has no near copy. A null text counts as empty, and all texts without words form
     one group. Rows without an id get the smallest id of their group, or null if it has none.
     """
-    own = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint_column(text_or_empty(text_col), shingle).alias("print")))
-    firsts = cut_lineage(own.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    roots = connected_components(linked_fingerprints(firsts.select("print"), max_distance))
-    grouped = roots.join(firsts, roots.node == firsts.print).select("root", "print", "first")
-    group_first = grouped.groupBy("root").agg(F.min("first").alias("component"))
-    # Only prints that are linked or repeated need a look-up; a plain table lets the join split a very common one.
-    repeated = firsts.join(grouped.select("print"), "print", "left_anti").where("copies > 1").select("print", F.col("first").alias("component"))
-    components = cut_lineage(grouped.join(group_first, "root").select("print", "component").unionByName(repeated))
-    return own.join(components, "print", "left").select(
+    return _members(docs, id_col, text_col, shingle, max_distance).select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("component").isNotNull(), F.col("component")).otherwise(F.col("id")).alias("component_id"),
+        F.coalesce("first.id", "id").alias("component_id"),
     )
 
 
@@ -118,8 +127,18 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id; rows without an id stay."""
-    groups = near_duplicates(docs, id_col, text_col)
-    surplus = free_name(docs, "surplus_id")
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(surplus)).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col(surplus), "left_anti")
+    """Keep one row of each near-duplicate group, the one with the smallest id; rows without an id stay.
+
+    Rows are told apart by id and text: of rows that repeat an id each is judged by its own text, and of
+    exactly repeated rows one stays.
+    """
+    members = _members(docs, id_col, text_col, SHINGLE_WORDS, MAX_DISTANCE).where("id IS NOT NULL AND first IS NOT NULL")
+    is_first = F.struct("id", "text_key") == F.col("first")
+    text_key, own_id, own_key = (free_name(docs, name) for name in ("text_key", "own_id", "own_key"))
+    names = F.col("id").alias(own_id), F.col("text_key").alias(own_key)
+    surplus = members.where(~is_first).select(*names).distinct()
+    repeated = members.where(is_first).groupBy("id", "text_key").count().where("count > 1").select(*names)
+    keyed = docs.withColumn(text_key, F.xxhash64(text_or_empty(text_col)))
+    same = (F.col(f"`{id_col}`") == F.col(own_id)) & (F.col(text_key) == F.col(own_key))
+    once = keyed.join(surplus.unionByName(repeated), same, "left_anti")
+    return once.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates([id_col, text_key])).drop(text_key)
