@@ -63,21 +63,6 @@ def test_older_change_is_ignored(spark):
     assert table.table().count() == 0
 
 
-def test_applied_ids_are_compacted(spark, odd, monkeypatch):
-    from wordcensus.operators import changes as ops
-
-    monkeypatch.setattr(ops, "MAX_APPLIED_PARTS", 2)
-    feed = read_table(spark, odd, "file_changes")
-    ids = sorted(r.change_id for r in feed.select("change_id").distinct().collect())
-    table = MaintainedCounts(spark, fresh_folder(spark, "compact-applied"))
-    table.start(line_file_counts(read_table(spark, odd, "file_lines")))
-    for part in (ids[: len(ids) // 3], ids[len(ids) // 3 : 2 * len(ids) // 3], ids[2 * len(ids) // 3 :]):
-        table.apply(feed.where(F.col("change_id").isin(part)))
-    assert len(table.log.last()["applied"]) <= 2
-    table.apply(feed)
-    assert sorted(spark_rows(table.table())) == sorted(spark_rows(q.incremental_counts_upsert(spark, odd)))
-
-
 def test_restart_keeps_applied_changes(spark):
     # The change event and counts below are made up for the test.
     folder = fresh_folder(spark, "restart")

@@ -20,14 +20,12 @@ def test_validated_line_ingest(spark, request, tables):
 
 
 def test_ingest_rerun_replaces_and_quarantines(spark, odd):
-    from wordcensus.sources.committed import CommittedTables
-
     folder = fresh_folder(spark, "ingest")
     records = read_table(spark, odd, "file_lines")
     first = sorted(spark_rows(line_ingest.ingest_lines(records, folder)))
     second = sorted(spark_rows(line_ingest.ingest_lines(records, folder)))
     assert first == second
-    bad = CommittedTables(spark, folder).read("quarantine")
+    bad = line_ingest.ingested(spark, folder, "quarantine")
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
     assert reasons == {"skipped_name", "undecodable"}
 

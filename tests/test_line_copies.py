@@ -8,7 +8,8 @@ from support import spark_rows
 from wordcensus.operators.lines import first_arrivals
 from wordcensus.plans import line_reports
 from wordcensus.session import fresh_folder
-from wordcensus.streaming.sinks import LINE_SCHEMA, StreamingTermCounts
+from wordcensus.streaming.jobs import StreamingTermCounts, read_record_stream
+from wordcensus.streaming.line_changes import LINE_SCHEMA
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -41,7 +42,8 @@ def test_without_text_first_the_earliest_record_counts(spark):
 
 def test_streams_choose_the_same_copy_in_any_order(spark):
     for order in (RECORDS, RECORDS[::-1]):
-        sink = StreamingTermCounts(spark, fresh_folder(spark, "copies-stream"))
-        for batch, start in enumerate(range(0, len(order), 2)):
-            sink.process(records(spark, order[start:start + 2]), batch)
-        assert sorted(spark_rows(sink.table())) == COUNTS
+        source, job = fresh_folder(spark, "copies-source"), StreamingTermCounts(spark, fresh_folder(spark, "copies-stream"))
+        for start in range(0, len(order), 3):
+            records(spark, order[start:start + 3]).coalesce(1).write.mode("append").parquet(source)
+            job.run(read_record_stream(spark, source))
+        assert sorted(spark_rows(job.counts())) == COUNTS

@@ -10,7 +10,8 @@ from wordcensus.plans import change_feed, line_ingest, line_reports
 from wordcensus.plans.tables import read_table
 from wordcensus.session import fresh_folder
 from wordcensus.streaming import queries as q
-from wordcensus.streaming.sinks import StreamingTermCounts, read_record_stream, run_to_end
+from wordcensus.streaming.incremental import IncrementalLineCounts, monthly_cutoffs
+from wordcensus.streaming.jobs import CleanLines, DailyCounts, StreamingTermCounts, read_record_stream
 
 CASES = [
     (q.streaming_term_counts, line_reports.TERM_COUNTS_SQL),
@@ -42,56 +43,61 @@ def shuffled_parts(spark, root, n_parts: int, seed: int) -> str:
 @pytest.mark.parametrize("seed", [3, 11])
 def test_order_and_batching_do_not_matter(spark, odd, seed):
     src = shuffled_parts(spark, odd, 5, seed)
-    sink = q.run_term_counts(spark, read_record_stream(spark, src, files_per_batch=2), fresh_folder(spark, "s"), report=True)
-    assert sorted(spark_rows(sink.table("counts"))) == sorted(spark_rows(line_reports.term_counts(spark, odd)))
-    report = sorted(spark_rows(q.sort_report(sink.table("report"))))
+    job = StreamingTermCounts(spark, fresh_folder(spark, "s")).run(read_record_stream(spark, src, files_per_batch=2))
+    assert sorted(spark_rows(job.counts())) == sorted(spark_rows(line_reports.term_counts(spark, odd)))
+    report = sorted(spark_rows(q.report_rows(job.counts())))
     assert report == sorted(spark_rows(line_reports.term_distribution_lines(spark, odd)))
 
 
-def test_restart_and_replay(spark, odd):
-    src = shuffled_parts(spark, odd, 4, 5)
-    folder = fresh_folder(spark, "restart")
-    sink = StreamingTermCounts(spark, f"{folder}/state")
-    first = read_record_stream(spark, src, files_per_batch=1)
-    query = first.writeStream.foreachBatch(sink).option("checkpointLocation", f"{folder}/ckpt").trigger(
-        processingTime="1 second").start()
-    query.processAllAvailable()
-    query.stop()
-    run_to_end(read_record_stream(spark, src, files_per_batch=1), StreamingTermCounts(spark, f"{folder}/state"), f"{folder}/ckpt")
-    again = StreamingTermCounts(spark, f"{folder}/state")
-    replay = read_table(spark, odd, "file_lines")
-    again.process(replay, again.state.last_batch())
+def grown_in_two_steps(spark, root: str):
+    """A stream's folder that holds a part of the line table, and a function that adds the rest, repeated rows included."""
+    folder = fresh_folder(spark, "growing")
+    lines = read_table(spark, root, "file_lines")
+    first, second = lines.where("pmod(hash(byte_offset, arrived_at), 2) = 0"), lines.where("pmod(hash(byte_offset, arrived_at), 3) <> 0 OR pmod(hash(byte_offset, arrived_at), 2) = 1")
+    first.write.parquet(folder)
+    return folder, lambda: second.write.mode("append").parquet(folder)
+
+
+def test_jobs_go_on_after_a_stop(spark, odd):
+    src, add_rest = grown_in_two_steps(spark, odd)
+    root, files = fresh_folder(spark, "restart"), read_table(spark, odd, "corpus_files")
+    jobs = {
+        "counts": lambda: StreamingTermCounts(spark, f"{root}/counts"),
+        "clean": lambda: CleanLines(spark, f"{root}/clean"),
+        "daily": lambda: DailyCounts(spark, f"{root}/daily", files),
+    }
+    for job in jobs.values():
+        job().run(read_record_stream(spark, src, files_per_batch=1))
+    add_rest()
+    counts, clean, daily = (job().run(read_record_stream(spark, src, files_per_batch=1)) for job in jobs.values())
+    assert sorted(spark_rows(counts.counts())) == sorted(spark_rows(line_reports.term_counts(spark, odd)))
+    assert_same_rows(clean.clean(), odd, line_ingest.VALIDATED_LINE_INGEST_SQL)
+    assert {r.reason for r in clean.quarantine().collect()} == {"skipped_name", "undecodable"}
+    assert_same_rows(daily.counts(), odd, q.STREAMING_DAILY_COUNTS_SQL)
+    assert_same_rows(daily.late_lines(), odd, q.STREAMING_LATE_LINES_SQL)
+    assert 0 < daily.closed.read().count() <= daily.counts().count()
+
+
+def test_repeated_batch_changes_nothing(spark):
+    # Line changes made up for the test.
+    job = StreamingTermCounts(spark, fresh_folder(spark, "repeat"))
+    changes = spark.createDataFrame([("a.txt", "the of the", 1), ("a.txt", "of", -1), ("b.txt", None, 1)], "file_name STRING, line STRING, sign INT")
+    for _ in range(2):
+        job.write_batch(changes, 0)
+    assert spark_rows(job.counts()) == [("a.txt", "the", 2)]
+
+
+def test_arrival_batches_repeat_a_stopped_run(spark, odd):
+    lines = read_table(spark, odd, "file_lines")
+    folder = fresh_folder(spark, "stopped")
+    first, *others = monthly_cutoffs(lines)
+    IncrementalLineCounts(spark, folder).run(lines, first)
+    stopped = IncrementalLineCounts(spark, folder)
+    # The next run stops after it wrote its counts, before its cut-off.
+    write = stopped._write
+    stopped._write = lambda rows, name, upto: None if name == "cutoffs" else write(rows, name, upto)
+    stopped.run(lines, others[0])
+    again = IncrementalLineCounts(spark, folder)
+    for cutoff in (first, *others):
+        again.run(lines, cutoff)
     assert sorted(spark_rows(again.table())) == sorted(spark_rows(line_reports.term_counts(spark, odd)))
-
-
-def test_compaction_keeps_counts(spark, odd, monkeypatch):
-    from wordcensus.streaming import line_state
-
-    monkeypatch.setattr(line_state, "MAX_PARTS", 2)
-    src = shuffled_parts(spark, odd, 5, 21)
-    sink = q.run_term_counts(spark, read_record_stream(spark, src, files_per_batch=1), fresh_folder(spark, "compact"))
-    assert len(sink.state.log.last()["parts"]) <= 2
-    assert sorted(spark_rows(sink.table("counts"))) == sorted(spark_rows(line_reports.term_counts(spark, odd)))
-
-
-def test_batch_rewrites_only_touched_buckets(spark):
-    import datetime as dt
-
-    from wordcensus.streaming.line_state import DOC_BUCKETS
-
-    # Line records made up for the test: many documents first, then one document changes.
-    t0 = dt.datetime(2026, 1, 1)
-    schema = "file_id BIGINT, path STRING, file_name STRING, byte_offset BIGINT, line STRING, arrived_at TIMESTAMP"
-    first = [(i, f"s3a://b/f/doc{i}.txt", f"doc{i}.txt", 0, "the of and", t0) for i in range(200)]
-    sink = StreamingTermCounts(spark, fresh_folder(spark, "buckets"), report=True)
-    sink.process(spark.createDataFrame(first, schema), 0)
-    before = dict(sink.state.log.last()["buckets"]["counts"])
-    assert len(before) > DOC_BUCKETS // 2
-    sink.process(spark.createDataFrame([(7, "s3a://b/f/doc7.txt", "doc7.txt", 11, "the the", t0)], schema), 1)
-    after = sink.state.log.last()["buckets"]["counts"]
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert len(changed) == 1
-    counts = dict(((d, w), c) for d, w, c in spark_rows(sink.table("counts")) if d == "doc7.txt")
-    assert counts == {("doc7.txt", "the"): 3, ("doc7.txt", "of"): 1, ("doc7.txt", "and"): 1}
-    report = dict((r.doc, r.line) for r in sink.table("report").collect())
-    assert report["doc7.txt"] == "doc7.txt the,3 and,1 of,1" and report["Total"] == "Total the,3 and,1 of,1"

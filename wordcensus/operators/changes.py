@@ -17,13 +17,8 @@ from pyspark.sql import functions as F
 
 from wordcensus.operators.counting import filter_vocabulary, term_counts, tokenize
 from wordcensus.operators.lines import first_arrivals
-from wordcensus.sources.bucketed import CommitLog, bucket_of, next_versions, read_buckets, write_buckets
 from wordcensus.vocabulary import COMMON_WORDS
 
-CHANGE_ORDER = ("version", "change_id")
-# Parts of applied change ids kept before they are gathered into one.
-MAX_APPLIED_PARTS = 32
-
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Per file: the deciding change's id, type, version and time, and the number of changes.
@@ -78,94 +73,47 @@ def line_file_counts(lines: DataFrame, vocabulary=COMMON_WORDS) -> DataFrame:
 class MaintainedCounts:
     """A per-file word-count table kept current by merging change batches into it.
 
-    Counts and the version applied per file are bucketed by ``file_id``; a batch rewrites only
-    the buckets of the files it changes, records the ids of the changes it applied as one
-    append-only part, and then appends its commit record, so a batch either commits whole or
-    leaves the last state in force. Merging:
-
-    * events whose ``change_id`` was already applied are ignored, so replays change nothing;
-    * per file, the batch's deciding change wins only over an older applied (version, id);
-    * a winning delete drops the file's rows, a winning create or update replaces them with
-      the counts of its content, so words that vanished from the file vanish from the table.
+    The table under ``folder`` has a row for each version of a file that was merged, with its words and
+    counts; the newest version of a file is the one in force, and a deletion is a version without
+    words. A merge adds only versions newer than the file's last one. The result therefore doesn't depend on
+    how changes are batched or ordered, and a batch that is merged again, or was stopped midway, changes nothing.
     """
 
+    ROW = "file_id BIGINT, version BIGINT, change_id BIGINT, words MAP<STRING, BIGINT>"
+
     def __init__(self, spark: SparkSession, folder: str, vocabulary=COMMON_WORDS):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.vocabulary = vocabulary
-        self.log = CommitLog(spark, self.folder)
 
-    def _table(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
-        last = self.log.last() or {}
-        return read_buckets(self.spark, f"{self.folder}/{name}", last.get("buckets", {}).get(name, {}), buckets)
-
-    def _applied(self) -> DataFrame:
-        last = self.log.last() or {}
-        parts = [f"{self.folder}/applied/{p}" for p in last.get("applied", [])]
-        if not parts:
-            return self.spark.createDataFrame([], "change_id BIGINT")
-        return self.spark.read.parquet(*parts)
+    def _versions(self) -> DataFrame:
+        return self.spark.read.schema(self.ROW).parquet(f"{self.folder}/from=start", f"{self.folder}/from=changes")
 
     def table(self) -> DataFrame:
-        """The committed (file_id, word, cnt) table."""
-        counts = self._table("counts")
-        if counts is None:
-            return self.spark.createDataFrame([], "file_id BIGINT, word STRING, cnt BIGINT")
-        return counts.select("file_id", "word", "cnt")
+        """The current ``(file_id, word, cnt)``."""
+        newest = self._versions().groupBy("file_id").agg(F.max_by("words", F.struct("version", "change_id")).alias("words"))
+        return newest.select("file_id", F.explode("words").alias("word", "cnt"))
 
     def start(self, counts: DataFrame) -> None:
-        """Commit the start state: per-file counts known before any change is applied.
-
-        Does nothing once anything is committed, so a restarted job keeps the changes it applied.
-        """
-        if self.log.last() is not None:
-            return
-        rows = counts.select("file_id", "word", "cnt").withColumn("bucket", bucket_of(F.col("file_id")))
-        present = write_buckets(rows, f"{self.folder}/counts", 0)
-        self.log.append({"batch": 0, "buckets": {"counts": next_versions({}, sorted(present), present, 0)}, "applied": []})
+        """Take the per-file counts known before any change. A restarted job keeps the changes it merged."""
+        unchanged = F.lit(None).cast("bigint")
+        rows = counts.groupBy("file_id").agg(_word_map()).select("file_id", unchanged.alias("version"), unchanged.alias("change_id"), "words")
+        rows.write.mode("overwrite").parquet(f"{self.folder}/from=start")
+        self.spark.createDataFrame([], self.ROW).write.mode("append").parquet(f"{self.folder}/from=changes")
 
     def apply(self, batch: DataFrame) -> None:
-        """Merge one batch of change events and commit."""
-        last = self.log.last() or {"batch": -1, "buckets": {}, "applied": []}
-        batch_id = last["batch"] + 1
-        fresh = batch.join(self._applied(), "change_id", "left_anti").persist()
-        decided = deciding_changes(fresh).select("file_id", "version", "change_id", "change_type").withColumn(
-            "bucket", bucket_of(F.col("file_id"))
-        ).persist()
-        touched = sorted(r.bucket for r in decided.select("bucket").distinct().collect())
-        versions = self._table("versions", touched)
-        if versions is None:
-            versions = self.spark.createDataFrame([], "file_id BIGINT, version BIGINT, change_id BIGINT")
-        prior = versions.select("file_id", F.struct("version", "change_id").alias("prior"))
-        winners = (
-            decided.join(prior, "file_id", "left")
-            .where(F.col("prior").isNull() | (F.struct("version", "change_id") > F.col("prior")))
-            .select("file_id", "version", "change_id", "change_type", "bucket")
-        )
-        counts = self._table("counts", touched)
-        if counts is None:
-            counts = self.spark.createDataFrame([], "file_id BIGINT, word STRING, cnt BIGINT")
-        kept_rows = counts.select("file_id", "word", "cnt").join(winners.select("file_id"), "file_id", "left_anti")
-        live = winners.where(F.col("change_type") != "delete").select("file_id", "change_id")
-        new_rows = change_counts(fresh, self.vocabulary).join(live, "change_id").select("file_id", "word", "cnt")
-        new_counts = kept_rows.unionByName(new_rows).withColumn("bucket", bucket_of(F.col("file_id")))
-        new_versions = (
-            versions.select("file_id", "version", "change_id")
-            .join(winners.select("file_id"), "file_id", "left_anti")
-            .unionByName(winners.select("file_id", "version", "change_id"))
-            .withColumn("bucket", bucket_of(F.col("file_id")))
-        )
-        buckets = dict(last.get("buckets", {}))
-        for name, df in (("counts", new_counts), ("versions", new_versions)):
-            present = write_buckets(df, f"{self.folder}/{name}", batch_id) if touched else set()
-            buckets[name] = next_versions(buckets.get(name, {}), touched, present, batch_id)
-        fresh.select("change_id").distinct().write.mode("overwrite").parquet(f"{self.folder}/applied/batch={batch_id}")
-        applied = [*last.get("applied", []), f"batch={batch_id}"]
-        if len(applied) > MAX_APPLIED_PARTS:
-            # Gather the applied ids into one part; the old parts stay until this commit lands.
-            merged = self.spark.read.parquet(*[f"{self.folder}/applied/{p}" for p in applied]).distinct()
-            merged.write.mode("overwrite").parquet(f"{self.folder}/applied/compact={batch_id}")
-            applied = [f"compact={batch_id}"]
-        self.log.append({"batch": batch_id, "buckets": buckets, "applied": applied})
-        decided.unpersist()
-        fresh.unpersist()
+        """Merge one batch of change events."""
+        merged = self._versions().where("change_id IS NOT NULL").groupBy("file_id").agg(F.max(F.struct("version", "change_id")).alias("merged"))
+        newer = deciding_changes(batch).join(merged, "file_id", "left").where(
+            F.col("merged").isNull() | (F.struct("version", "change_id") > F.col("merged")))
+        words = change_counts(batch, self.vocabulary).groupBy("change_id").agg(_word_map())
+        rows = newer.join(words, "change_id", "left").select(
+            "file_id", "version", "change_id",
+            F.when(F.col("change_type") != "delete", F.col("words")).otherwise(F.create_map().cast("map<string, bigint>")).alias("words"))
+        # A file without counted words has an empty map: max_by must not see a null.
+        rows.withColumn("words", F.coalesce("words", F.create_map().cast("map<string, bigint>"))).write.mode("append").parquet(f"{self.folder}/from=changes")
+
+
+def _word_map() -> F.Column:
+    """A group's ``word`` and ``cnt`` rows as one map, with at most one entry for each vocabulary word."""
+    return F.map_from_entries(F.collect_list(F.struct("word", "cnt"))).alias("words")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from wordcensus.operators.lines import first_arrivals
 from wordcensus.plans.sql_prelude import SKIPPED_NAME_SQL
 from wordcensus.plans.tables import read_table
 from wordcensus.session import fresh_folder
-from wordcensus.sources.committed import CommittedTables
 
 CLEAN_COLUMNS = ("file_id", "byte_offset", "path", "file_name", "line", "arrived_at")
 
@@ -35,12 +36,20 @@ def quarantined(records: DataFrame) -> DataFrame:
 def ingest_lines(records: DataFrame, folder: str) -> DataFrame:
     """Write the clean table and the quarantine under ``folder``; returns the clean table.
 
-    Both tables are replaced in one commit, so running the job again over the same input leaves
-    the same tables, and a failed run leaves the previous pair in force.
+    Each run writes both to a folder of its own and then adds itself to the list of finished runs, which
+    readers go by. A run that fails leaves the tables of the one before in force.
     """
-    tables = CommittedTables(records.sparkSession, folder)
-    tables.replace(clean=clean_lines(records), quarantine=quarantined(records))
-    return tables.read("clean")
+    spark, run = records.sparkSession, uuid.uuid4().hex
+    quarantined(records).write.parquet(f"{folder}/{run}/quarantine")
+    clean_lines(records).write.parquet(f"{folder}/{run}/clean")
+    spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished")).write.mode("append").parquet(f"{folder}/finished")
+    return ingested(spark, folder, "clean")
+
+
+def ingested(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The table ``clean`` or ``quarantine`` of the last finished run."""
+    last = spark.read.parquet(f"{folder}/finished").agg(F.max_by("run", "finished")).first()[0]
+    return spark.read.parquet(f"{folder}/{last}/{table}")
 
 
 def validated_line_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -11,17 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcensus.operators.changes import MaintainedCounts, line_file_counts
-from wordcensus.operators.reports import sort_report
+from wordcensus.operators.counting import term_max_counts
+from wordcensus.operators.reports import format_ranked_lines, sort_report, total_line
 from wordcensus.plans.tables import read_table
 from wordcensus.session import fresh_folder
 from wordcensus.streaming.incremental import IncrementalLineCounts, monthly_cutoffs
-from wordcensus.streaming.sinks import (
-    CleanLineSink,
-    DailyCountsSink,
-    StreamingTermCounts,
-    read_record_stream,
-    run_to_end,
-)
+from wordcensus.streaming.jobs import CleanLines, DailyCounts, StreamingTermCounts, read_record_stream, run_to_end
 
 CHANGE_SCHEMA = "change_id BIGINT, file_id BIGINT, change_type STRING, version BIGINT, changed_at TIMESTAMP, content STRING"
 
@@ -38,53 +33,43 @@ def line_stream(spark: SparkSession, root: str, files_per_batch: int | None = No
     return table_stream(spark, root, "file_lines", files_per_batch=files_per_batch)
 
 
-def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
-    return df if df is not None else spark.createDataFrame([], schema)
-
-
-def run_term_counts(spark: SparkSession, stream: DataFrame, folder: str, report: bool = False) -> StreamingTermCounts:
-    sink = StreamingTermCounts(spark, f"{folder}/state", report=report)
-    run_to_end(stream, sink, f"{folder}/checkpoint")
-    return sink
+def _counts(spark: SparkSession, root: str) -> DataFrame:
+    return StreamingTermCounts(spark, fresh_folder(spark, "stream-term-counts")).run(line_stream(spark, root)).counts()
 
 
 def streaming_term_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-document default-word counts kept current from the line stream."""
-    sink = run_term_counts(spark, line_stream(spark, root), fresh_folder(spark, "stream-term-counts"))
-    return _or_empty(spark, sink.table("counts"), "doc STRING, word STRING, cnt BIGINT")
+    return _counts(spark, root)
 
 
 def streaming_term_max(spark: SparkSession, root: str) -> DataFrame:
     """The Total line's maxima kept current from the line stream."""
-    sink = run_term_counts(spark, line_stream(spark, root), fresh_folder(spark, "stream-term-max"))
-    return _or_empty(spark, sink.table("maxima"), "word STRING, cnt BIGINT")
+    return term_max_counts(_counts(spark, root))
+
+
+def report_rows(counts: DataFrame) -> DataFrame:
+    """Job 2's report, made on demand from the current counts."""
+    docs = format_ranked_lines(counts).select(F.lit(0).alias("section"), "doc", "line")
+    return sort_report(docs.unionByName(total_line(term_max_counts(counts))))
 
 
 def streaming_distribution_report(spark: SparkSession, root: str) -> DataFrame:
     """Job 2's report rows kept current from the line stream, numbered on demand."""
-    sink = run_term_counts(spark, line_stream(spark, root), fresh_folder(spark, "stream-report"), report=True)
-    report = _or_empty(spark, sink.table("report"), "section INT, doc STRING, line STRING")
-    return sort_report(report)
+    return report_rows(_counts(spark, root))
 
 
 def streaming_clean_lines(spark: SparkSession, root: str) -> DataFrame:
     """The clean line table fed exactly once from the raw record stream."""
-    folder = fresh_folder(spark, "stream-clean-lines")
-    sink = CleanLineSink(spark, f"{folder}/state")
-    run_to_end(line_stream(spark, root), sink, f"{folder}/checkpoint")
-    return sink.clean_table()
+    return CleanLines(spark, fresh_folder(spark, "stream-clean-lines")).run(line_stream(spark, root)).clean()
 
 
-def _daily(spark: SparkSession, root: str) -> DailyCountsSink:
-    folder = fresh_folder(spark, "stream-daily")
-    sink = DailyCountsSink(spark, f"{folder}/state", read_table(spark, root, "corpus_files"))
-    run_to_end(line_stream(spark, root), sink, f"{folder}/checkpoint")
-    return sink
+def _daily(spark: SparkSession, root: str) -> DailyCounts:
+    return DailyCounts(spark, fresh_folder(spark, "stream-daily"), read_table(spark, root, "corpus_files")).run(line_stream(spark, root))
 
 
 def streaming_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Default-word counts per file-modification day, late lines left out."""
-    return _daily(spark, root).daily_counts()
+    return _daily(spark, root).counts()
 
 
 def streaming_late_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +93,7 @@ def incremental_line_batches(spark: SparkSession, root: str) -> DataFrame:
     job = IncrementalLineCounts(spark, fresh_folder(spark, "line-batches"))
     for cutoff in monthly_cutoffs(lines):
         job.run(lines, cutoff)
-    return _or_empty(spark, job.table(), "doc STRING, word STRING, cnt BIGINT")
+    return job.table()
 
 
 _DAILY_SQL_PRELUDE = """
