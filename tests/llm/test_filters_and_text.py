@@ -85,6 +85,36 @@ def test_article_in_marked_containers(spark):
     assert main_text.main_text(f"<div class='page has-sidebar'><p>{main_text._LONG}</p></div>", tree) == main_text._LONG
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='header-fixed'>", "<div class='sticky-header'>", "<div class='layout-sidebar-right'>", "<form id='main-form'>", "<div>", "<object data=x><div>", "<button><div>",
+])
+def test_page_without_article(spark, wrapper):
+    # A page made up for the test; an object or button without an end tag holds nothing.
+    long = "At noon the market was full of people who had come from the hills to sell wool, and the inns had no bed left for the night."
+    page = (
+        "<nav><a href='/'>Home</a></nav>" + wrapper + f"<h1>Market day</h1><p>{long}</p><p>It rained.</p><ul><li>Wool</li><li>Two goats</li></ul>"
+        f"<p>{long}</p><div class='cookie-notice'>We use cookies on this page to count our readers</div>" + ("</form>" if "form" in wrapper else "</div>") + "<div>Imprint</div>"
+    )
+    want = f"Market day\n{long}\nIt rained.\nWool\nTwo goats\n{long}"
+    assert main_text.main_text(page, main_text.train_tree(spark)) == want
+
+
+def test_headline_in_the_header_of_an_article(spark):
+    page = (
+        "<header class='site-header'>The Daily</header><article><header class='entry-header'><h1>Wool</h1></header><p>Dear.</p><button>Like<p>Also this.</p>"
+        "<button>Share</button><form><p>Your name</p></form></article>"
+    )
+    assert main_text.main_text(page, main_text.train_tree(spark)) == "Wool\nDear.\nLike\nAlso this."
+
+
+def test_pages_empty_repeated_and_very_long(spark):
+    tree_page = "<article>" + "<p>one two</p>" * 100_000 + "</article>"
+    pages = spark.createDataFrame([(1, None, tree_page), (2, "u", "<article>x</article>"), (2, "u", "<article>x</article>")], "page_id int, url string, html string")
+    found = sorted((r.page_id, r.n_chars) for r in main_text.extract_main_text(pages).collect())
+    assert found == [(1, 799_999), (2, 1), (2, 1)]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_licences_own_and_inherited(spark):
     files = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.txt", "text"), (3, "a/b/d.txt", "By me.\nLicensed under the Apache License, Version 2.0.\nEnd"),

@@ -1,16 +1,18 @@
 """Main text of web pages, by a decision tree over flat text blocks.
 
 A page is read once into text blocks. A block is judged by its word count and link density,
-those of the blocks before and after it, and whether it stands in an article or in a part such
-as a menu, a footer or the comments. The tree is trained on the labelled pages below. The
-blocks it takes for text are joined in page order.
+those of the blocks before and after it, how much other text its container holds, and whether it stands in an
+article or in a part such as a menu, a footer or the comments. The tree is trained on the labelled pages
+below. The blocks it takes for text are joined in page order.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from itertools import product
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -21,12 +23,15 @@ from pyspark.sql import functions as F
 from wordcensus.llm.columns import text_or_empty
 from wordcensus.plans.tables import read_table
 
-#: Their content is no text, whatever tags seem to be in it. Only svg and math can be empty by a slash at the end of the tag.
-_RAW = "script|style|title|textarea|noscript|template|iframe|svg|select|button|object|math"
+#: Their content is no text, whatever tags seem to be in it; without an end tag they last to the end of the page.
+_RAW = "script|style|title|textarea|noscript|template|iframe"
+#: Their content is no text either, but only up to an end tag: without one they hold nothing.
+_CLOSED = "svg|math|select|button|object"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"'/]++|\"[^\"]*\"|'[^']*'|/(?!>))*+/>"
-    rf"|<({_RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*>|<[!?/][^>]*>",
+    rf"|<(?P<raw>{_RAW})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<closed>{_CLOSED})(?=[\s/>])[^>]*>(?:[^<]++|<(?!/?(?P=closed)[\s/>]))*+</(?P=closed)\s*>"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _INLINE = frozenset(
@@ -35,9 +40,10 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HOLDERS = frozenset("div section nav header footer aside form article main menu dialog figure table ul ol dl head details".split())
-_SIDE = frozenset("nav footer aside form menu dialog head".split())
 #: Side parts that may hold articles of their own, such as teasers.
-_APART = frozenset("nav footer aside menu dialog".split())
+_APART = frozenset("nav footer aside menu dialog head".split())
+#: Containers that belong to the block of text around them.
+_PARTS = frozenset("ul ol dl table figure details header".split())
 _MARKED = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner\w*|promo\w*|sponsor\w*|comments?|repl(?:y|ies)|sidebar|"
     r"menu|nav|navigation|navbar|breadcrumbs?|cookies?|consent|notice|alert|newsletter|subscribe|related|share|social|footer|"
@@ -52,35 +58,68 @@ _MARKED_APART = re.compile(
 _LAYOUT = re.compile(r"(?<![\w-])(?:(?:[\w-]+-)?(?:has|with|without|no)-[\w-]+|content-sidebar[\w-]*|[\w-]+-layout)(?![\w-])", re.I)
 
 
-def _side(name: str, attributes: str, around: int, article: bool) -> int:
-    """0 in main parts, 1 in side parts, 2 in side parts whose articles aren't the page's own; ``around`` is that of the container."""
-    if name == "main":
-        return 0
-    if name == "article":
-        return 2 if around == 2 or _MARKED_APART.search(attributes) else 0
-    marked = bool(_MARKED.search(attributes) and _MARKED.search(_LAYOUT.sub("", attributes)))
-    if name in _APART or marked and _MARKED_APART.search(attributes):
-        return 2
-    return max(around, int(marked or name in _SIDE or (name == "header" and not article)))
+#: Names of page parts that wrappers of the whole page bear too, as in "header-fixed" or "layout-sidebar-right".
+_FRAME = re.compile(r"(?<![a-z])(?:header|masthead|sidebar|menu|nav|navigation|navbar)(?![a-z])", re.I)
+_HEADER = re.compile(r"(?<![\w-])(?:[\w-]+-)?header(?![\w-])", re.I)
 
 
-def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """Blocks as ``(text, words, words in links, in a side part, in an article)``.
+class Block(NamedTuple):
+    """A text block: its words, those in links, whether it is in a side part or an article, and the other unlinked words of its container."""
+
+    text: str
+    words: int
+    linked: int
+    side: bool
+    article: bool
+    around: int
+
+
+class _Holder(NamedTuple):
+    """An open container. ``apart``: in a side part whose articles aren't the page's own; ``marks``: the marked containers it is in."""
+
+    name: str
+    apart: bool
+    marks: tuple[int, ...]
+    article: bool
+    box: int
+
+
+#: The mark of a container that is a side part however much of the page it holds.
+_SURE = -1
+
+
+def _open(name: str, attributes: str, outer: _Holder, number: int) -> _Holder:
+    """The container that a start tag opens; ``number`` tells it from others."""
+    apart = name in _APART or bool(_MARKED_APART.search(attributes))
+    if name in ("article", "main"):
+        return _Holder(name, name == "article" and (outer.apart or apart), (), True, number)
+    marks = outer.marks
+    names = _LAYOUT.sub("", _HEADER.sub("", attributes) if outer.article else attributes)
+    if _MARKED.search(attributes) and _MARKED.search(names):
+        marks += (_SURE if _MARKED.search(_FRAME.sub("", names)) else number,)
+    elif name == "form" or name == "header" and not outer.article:
+        marks += (number,)
+    return _Holder(name, outer.apart or apart, marks, outer.article, outer.box if name in _PARTS else number)
+
+
+def text_blocks(page: str) -> list[Block]:
+    """The page's text blocks in order.
 
     Character references are decoded and white space becomes single spaces. Tags that only
-    style text, and line breaks, don't end a block. Broken or missing end tags are tolerated.
+    style text, and line breaks, don't end a block. Broken or missing end tags are tolerated. In a page
+    without an article, a form or a container named for a header, menu or sidebar is no side part if
+    it holds over half of the text.
     """
-    blocks: list[tuple[str, int, int, bool, bool]] = []
+    found: list[tuple[str, int, int, _Holder]] = []
     parts: list[str] = []
-    holders: list[tuple[str, int, bool]] = []
-    linked = links = at = 0
+    holders = [_Holder("", False, (), False, 0)]
+    linked = links = at = number = 0
 
     def close() -> None:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            side, article = holders[-1][1:] if holders else (0, False)
-            blocks.append((" ".join(words), len(words), min(linked, len(words)), side > 0, article))
+            found.append((" ".join(words), len(words), min(linked, len(words)), holders[-1]))
         parts.clear()
         linked = 0
 
@@ -95,9 +134,9 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     for m in _MARKUP.finditer(page):
         take(page[at:m.start()])
         at = m.end()
-        if not m[3]:
+        if not m["name"]:
             continue
-        name, ends = m[3].lower(), bool(m[2])
+        name, ends = m["name"].lower(), bool(m["end"])
         if name in _INLINE:
             if name == "a":
                 links = 0 if ends else 1
@@ -106,25 +145,33 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             continue
         close()
         links = 0
-        if name not in _HOLDERS or name in _VOID:
-            continue
-        if ends:
-            if any(h[0] == name for h in holders):
-                while holders.pop()[0] != name:
-                    pass
+        if name not in _HOLDERS:
             continue
-        side, article = holders[-1][1:] if holders else (0, False)
-        article = article or name in ("article", "main")
-        holders.append((name, _side(name, m[4], side, article), article))
+        if not ends:
+            number += 1
+            holders.append(_open(name, m["attributes"], holders[-1], number))
+        elif any(h.name == name for h in holders):
+            while holders.pop().name != name:
+                pass
     take(page[at:])
     close()
-    return blocks
+
+    in_box, in_mark = Counter(), Counter()
+    for _, n, in_links, holder in found:
+        in_box[holder.box] += n - in_links
+        if not holder.apart:
+            in_mark.update(dict.fromkeys({*holder.marks, None}, n - in_links))
+    wraps = set() if any(h.article and not h.apart for *_, h in found) else {m for m, n in in_mark.items() if m != _SURE and 2 * n > in_mark[None]}
+    return [
+        Block(text, n, in_links, h.apart or not wraps.issuperset(h.marks), h.article, in_box[h.box] - (n - in_links))
+        for text, n, in_links, h in found
+    ]
 
 
-def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> list[tuple[float, ...]]:
-    """Side part, article, then words and link density of each block, the one before and the one after it."""
-    sizes = [(0.0, 0.0), *((float(n), linked / n) for _, n, linked, _, _ in blocks), (0.0, 0.0)]
-    return [(float(b[3]), float(b[4]), *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(blocks)]
+def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
+    """Side part, article, words and link density of each block, the one before and the one after it, and other words of its container."""
+    sizes = [(0.0, 0.0), *((float(b.words), b.linked / b.words) for b in blocks), (0.0, 0.0)]
+    return [(float(b.side), float(b.article), *sizes[i + 1], *sizes[i], *sizes[i + 2], float(b.around)) for i, b in enumerate(blocks)]
 
 
 _LONG = "In the early morning the boats came back to the harbour, and the people of the town bought fish, bread and salt before the day grew hot."
@@ -143,6 +190,8 @@ LABELLED_PAGES: tuple[tuple[tuple[str, int], ...], ...] = (
     (("<div><a href='/w'>What to do in town when it rains</a></div>", 0), ("<article><h1>Rain</h1>", 1), ("<p>Wet.</p>", 1), ("<p><a href='/c'>A chart of the rain of the last ten years</a></p>", 1), ("<p>Dry.</p>", 1), ("<p>It rained until noon.</p></article>", 1), ("<div><a href='/v'>Vote for the best picture of the week</a></div>", 0)),
     (("<div><a href='/q'>Questions and answers about the ferry</a></div>", 0), ("<article><p>Late.</p>", 1), ("<p>The ferry was late again today.</p>", 1), ("<p><a href='/f'>All the ferry times for the week</a></p>", 1), ("<p>Sorry.</p>", 1), (f"<p>{_LONG}</p></article>", 1), ("<div><a href='/u'>Up to the top of the page</a></div>", 0)),
     ((f"<div><a href='/1'>{_LONG}</a></div>", 0), (f"<div>{_LONG}</div>", 1), (f"<div>{_LONG} {_LONG}</div>", 1), (f"<div><a href='/2'>{_LONG} {_LONG}</a></div>", 0), (f"<div><a href='/3'>{_LONG}</a></div>", 0)),
+    ((f"<div>{_MENU}</div>", 0), ("<div><h1>Boats at dawn</h1>", 1), (f"<p>{_LONG}</p>", 1), ("<p>Yes.</p>", 1), ("<ul><li>Bread</li><li>Salt and fish</li></ul>", 1), (f"<p>{_LONG}</p></div>", 1), ("<div>Imprint</div>", 0), ("<div><p>Call us</p><p>Write to us</p></div>", 0)),
+    (("<div><p>Welcome</p><p><a href='/l'>Log in</a></p></div>", 0), (f"<div><h2>Salt</h2><p>{_LONG}</p>", 1), ("<h3>Why?</h3><p>Nobody knows.</p>", 1), (f"<p>{_LONG} {_LONG}</p><p>So it ends.</p></div>", 1), (f"<div>{_MENU}</div>", 0), ("<div>All rights reserved</div>", 0)),
     (("<article><ul><li>First the bread</li>", 1), ("<li>Then the salt</li></ul>", 1), ("<p><a href='/r'>The recipe</a></p></article>", 1), (f"<footer><p>{_LONG}</p></footer>", 0)),
 )
 
@@ -188,7 +237,7 @@ def main_text(page: str, tree: tuple) -> str:
         while isinstance(node, tuple):
             node = node[2] if features[node[0]] <= node[1] else node[3]
         if node:
-            kept.append(block[0])
+            kept.append(block.text)
     return "\n".join(kept)
 
 
