@@ -15,8 +15,10 @@ from wordcensus.operators.counting import term_max_counts
 from wordcensus.operators.reports import format_ranked_lines, sort_report, total_line
 from wordcensus.plans.tables import read_table
 from wordcensus.session import fresh_folder
+from wordcensus.streaming.alerts import WatchedWords
 from wordcensus.streaming.incremental import IncrementalLineCounts, monthly_cutoffs
 from wordcensus.streaming.jobs import CleanLines, DailyCounts, StreamingTermCounts, read_record_stream, run_to_end
+from wordcensus.vocabulary import word_list
 
 CHANGE_SCHEMA = "change_id BIGINT, file_id BIGINT, change_type STRING, version BIGINT, changed_at TIMESTAMP, content STRING"
 
@@ -77,6 +79,12 @@ def streaming_late_lines(spark: SparkSession, root: str) -> DataFrame:
     return _daily(spark, root).late_lines()
 
 
+def watched_word_alerts(spark: SparkSession, root: str, list_id: int = 4) -> DataFrame:
+    """When each document used a word of the list for the third time."""
+    words = word_list(read_table(spark, root, "word_lists"), list_id)
+    return WatchedWords(spark, fresh_folder(spark, "watched-words"), words).run(line_stream(spark, root)).alerts()
+
+
 def streaming_change_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Per-file counts maintained by merging the change feed stream batch by batch."""
     folder = fresh_folder(spark, "stream-change-upsert")
@@ -124,3 +132,15 @@ STREAMING_LATE_LINES_SQL = _DAILY_SQL_PRELUDE + """
 SELECT file_id, byte_offset, CAST(to_timestamp(day_no * 86400) AT TIME ZONE 'UTC' AS DATE) AS day, arrived_at,
        CAST(floor((epoch_us(arrived_at) - (day_no + 3) * 86400000000) / 3600000000) AS BIGINT) AS lateness_hours
 FROM dated WHERE late"""
+
+
+def _watched_words_sql() -> str:
+    from wordcensus.plans.sql_prelude import LINES_SQL_PRELUDE, tokens_sql
+
+    return LINES_SQL_PRELUDE + f""",
+uses AS (SELECT file_name AS doc, arrived_at, unnest({tokens_sql('line')}) AS word FROM lines)
+SELECT doc, word, arrived_at AS reached_at FROM uses WHERE word IN (SELECT word FROM word_lists WHERE list_id = 4)
+QUALIFY row_number() OVER (PARTITION BY doc, word ORDER BY arrived_at) = 3"""
+
+
+WATCHED_WORD_ALERTS_SQL = _watched_words_sql()
