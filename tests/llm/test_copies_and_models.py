@@ -133,30 +133,68 @@ def test_elias_fano_round_trip(n, universe):
     assert EliasFano.of(values, universe).find(asked).tolist() == [at.get(x, -1) for x in asked.tolist()]
 
 
-def test_language_model_scores(spark, sf001):
+def plain_model(training, single):
+    """log10 probability of a word after two others, from counts in dictionaries."""
+    pairs, triples = Counter(), Counter()
+    for words in training:
+        words = [b"", b"", *words]
+        pairs.update(zip(words[1:], words[2:]))
+        triples.update(zip(words, words[1:], words[2:]))
+    totals, left = Counter(), Counter()
+    for grams in (pairs, triples):
+        for gram, n in grams.items():
+            totals[gram[:-1]] += n
+            left[gram[:-1]] += n if n < 2 else 0.5
+
+    def chance(*gram):
+        if len(gram) == 1:
+            return single(gram[0])
+        context, n = gram[:-1], (pairs, triples)[len(gram) - 2][gram]
+        if not totals[context]:
+            return chance(*gram[1:])
+        return (n - 0.5 if n > 1 else 0) / totals[context] + left[context] / totals[context] * chance(*gram[1:])
+
+    return chance
+
+
+@pytest.mark.parametrize("shard", [language_model.SHARD, 5_000])
+def test_language_model_scores(spark, sf001, monkeypatch, shard):
+    monkeypatch.setattr(language_model, "SHARD", shard)
     docs = read_table(spark, sf001, "documents").select("doc_id", "text")
     docs = docs.unionByName(spark.createDataFrame([(-1, None), (None, "never seen"), (-2, "of"), (-2, "of")], docs.schema))
     rows = language_model.scored(docs, "doc_id % 10 = 0").collect()
     texts = {r.doc_id: language_model.tokens(r.text or "") for r in docs.collect()}
-    counts = Counter(w for i, t in texts.items() if i is not None and i % 10 for w in t)
-    counts.update(texts[-2])
+    training = [t for i, t in texts.items() if i is not None and i % 10] + [texts[-2]]
+    counts = Counter(w for t in training for w in t)
     total, size = sum(counts.values()), len(counts)
+    chance = plain_model(training, lambda w: (counts[w] + 0.1) / (total + 0.1 * (size + 1)))
     assert len(rows) == docs.count()
     for r in rows:
         words = texts[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
-        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (size + 1))) for w in words))
+        assert r.base_score == pytest.approx(sum(math.log10(chance(w)) for w in words))
+        # A stored probability is off by half a step of its table at most.
+        assert r.score == pytest.approx(sum(math.log10(chance(*gram)) for gram in zip([b"", b"", *words], [b"", *words], words)), abs=0.02 * len(words))
     unseen = [r for r in rows if r.held_out]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_language_model_without_training_or_rows(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id int, text string").withColumn("row", F.lit(1)).withColumn("word", F.lit("x"))
+    found = {(r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score) for r in language_model.scored(docs, "true").collect()}
+    assert found == {(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)}
+    assert language_model.scored(docs.limit(0), "false").count() == 0
+
+
 def test_trie_probabilities_sum_to_one():
-    pairs, triples = np.array([0 * 3 + 1, 1 * 3 + 2, 2 * 3 + 0]), np.array([(0 * 3 + 1) * 3 + 2])
-    single = np.array([0.5, 0.3, 0.2])
-    trie = language_model.Trie.build([b"a", b"b", b"c"], single, np.array([50, 30, 20]), pairs, np.array([20, 15, 9]), triples, np.array([12])).mapped()
-    for context in ([0], [1], [0, 1], [1, 2]):
-        chance = sum(10 ** trie.log_probabilities(np.array([*context, w]), np.arange(len(context) + 1))[-1] for w in range(3))
-        assert chance == pytest.approx(1, abs=0.02)
+    text = np.random.default_rng(4).integers(0, 5, 400)
+    pairs = language_model.Tally()
+    pairs.add(text[1:-1] * 5 + text[2:])
+    trie = language_model.Trie(np.array([0.3, 0.3, 0.2, 0.1, 0.1]), pairs, lambda: iter([(text[:-2], text[1:-1], text[2:])]))
+    for first in range(5):
+        for second in range(5):
+            chances = 10 ** trie.log_probabilities(np.full(5, first), np.full(5, second), np.arange(5))
+            assert chances.sum() == pytest.approx(1, abs=0.02)
 
 
 def test_code_search_is_exact(spark):

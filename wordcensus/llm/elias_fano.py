@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 
 
@@ -41,10 +43,19 @@ class EliasFano:
             place += np.where(on, width, 0)
         return 64 * word + place
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """Index of each value among the numbers, -1 for those that aren't there."""
-        if not len(values) or not len(self.low):
-            return np.full(len(values), -1, np.int64)
+    def mapped(self) -> EliasFano:
+        """The same numbers in a memory-mapped file that vanishes with the process."""
+        with tempfile.TemporaryFile() as file:
+            parts = []
+            for a in (self.low, self.high, self.ones):
+                begin = file.tell()
+                file.write(a.tobytes() + bytes(-a.nbytes % 8))
+                file.flush()
+                parts.append(np.memmap(file, a.dtype, "r", begin, a.shape) if a.size else a)
+            return EliasFano(self.low_bits, *parts)
+
+    def _search(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many numbers are below each value, and how many have at most its high bits."""
         upper = values >> self.low_bits
         low = (values & ((1 << self.low_bits) - 1)).astype(self.low.dtype)
         first = np.where(upper > 0, self._zero(np.maximum(upper - 1, 0)) - np.maximum(upper - 1, 0), 0)
@@ -53,5 +64,17 @@ class EliasFano:
             middle = (first + last) // 2
             below = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
             first, last = np.where(below, middle + 1, first), np.where(open_ & ~below, middle, last)
+        return first, end
+
+    def below(self, values: np.ndarray) -> np.ndarray:
+        """How many of the numbers are below each value; the place of its successor."""
+        return self._search(values)[0] if len(values) and len(self.low) else np.zeros(len(values), np.int64)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """Index of each value among the numbers, -1 for those that aren't there."""
+        if not len(values) or not len(self.low):
+            return np.full(len(values), -1, np.int64)
+        first, end = self._search(values)
         at = np.minimum(first, len(self.low) - 1)
+        low = (values & ((1 << self.low_bits) - 1)).astype(self.low.dtype)
         return np.where((first < end) & (self.low[at] == low), first, -1)

@@ -1,28 +1,34 @@
-"""Scoring texts with an n-gram language model kept as an Elias-Fano trie.
-
-A model of up to three words is learned from the training texts. The trie has a level for
-words, pairs and triples. A level is a rising list of numbers in Elias-Fano code: a pair's number joins
-the first word with the second; a triple's number joins its first pair with the place of the
-last word among the successors of the middle word, which is much smaller than the word's own
-number. Probabilities are smoothed by absolute discounting and stored in one byte each.
-
-A pair or triple is stored if it makes up about ``SHARE`` of the training tokens, so a level
-never holds more than ``2 / SHARE`` entries and fits on every executor, however large the corpus is. All
-counts cover the whole corpus. Words too rare for the trie are looked up by a join with the
-full table of word counts.
+"""Scoring texts with an n-gram language model kept as Elias-Fano tries.
+
+The model predicts a word from the two before it and is learned from the training texts. It holds every pair and
+triple of words that occurs at least ``MIN_COUNT`` times; rarer ones are left to the shorter context. Probabilities are
+smoothed by absolute discounting, mixed with those of the shorter context, and stored in one byte each.
+
+The model is built in shards, one task each, and the texts' words are sent to their shard, so it
+grows with the corpus and no task holds all of it. A word's predictions depend on the word before, so that word chooses
+the shard: it has all pairs that begin with the word and all triples with the word in the middle. A word too common for
+one shard is dealt to several by the word before it; each of them gets the word's pairs, counted beforehand.
+
+A shard's trie has three levels of rising numbers in Elias-Fano code. A pair's number joins its words, so a word's
+successors lie side by side. A context's number joins a word with the one before it. A triple's number joins its context with the place
+of the last word among the middle word's successors, which is much smaller than a word's own number.
+
+Words are told apart by a 64-bit hash. Texts travel as packets: the different words of a stretch of
+text once, then the triples as short indexes into them.
 """
 
 from __future__ import annotations
 
+import pickle
 import tempfile
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain, repeat
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +38,15 @@ from wordcensus.llm.words import portions
 from wordcensus.plans.tables import read_table
 from wordcensus.session import cut_lineage
 
-SHARE = 2e-6
+#: Pairs and triples that occur less often aren't stored.
+MIN_COUNT = 2
 DISCOUNT = 0.5
 #: Added to every word's count.
 ADDED = 0.1
-#: The token after a text's last word; no word holds white space.
-END = b"\n"
-#: Tokens in which pairs and triples are counted at once.
-BLOCK = 1 << 21
+#: The tokens before a text's first word and after its last; no word is empty or holds white space.
+START, END = b"", b"\n"
+#: Tokens that are packed at once, and tokens for each shard.
+BLOCK, SHARD = 1 << 21, 1 << 22
 
 
 def tokens(text: str) -> list[bytes]:
@@ -47,174 +54,285 @@ def tokens(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "replace").lower().split(), END]
 
 
-def _numbered(texts: list[list[bytes]], words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of all texts in a row, -1 for rare words, and for each token its place in its text."""
-    lengths = np.array([len(t) for t in texts], np.int64)
-    ids = np.fromiter(chain.from_iterable(map(words.get, t, repeat(-1)) for t in texts), np.int64, lengths.sum())
-    return ids, np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+@dataclass(frozen=True)
+class Block:
+    """Triples of successive texts: indexes into ``words`` (hashes), and for each triple the index of its text."""
+
+    words: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    third: np.ndarray
+    text: np.ndarray
+    training: np.ndarray
+    rows: pd.DataFrame
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
+    """Number the words of the texts, about ``BLOCK`` tokens at a time."""
+
+    def block() -> Block:
+        ids, sizes, rows = np.concatenate(held), np.concatenate(lengths), pd.concat(read, ignore_index=True)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), np.uint64, len(numbers)).view(np.int64)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        whole = text[2:] == text[:-2]
+        text = text[2:][whole]
+        return Block(hashes, ids[:-2][whole], ids[1:-1][whole], ids[2:][whole], text, ~rows["held_out"].to_numpy(bool)[text], rows.assign(n_tokens=sizes - 2))
+
+    numbers, held, lengths, read = defaultdict(count().__next__), [], [], []
+    for batch in batches:
+        done = 0
+        for part in portions(batch["text"]):
+            words = [[START, START, *tokens(t)] for t in part]
+            lengths.append(np.array([len(w) for w in words], np.int64))
+            held.append(np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int32, lengths[-1].sum()))
+            read.append(batch.iloc[done:done + len(part)].drop(columns="text"))
+            done += len(part)
+            if sum(map(len, held)) >= BLOCK:
+                yield block()
+                numbers, held, lengths, read = defaultdict(count().__next__), [], [], []
+    if held:
+        yield block()
 
 
-def _grams(ids: np.ndarray, place: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs and triples that end at each token, as numbers; -1 where a word is rare or the text begins."""
-    pair, triple = np.full(len(ids), -1, np.int64), np.full(len(ids), -1, np.int64)
-    good = (ids[1:] >= 0) & (ids[:-1] >= 0) & (place[1:] > 0)
-    pair[1:][good] = (ids[:-1] * size + ids[1:])[good]
-    both = (pair[2:] >= 0) & (pair[1:-1] >= 0)
-    triple[2:][both] = (pair[1:-1] * size + ids[2:])[both]
-    return pair, triple
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``(word, n, uses)``: how often each word occurs in training texts, and how often another follows it in any text."""
 
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in _blocks(batches):
+            size = len(b.words)
+            yield pd.DataFrame({"word": b.words, "n": np.bincount(b.third[b.training], minlength=size), "uses": np.bincount(b.second, minlength=size)})
 
-def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte for each value, and the 256 values that the bytes stand for."""
-    book = np.linspace(values.min(), values.max(), 256) if len(values) else np.zeros(256)
-    step = (book[-1] - book[0]) / 255 or 1.0
-    return np.rint((values - book[0]) / step).astype(np.uint8), book
+    return texts.mapInPandas(tally, "word long, n long, uses long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
-class Trie:
-    """The model's levels. ``arrays`` are its parts by name; ``words`` numbers the frequent words."""
+@dataclass(frozen=True)
+class Deal:
+    """Which shard a triple belongs to. ``common`` words (sorted) are dealt to ``parts`` shards each."""
 
-    def __init__(self, words: dict[bytes, int], arrays: dict[str, np.ndarray]) -> None:
-        self.words, self.arrays = words, arrays
-        self.pairs, self.triples = (EliasFano(int(arrays[f"{x}_bits"][0]), arrays[f"{x}_low"], arrays[f"{x}_high"], arrays[f"{x}_ones"]) for x in ("pair", "triple"))
+    shards: int
+    common: np.ndarray
+    parts: np.ndarray
 
     @classmethod
-    def build(cls, words: list[bytes], single: np.ndarray, counts: np.ndarray, pair: np.ndarray, pair_n: np.ndarray,
-              triple: np.ndarray, triple_n: np.ndarray) -> Trie:
-        """``single`` has the words' probabilities; pairs and triples are sorted numbers with their counts."""
-        size = len(words)
-        first, second = pair // size, pair % size
-        starts = np.searchsorted(first, np.arange(size + 1))
-        kept = (pair_n - DISCOUNT) / counts[first]
-        rest = np.clip(1 - np.bincount(first, weights=kept, minlength=size), 1e-6, 1)
-        pair_p = kept + rest[first] * single[second]
-
-        context = np.searchsorted(pair, triple // size)
-        suffix = np.searchsorted(pair, triple // size % size * size + triple % size)
-        widest = int(np.diff(starts).max(initial=1))
-        place = context * widest + suffix - starts[pair[suffix] // size] if len(triple) else triple
-        kept = (triple_n - DISCOUNT) / pair_n[context]
-        pair_rest = np.clip(1 - np.bincount(context, weights=kept, minlength=len(pair)), 1e-6, 1)
-        triple_p = kept + pair_rest[context] * pair_p[suffix]
-
-        order = np.argsort(place)
-        arrays = {"single": np.log10(single), "rest": np.log10(rest), "starts": starts, "widest": np.array([widest])}
-        for name, values, universe in (("pair", pair, size * size), ("triple", place[order], max(len(pair), 1) * widest)):
-            coded = EliasFano.of(values, universe)
-            arrays |= {f"{name}_bits": np.array([coded.low_bits]), f"{name}_low": coded.low, f"{name}_high": coded.high, f"{name}_ones": coded.ones}
-        for name, values in (("pair_p", pair_p), ("pair_rest", pair_rest), ("triple_p", triple_p[order])):
-            arrays[name], arrays[f"{name}_book"] = _coded(np.log10(values))
-        return cls({w: i for i, w in enumerate(words)}, arrays)
-
-    def mapped(self) -> Trie:
-        """The same trie with its arrays in a memory-mapped file that vanishes with the process."""
-        with tempfile.TemporaryFile() as file:
-            places = {}
-            for name, a in self.arrays.items():
-                places[name] = file.tell()
-                file.write(a.tobytes() + bytes(-a.nbytes % 8))
-            file.flush()
-            return Trie(self.words, {
-                name: np.memmap(file, a.dtype, "r", places[name], a.shape) if a.size else a for name, a in self.arrays.items()
-            })
+    def of(cls, counts: DataFrame, uses: int) -> Deal:
+        """Words that would fill half a shard by themselves are common, so there are at most two for each shard."""
+        shards = max(-(-uses // SHARD), 1)
+        rows = sorted((r.word, -(-r.uses // SHARD) + 1) for r in counts.where(F.col("uses") > SHARD // 2).collect()) if shards > 1 else []
+        return cls(shards, np.array([w for w, _ in rows], np.int64), np.array([min(n, shards) for _, n in rows], np.int64))
 
-    def log_probabilities(self, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the two before it; for a rare word, only the back-off before its own probability."""
-        a, size = self.arrays, max(len(self.words), 1)
-        pair, _ = _grams(ids, place, size)
-        at = np.full(len(ids), -1, np.int64)
-        at[pair >= 0] = self.pairs.find(pair[pair >= 0])
-        before = np.concatenate([[-1], ids[:-1]])
-        before[place == 0] = -1
-        out = np.where(ids >= 0, a["single"][ids], 0.0) if len(self.words) else np.zeros(len(ids))
-        out = np.where(before >= 0, out + a["rest"][before], out) if len(self.words) else out
-        known = np.flatnonzero(at >= 0)
-        out[known] = a["pair_p_book"][a["pair_p"][at[known]]]
-        context = np.concatenate([[-1], at[:-1]])
-        context[place < 2] = -1
-        backed = np.flatnonzero(context >= 0)
-        out[backed] += a["pair_rest_book"][a["pair_rest"][context[backed]]]
-        both = backed[at[backed] >= 0]
-        relative = at[both] - a["starts"][before[both]]
-        found = self.triples.find(context[both] * int(a["widest"][0]) + relative)
-        out[both[found >= 0]] = a["triple_p_book"][a["triple_p"][found[found >= 0]]]
-        return out
+    def is_common(self, words: np.ndarray) -> np.ndarray:
+        return np.isin(words, self.common)
 
+    def shard(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        parts = np.ones(len(second), np.int64)
+        common = self.is_common(second)
+        parts[common] = self.parts[np.searchsorted(self.common, second[common])]
+        return (second % self.shards + first % parts) % self.shards
+
+    def group(self, second: np.ndarray) -> np.ndarray:
+        """A common word itself, else the number of its shard."""
+        return np.where(self.is_common(second), second, second % self.shards)
+
+    def places(self) -> list[tuple[int, int]]:
+        """``(group, shard)`` for all groups."""
+        own = [(s, s) for s in range(self.shards)]
+        return own + [(w, (w + i) % self.shards) for w, n in zip(self.common.tolist(), self.parts.tolist()) for i in range(n)]
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word binary, n)`` over all of ``texts(text)``, the end token included."""
+
+def _successors(texts: DataFrame, deal: Deal) -> DataFrame:
+    """``(group, word, n)``: words that follow those of a group, and how often in training texts."""
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = Counter()
-        for text in chain.from_iterable(batch["text"] for batch in batches):
-            counts.update(tokens(text))
-            if len(counts) > 400_000:
-                yield pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": pd.Series(counts.values(), dtype="int64")})
-                counts.clear()
-        yield pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": pd.Series(counts.values(), dtype="int64")})
+        for b in _blocks(batches):
+            groups, number = np.unique(deal.group(b.words), return_inverse=True)
+            met, at = np.unique(number[b.second] * len(b.words) + b.third, return_inverse=True)
+            n = np.bincount(at, weights=b.training).astype(np.int64)
+            yield pd.DataFrame({"group": groups[met // len(b.words)], "word": b.words[met % len(b.words)], "n": n})
+
+    return texts.mapInPandas(tally, "group long, word long, n long").groupBy("group", "word").agg(F.sum("n").alias("n"))
+
 
-    return texts.mapInPandas(tally, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _index_type(size: int) -> type:
+    return np.uint16 if size <= 1 << 16 else np.uint32
 
 
-def _gram_counts(texts: DataFrame, words: dict[bytes, int], wanted: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
-    """``(words, gram, n)`` for pairs (2) and triples (3).
+_PACKETS = "shard int, row long, id string, held_out boolean, n_tokens long, words binary, triples binary, texts binary"
 
-    With ``wanted`` (sorted pairs and triples), exact counts of these; else, from each block of tokens, the
-    counts of those that reach ``SHARE`` within the block.
+
+def _packets(texts: DataFrame, deal: Deal) -> DataFrame:
+    """The triples of each block by shard, and a row without triples for each text.
+
+    ``row`` is the text's number, in a packet that of its first text. ``texts`` holds for each triple its
+    text's distance from ``row``, doubled, plus 1 in training texts.
     """
 
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        totals = [np.zeros(len(w), np.int64) for w in wanted or ()]
-
-        def frequent() -> Iterator[pd.DataFrame]:
-            read = sum(len(pair) for pair, _ in held)
-            for k in (0, 1):
-                found = np.concatenate([g[k] for g in held]) if held else np.zeros(0, np.int64)
-                grams, n = np.unique(found[found >= 0], return_counts=True)
-                often = n >= SHARE * read
-                yield pd.DataFrame({"words": np.full(often.sum(), k + 2), "gram": grams[often], "n": n[often]})
-            held.clear()
-
-        for part in chain.from_iterable(portions(batch["text"]) for batch in batches):
-            grams = _grams(*_numbered([tokens(t) for t in part], words), len(words))
-            if wanted is None:
-                held.append(grams)
-                if sum(len(pair) for pair, _ in held) >= BLOCK:
-                    yield from frequent()
-                continue
-            for total, keys, found in zip(totals, wanted, grams):
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                    total += np.bincount(at[keys[at] == found], minlength=len(keys))
-        if wanted is None:
-            yield from frequent()
-        for k, (total, keys) in enumerate(zip(totals, wanted or ())):
-            yield pd.DataFrame({"words": np.full((total > 0).sum(), k + 2), "gram": keys[total > 0], "n": total[total > 0]})
-
-    return texts.mapInPandas(tally, "words int, gram long, n long").groupBy("words", "gram").agg(F.sum("n").alias("n"))
-
-
-def _arrays(grams: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted pairs (2) or triples (3) and their counts."""
-    rows = grams.filter(pc.field("words") == k).sort_by("gram")
-    return rows["gram"].to_numpy(), rows["n"].to_numpy()
-
-
-def learn(texts: DataFrame, counts: DataFrame, total: int, distinct: int) -> Trie:
-    """Build the trie from the training texts and their word counts.
-
-    A pair or triple is kept if the blocks in which it is frequent hold half of ``SHARE``:
-    that takes in all that reach one and a half times ``SHARE``, and at most ``2 / SHARE`` of each.
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in _blocks(batches):
+            row = b.rows["row"].to_numpy()
+            yield b.rows.assign(shard=row % deal.shards, words=None, triples=None, texts=None)
+            shard = deal.shard(b.words[b.first], b.words[b.second])
+            order = np.argsort(shard, kind="stable")
+            found, begins = np.unique(shard[order], return_index=True)
+            texts_of = ((row - row[0])[b.text] * 2 + b.training).astype(np.uint32)
+            for s, own in zip(found, np.split(order, begins[1:])):
+                used, index = np.unique(np.concatenate([b.first[own], b.second[own], b.third[own]]), return_inverse=True)
+                yield pd.DataFrame({
+                    "shard": [s], "row": row[:1], "id": None, "held_out": None, "n_tokens": 0, "words": [b.words[used].tobytes()],
+                    "triples": [index.astype(_index_type(len(used))).tobytes()], "texts": [texts_of[own].tobytes()],
+                })
+
+    return texts.mapInPandas(pack, _PACKETS)
+
+
+class Tally:
+    """Counts of numbers, merged whenever many have come, so repeated ones take no room."""
+
+    def __init__(self) -> None:
+        self.keys, self.n, self.new, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+
+    def add(self, keys: np.ndarray, n: np.ndarray | None = None) -> None:
+        self.new.append((keys, np.ones(len(keys), np.int64) if n is None else n))
+        self.size += len(keys)
+        if self.size > max(BLOCK, len(self.keys)):
+            self.merged()
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different numbers in order and their counts."""
+        if self.new:
+            keys, n = (np.concatenate(x) for x in zip((self.keys, self.n), *self.new))
+            self.keys, at = np.unique(keys, return_inverse=True)
+            self.n = np.bincount(at, weights=n, minlength=len(self.keys)).astype(np.int64)
+            self.new, self.size = [], 0
+        return self.keys, self.n
+
+
+class Coded:
+    """Logarithms of probabilities in one byte each, by a table of 256 values."""
+
+    def __init__(self, chances: np.ndarray) -> None:
+        values = np.log10(chances)
+        self.book = np.linspace(values.min(), values.max(), 256) if len(values) else np.zeros(256)
+        step = (self.book[-1] - self.book[0]) / 255 or 1.0
+        self.codes = np.rint((values - self.book[0]) / step).astype(np.uint8)
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return self.book[self.codes[at]]
+
+
+class Trie:
+    """A shard of the model over words 0 to ``len(single) - 1`` with the probabilities ``single``.
+
+    ``triples`` yields arrays of first, second and third words of the training texts, each time it is called. ``pairs`` counts
+    pairs, each as ``second * len(single) + third``; it must have all pairs that begin with a second word.
+    """
+
+    def __init__(self, single: np.ndarray, pairs: Tally, triples: Callable[[], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]) -> None:
+        self.size = size = len(single)
+        self.single = np.log10(single)
+        pair, share, rest = self._kept(*pairs.merged(), size, size)
+        self.rest = np.log10(rest)
+        pair_chance = share + rest[pair // size] * single[pair % size]
+        self.pairs, self.pair_chance = EliasFano.of(pair, size * size).mapped(), Coded(pair_chance)
+
+        contexts = Tally()
+        for first, second, _ in triples():
+            contexts.add(second * size + first)
+        context, context_n = contexts.merged()
+        context = context[context_n >= MIN_COUNT]
+        self.contexts = EliasFano.of(context, size * size).mapped()
+        self.widest = int(np.bincount(pair // size).max(initial=1)) + 1
+        found = Tally()
+        for first, second, third in triples():
+            at, place = self.contexts.find(second * size + first), self._place(second, self.pairs.find(second * size + third))
+            found.add((at * self.widest + place)[at >= 0])
+        triple, share, rest = self._kept(*found.merged(), self.widest, len(context), 1)
+        before = context[triple // self.widest] // size
+        suffix = self.pairs.below(before * size) + triple % self.widest - 1
+        self.triples = EliasFano.of(triple, max(len(context), 1) * self.widest).mapped()
+        self.triple_chance, self.context_rest = Coded(share + rest[triple // self.widest] * pair_chance[suffix]), Coded(rest)
+
+    @staticmethod
+    def _kept(keys: np.ndarray, n: np.ndarray, width: int, contexts: int, least: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Entries that are stored, their discounted shares of their context, and what each context leaves to the shorter one.
+
+        A key is its context times ``width`` plus a last word; last words below ``least`` only count for the context.
+        """
+        total = np.bincount(keys // width, weights=n, minlength=contexts)
+        often = (n >= MIN_COUNT) & (keys % width >= least)
+        keys, n = keys[often], n[often]
+        share = (n - DISCOUNT) / total[keys // width]
+        return keys, share, 1 - np.bincount(keys // width, weights=share, minlength=contexts)
+
+    def _place(self, second: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """The pair's place among those that begin with ``second``, from 1; 0 if it isn't stored."""
+        return np.where(pair >= 0, pair - self.pairs.below(second * self.size) + 1, 0)
+
+    def log_probabilities(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """log10 probability of each third word after the first and second."""
+        pair, context = self.pairs.find(second * self.size + third), self.contexts.find(second * self.size + first)
+        out = self.rest[second] + self.single[third]
+        out[pair >= 0] = self.pair_chance[pair[pair >= 0]]
+        known = np.flatnonzero(context >= 0)
+        out[known] += self.context_rest[context[known]]
+        place = self._place(second[known], pair[known])
+        triple = np.where(place > 0, self.triples.find(context[known] * self.widest + place), -1)
+        out[known[triple >= 0]] = self.triple_chance[triple[triple >= 0]]
+        return out
+
+
+_PARTS = "row long, id string, held_out boolean, n_tokens long, n_known long, base double, score double"
+
+
+def _score_shard(rows: Iterator[pd.DataFrame], deal: Deal, total: int, distinct: int) -> Iterator[pd.DataFrame]:
+    """Build the model of one shard from its packets and word counts, then score the packets.
+
+    The packets wait in a temporary file of the task, so a shard needs memory for its different triples only.
     """
-    frequent = counts.where(F.col("n") >= SHARE * total).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    words, n = frequent["word"].to_pylist(), frequent["n"].to_numpy()
-    numbers = {w: i for i, w in enumerate(words)}
-    likely = _gram_counts(texts, numbers, None).where(F.col("n") >= SHARE * total / 2).toArrow()
-    wanted = _arrays(likely, 2)[0], _arrays(likely, 3)[0]
-    exact = _gram_counts(texts, numbers, wanted).toArrow()
-    single = (n + ADDED) / (total + ADDED * (distinct + 1))
-    return Trie.build(words, single, n, *_arrays(exact, 2), *_arrays(exact, 3))
+    with tempfile.TemporaryFile() as file:
+        words, counted, packets = Tally(), [], 0
+        for batch in rows:
+            is_text, is_packet = batch["held_out"].notna(), batch["triples"].notna()
+            yield batch.loc[is_text, ["row", "id", "held_out", "n_tokens"]].assign(n_known=0, base=0.0, score=0.0)
+            counted.append(batch.loc[~is_text & ~is_packet, ["group", "word", "n", "c"]].to_numpy(np.int64))
+            for packet in batch.loc[is_packet, ["row", "words", "triples", "texts"]].itertuples(index=False, name=None):
+                pickle.dump(packet, file)
+                words.add(np.frombuffer(packet[1], np.int64))
+                packets += 1
+        if not packets:
+            return
+        group, word, n, c = np.concatenate(counted).T
+        common = deal.is_common(group)
+        words.add(word)
+        words.add(group[common])
+        names = words.merged()[0]
+        counts = np.zeros(len(names), np.int64)
+        counts[np.searchsorted(names, word)] = c
+        own = ~deal.is_common(names)
+
+        def read() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            """First row, triples as three rows of word numbers, and texts of each packet."""
+            file.seek(0)
+            for _ in range(packets):
+                row, used, triples, texts = pickle.load(file)
+                used = np.searchsorted(names, np.frombuffer(used, np.int64))
+                yield row, used[np.frombuffer(triples, _index_type(len(used)))].reshape(3, -1), np.frombuffer(texts, np.uint32)
+
+        def training() -> Iterator[np.ndarray]:
+            return (triples[:, texts % 2 == 1] for _, triples, texts in read())
+
+        pairs, counted_before = Tally(), common & (n > 0)
+        pairs.add(np.searchsorted(names, group[counted_before]) * len(names) + np.searchsorted(names, word[counted_before]), n[counted_before])
+        for _, second, third in training():
+            pairs.add((second * len(names) + third)[own[second]])
+        model = Trie((counts + ADDED) / (total + ADDED * (distinct + 1)), pairs, training)
+        for row, triples, texts in read():
+            text = texts // 2
+            begins = np.flatnonzero(np.diff(text, prepend=np.uint32(1 << 31)))
+            yield pd.DataFrame({
+                "row": row + text[begins].astype(np.int64), "id": None, "held_out": None, "n_tokens": 0,
+                "n_known": np.add.reduceat((counts[triples[2]] > 0).astype(np.int64), begins), "base": np.add.reduceat(model.single[triples[2]], begins),
+                "score": np.add.reduceat(model.log_probabilities(*triples), begins),
+            })
 
 
 def scored(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -225,52 +343,21 @@ def scored(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
     count as empty and have only the end token; repeated rows are scored each time. Without
     training texts every token is unknown and both scores are 0.
     """
-    spread = docs.select(F.col(id_col).alias("id"), F.coalesce(F.expr(held_out), F.lit(True)).alias("held_out"), text_or_empty(text_col).alias("text"))
-    training = spread.where("NOT held_out").select("text")
-    counts = cut_lineage(word_counts(training))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    trie = learn(training, counts, total, distinct)
-
-    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each text a row of sums over its frequent words, without a word, and a row for each rare word."""
-        model = trie.mapped()
-        for batch in batches:
-            done = 0
-            for part in portions(batch["text"]):
-                words = [tokens(t) for t in part]
-                ids, place = _numbered(words, model.words)
-                starts = np.flatnonzero(place == 0)
-                base = np.where(ids >= 0, model.arrays["single"][ids], 0.0) if model.words else np.zeros(len(ids))
-                known = np.add.reduceat((ids >= 0).astype(np.int64), starts)
-                own = batch.iloc[done:done + len(part)]
-                done += len(part)
-                yield pd.DataFrame({
-                    "row": own["row"].to_numpy(), "id": own["id"].to_numpy(object), "held_out": own["held_out"].to_numpy(), "word": None,
-                    "n": known, "known": known, "base": np.add.reduceat(base, starts),
-                    "score": np.add.reduceat(model.log_probabilities(ids, place), starts),
-                })
-                rare = np.flatnonzero(ids < 0)
-                owner = np.searchsorted(starts, rare, "right") - 1
-                counts_of = Counter((o, words[o][j]) for o, j in zip(owner.tolist(), (rare - starts[owner]).tolist()))
-                yield pd.DataFrame({
-                    "row": own["row"].to_numpy()[[o for o, _ in counts_of]] if counts_of else np.zeros(0, np.int64), "id": None, "held_out": None,
-                    "word": pd.Series([w for _, w in counts_of], dtype=object), "n": pd.Series(counts_of.values(), dtype="int64"),
-                    "known": 0, "base": 0.0, "score": 0.0,
-                })
-
-    # A row of sums has no word; its own number keeps such rows apart in the join.
-    rows = (
-        spread.select(F.monotonically_increasing_id().alias("row"), F.col("id").cast("string"), "held_out", "text")
-        .mapInPandas(parts, "row long, id string, held_out boolean, word binary, n long, known long, base double, score double")
-        .withColumn("key", F.coalesce("word", F.concat(F.lit(END), F.encode(F.col("row").cast("string"), "utf-8"))))
+    texts = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").cast("string").alias("id"),
+        F.coalesce(F.expr(held_out), F.lit(True)).alias("held_out"), text_or_empty(text_col).alias("text"),
     )
-    rare_counts = counts.where(F.col("n") < SHARE * total).select(F.col("word").alias("key"), F.col("n").alias("c"))
-    chance = F.log10((F.coalesce("c", F.lit(0)) + ADDED) / (total + ADDED * (distinct + 1)))
-    own = F.when(F.col("word").isNotNull(), F.col("n") * chance).otherwise(0.0)
-    return rows.join(rare_counts, "key", "left").groupBy("row").agg(
-        F.max("id").cast(docs.schema[id_col].dataType).alias(id_col), F.max("held_out").alias("held_out"), F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(F.col("known"))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum(F.col("base") + own).alias("base_score"), F.sum(F.col("score") + own).alias("score"),
+    counts = cut_lineage(word_counts(texts.select("held_out", "text")))
+    total, distinct, uses = counts.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("n", F.expr("int(n > 0)"), "uses"))).first()
+    deal = Deal.of(counts, uses)
+    # A few rows for each shard: a bounded broadcast.
+    places = F.broadcast(docs.sparkSession.createDataFrame(deal.places(), "group long, shard int"))
+    successors = _successors(texts.select("held_out", "text"), deal).join(counts.select("word", F.col("n").alias("c")), "word").join(places, "group")
+    rows = _packets(texts, deal).unionByName(successors, allowMissingColumns=True).fillna(0, ["row", "n_tokens", "group", "word", "n", "c"])
+    parts = rows.repartitionById(deal.shards, "shard").mapInPandas(lambda batches: _score_shard(batches, deal, total, distinct), _PARTS)
+    return parts.groupBy("row").agg(
+        F.max("id").cast(docs.schema[id_col].dataType).alias(id_col), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"),
     ).drop("row")
 
 
