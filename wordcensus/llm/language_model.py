@@ -29,7 +29,8 @@ from itertools import chain, count
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordcensus.llm.columns import text_or_empty
@@ -140,7 +141,10 @@ class Deal:
 
 
 def _successors(texts: DataFrame, deal: Deal) -> DataFrame:
-    """``(group, word, n)``: words that follow those of a group, and how often in training texts."""
+    """``(group, word, n, c)``: words that follow those of a group, how often in training texts, and how often after any group.
+
+    Each block sends a word once for each group, so dealing the rows by word alone does no harm, and serves both sums.
+    """
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in _blocks(batches):
@@ -149,11 +153,17 @@ def _successors(texts: DataFrame, deal: Deal) -> DataFrame:
             n = np.bincount(at, weights=b.training).astype(np.int64)
             yield pd.DataFrame({"group": groups[met // len(b.words)], "word": b.words[met % len(b.words)], "n": n})
 
-    return texts.mapInPandas(tally, "group long, word long, n long").groupBy("group", "word").agg(F.sum("n").alias("n"))
+    rows = texts.mapInPandas(tally, "group long, word long, n long").repartition("word").groupBy("word", "group").agg(F.sum("n").alias("n"))
+    return rows.withColumn("c", F.sum("n").over(Window.partitionBy("word")))
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed: all lowest bytes first, so that the higher ones, mostly alike, take little room."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _index_type(size: int) -> type:
-    return np.uint16 if size <= 1 << 16 else np.uint32
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 _PACKETS = "shard int, row long, id string, held_out boolean, n_tokens long, words binary, triples binary, texts binary"
@@ -171,14 +181,15 @@ def _packets(texts: DataFrame, deal: Deal) -> DataFrame:
             row = b.rows["row"].to_numpy()
             yield b.rows.assign(shard=row % deal.shards, words=None, triples=None, texts=None)
             shard = deal.shard(b.words[b.first], b.words[b.second])
-            order = np.argsort(shard, kind="stable")
+            # Triples with the same last words side by side compress well.
+            order = np.argsort((shard * len(b.words) + b.second) * len(b.words) + b.third)
             found, begins = np.unique(shard[order], return_index=True)
-            texts_of = ((row - row[0])[b.text] * 2 + b.training).astype(np.uint32)
+            texts_of = (row - row[0])[b.text] * 2 + b.training
             for s, own in zip(found, np.split(order, begins[1:])):
                 used, index = np.unique(np.concatenate([b.first[own], b.second[own], b.third[own]]), return_inverse=True)
                 yield pd.DataFrame({
                     "shard": [s], "row": row[:1], "id": None, "held_out": None, "n_tokens": 0, "words": [b.words[used].tobytes()],
-                    "triples": [index.astype(_index_type(len(used))).tobytes()], "texts": [texts_of[own].tobytes()],
+                    "triples": [packed(index)], "texts": [packed(texts_of[own])],
                 })
 
     return texts.mapInPandas(pack, _PACKETS)
@@ -315,7 +326,7 @@ def _score_shard(rows: Iterator[pd.DataFrame], deal: Deal, total: int, distinct:
             for _ in range(packets):
                 row, used, triples, texts = pickle.load(file)
                 used = np.searchsorted(names, np.frombuffer(used, np.int64))
-                yield row, used[np.frombuffer(triples, _index_type(len(used)))].reshape(3, -1), np.frombuffer(texts, np.uint32)
+                yield row, used[unpacked(triples)].reshape(3, -1), unpacked(texts)
 
         def training() -> Iterator[np.ndarray]:
             return (triples[:, texts % 2 == 1] for _, triples, texts in read())
@@ -326,13 +337,11 @@ def _score_shard(rows: Iterator[pd.DataFrame], deal: Deal, total: int, distinct:
             pairs.add((second * len(names) + third)[own[second]])
         model = Trie((counts + ADDED) / (total + ADDED * (distinct + 1)), pairs, training)
         for row, triples, texts in read():
-            text = texts // 2
-            begins = np.flatnonzero(np.diff(text, prepend=np.uint32(1 << 31)))
-            yield pd.DataFrame({
-                "row": row + text[begins].astype(np.int64), "id": None, "held_out": None, "n_tokens": 0,
-                "n_known": np.add.reduceat((counts[triples[2]] > 0).astype(np.int64), begins), "base": np.add.reduceat(model.single[triples[2]], begins),
-                "score": np.add.reduceat(model.log_probabilities(*triples), begins),
-            })
+            texts = texts // 2
+            found = np.flatnonzero(np.bincount(texts))
+            sums = {"n_known": counts[triples[2]] > 0, "base": model.single[triples[2]], "score": model.log_probabilities(*triples)}
+            sums = {name: np.bincount(texts, weights=values)[found] for name, values in sums.items()}
+            yield pd.DataFrame({"row": row + found, "id": None, "held_out": None, "n_tokens": 0, **sums}).astype({"n_known": "int64"})
 
 
 def scored(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -352,7 +361,7 @@ def scored(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
     deal = Deal.of(counts, uses)
     # A few rows for each shard: a bounded broadcast.
     places = F.broadcast(docs.sparkSession.createDataFrame(deal.places(), "group long, shard int"))
-    successors = _successors(texts.select("held_out", "text"), deal).join(counts.select("word", F.col("n").alias("c")), "word").join(places, "group")
+    successors = _successors(texts.select("held_out", "text"), deal).join(places, "group")
     rows = _packets(texts, deal).unionByName(successors, allowMissingColumns=True).fillna(0, ["row", "n_tokens", "group", "word", "n", "c"])
     parts = rows.repartitionById(deal.shards, "shard").mapInPandas(lambda batches: _score_shard(batches, deal, total, distinct), _PARTS)
     return parts.groupBy("row").agg(
