@@ -157,9 +157,10 @@ def plain_model(training, single):
     return chance
 
 
-@pytest.mark.parametrize("shard", [language_model.SHARD, 5_000])
-def test_language_model_scores(spark, sf001, monkeypatch, shard):
+@pytest.mark.parametrize("shard, numbered", [(language_model.SHARD, language_model.NUMBERED), (5_000, 300)])
+def test_language_model_scores(spark, sf001, monkeypatch, shard, numbered):
     monkeypatch.setattr(language_model, "SHARD", shard)
+    monkeypatch.setattr(language_model, "NUMBERED", numbered)
     docs = read_table(spark, sf001, "documents").select("doc_id", "text")
     docs = docs.unionByName(spark.createDataFrame([(-1, None), (None, "never seen"), (-2, "of"), (-2, "of")], docs.schema))
     rows = language_model.scored(docs, "doc_id % 10 = 0").collect()

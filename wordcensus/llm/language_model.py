@@ -13,7 +13,8 @@ A shard's trie has three levels of rising numbers in Elias-Fano code. A pair's n
 successors lie side by side. A context's number joins a word with the one before it. A triple's number joins its context with the place
 of the last word among the middle word's successors, which is much smaller than a word's own number.
 
-Words are told apart by a 64-bit hash. Texts travel as packets: the different words of a stretch of
+Words are told apart by a 64-bit hash. The most frequent ones, a bounded table known to every task, have short numbers
+instead, and their counts need not be sent. Texts travel as packets: the different words of a stretch of
 text once, then the triples as short indexes into them.
 """
 
@@ -23,7 +24,7 @@ import pickle
 import tempfile
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, count
 
 import numpy as np
@@ -48,6 +49,8 @@ ADDED = 0.1
 START, END = b"", b"\n"
 #: Tokens that are packed at once, and tokens for each shard.
 BLOCK, SHARD = 1 << 21, 1 << 22
+#: Words with short numbers: 16 bytes each in every task.
+NUMBERED = 1 << 19
 
 
 def tokens(text: str) -> list[bytes]:
@@ -57,7 +60,7 @@ def tokens(text: str) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Block:
-    """Triples of successive texts: indexes into ``words`` (hashes), and for each triple the index of its text."""
+    """Triples of successive texts: indexes into ``words`` (names in order), and for each triple the index of its text."""
 
     words: np.ndarray
     first: np.ndarray
@@ -68,16 +71,21 @@ class Block:
     rows: pd.DataFrame
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
-    """Number the words of the texts, about ``BLOCK`` tokens at a time."""
+def _blocks(batches: Iterator[pd.DataFrame], named: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Iterator[Block]:
+    """Number the words of the texts, about ``BLOCK`` tokens at a time; ``named`` turns hashes into the words' names."""
 
     def block() -> Block:
         ids, sizes, rows = np.concatenate(held), np.concatenate(lengths), pd.concat(read, ignore_index=True)
         hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), np.uint64, len(numbers)).view(np.int64)
+        names = named(hashes)
+        order = np.argsort(names)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        ids = place[ids]
         text = np.repeat(np.arange(len(sizes)), sizes)
         whole = text[2:] == text[:-2]
         text = text[2:][whole]
-        return Block(hashes, ids[:-2][whole], ids[1:-1][whole], ids[2:][whole], text, ~rows["held_out"].to_numpy(bool)[text], rows.assign(n_tokens=sizes - 2))
+        return Block(names[order], ids[:-2][whole], ids[1:-1][whole], ids[2:][whole], text, ~rows["held_out"].to_numpy(bool)[text], rows.assign(n_tokens=sizes - 2))
 
     numbers, held, lengths, read = defaultdict(count().__next__), [], [], []
     for batch in batches:
@@ -108,8 +116,13 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Deal:
-    """Which shard a triple belongs to. ``common`` words (sorted) are dealt to ``parts`` shards each."""
+    """Which shard a triple belongs to. ``common`` words (sorted) are dealt to ``parts`` shards each.
 
+    ``frequent`` has the hashes of the most frequent words in order, ``n`` their counts; such a word's name is its place there.
+    """
+
+    frequent: np.ndarray
+    n: np.ndarray
     shards: int
     common: np.ndarray
     parts: np.ndarray
@@ -117,9 +130,23 @@ class Deal:
     @classmethod
     def of(cls, counts: DataFrame, uses: int) -> Deal:
         """Words that would fill half a shard by themselves are common, so there are at most two for each shard."""
+        top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(NUMBERED).select("word", "n").toArrow().sort_by("word")
         shards = max(-(-uses // SHARD), 1)
-        rows = sorted((r.word, -(-r.uses // SHARD) + 1) for r in counts.where(F.col("uses") > SHARD // 2).collect()) if shards > 1 else []
-        return cls(shards, np.array([w for w, _ in rows], np.int64), np.array([min(n, shards) for _, n in rows], np.int64))
+        rows = counts.where(F.col("uses") > SHARD // 2).select("word", "uses").toArrow() if shards > 1 else top.slice(0, 0).rename_columns(["word", "uses"])
+        deal = cls(top["word"].to_numpy(), top["n"].to_numpy(), shards, np.zeros(0, np.int64), np.zeros(0, np.int64))
+        common, size = deal.named(rows["word"].to_numpy()), rows["uses"].to_numpy()
+        order = np.argsort(common)
+        return replace(deal, common=common[order], parts=np.minimum(-(-size[order] // SHARD) + 1, shards))
+
+    def named(self, hashes: np.ndarray) -> np.ndarray:
+        """Names of words: short numbers for frequent ones, else their hashes."""
+        if not len(self.frequent):
+            return hashes
+        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == hashes, at, hashes)
+
+    def is_frequent(self, names: np.ndarray) -> np.ndarray:
+        return (names >= 0) & (names < len(self.frequent))
 
     def is_common(self, words: np.ndarray) -> np.ndarray:
         return np.isin(words, self.common)
@@ -131,32 +158,43 @@ class Deal:
         return (second % self.shards + first % parts) % self.shards
 
     def group(self, second: np.ndarray) -> np.ndarray:
-        """A common word itself, else the number of its shard."""
-        return np.where(self.is_common(second), second, second % self.shards)
+        """A common word itself, else its shard's number, counted down from -1."""
+        return np.where(self.is_common(second), second, -1 - second % self.shards)
 
-    def places(self) -> list[tuple[int, int]]:
-        """``(group, shard)`` for all groups."""
-        own = [(s, s) for s in range(self.shards)]
-        return own + [(w, (w + i) % self.shards) for w, n in zip(self.common.tolist(), self.parts.tolist()) for i in range(n)]
+    def places(self) -> list[tuple[int, int, bool]]:
+        """``(group, shard, common)`` for all groups."""
+        own = [(-1 - s, s, False) for s in range(self.shards)]
+        return own + [(w, (w + i) % self.shards, True) for w, n in zip(self.common.tolist(), self.parts.tolist()) for i in range(n)]
 
 
 def _successors(texts: DataFrame, deal: Deal) -> DataFrame:
     """``(group, word, n, c)``: words that follow those of a group, how often in training texts, and how often after any group.
 
+    Frequent words are listed after common ones only, since their counts are known.
     Each block sends a word once for each group, so dealing the rows by word alone does no harm, and serves both sums.
     """
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in _blocks(batches):
+        for b in _blocks(batches, deal.named):
             groups, number = np.unique(deal.group(b.words), return_inverse=True)
-            met, at = np.unique(number[b.second] * len(b.words) + b.third, return_inverse=True)
-            n = np.bincount(at, weights=b.training).astype(np.int64)
+            sent = deal.is_common(b.words)[b.second] | ~deal.is_frequent(b.words)[b.third]
+            met, at = np.unique((number[b.second] * len(b.words) + b.third)[sent], return_inverse=True)
+            n = np.bincount(at, weights=b.training[sent], minlength=len(met)).astype(np.int64)
             yield pd.DataFrame({"group": groups[met // len(b.words)], "word": b.words[met % len(b.words)], "n": n})
 
     rows = texts.mapInPandas(tally, "group long, word long, n long").repartition("word").groupBy("word", "group").agg(F.sum("n").alias("n"))
     return rows.withColumn("c", F.sum("n").over(Window.partitionBy("word")))
 
 
+def packed_names(names: np.ndarray) -> bytes:
+    """Rising 64-bit numbers as their differences, compressed in the same way as :func:`packed`."""
+    return zstandard.compress(np.diff(names, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked_names(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<i8").ravel())
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers below 2**32, compressed: all lowest bytes first, so that the higher ones, mostly alike, take little room."""
     return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
@@ -177,7 +215,7 @@ def _packets(texts: DataFrame, deal: Deal) -> DataFrame:
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in _blocks(batches):
+        for b in _blocks(batches, deal.named):
             row = b.rows["row"].to_numpy()
             yield b.rows.assign(shard=row % deal.shards, words=None, triples=None, texts=None)
             shard = deal.shard(b.words[b.first], b.words[b.second])
@@ -188,7 +226,7 @@ def _packets(texts: DataFrame, deal: Deal) -> DataFrame:
             for s, own in zip(found, np.split(order, begins[1:])):
                 used, index = np.unique(np.concatenate([b.first[own], b.second[own], b.third[own]]), return_inverse=True)
                 yield pd.DataFrame({
-                    "shard": [s], "row": row[:1], "id": None, "held_out": None, "n_tokens": 0, "words": [b.words[used].tobytes()],
+                    "shard": [s], "row": row[:1], "id": None, "held_out": None, "n_tokens": 0, "words": [packed_names(b.words[used])],
                     "triples": [packed(index)], "texts": [packed(texts_of[own])],
                 })
 
@@ -307,7 +345,7 @@ def _score_shard(rows: Iterator[pd.DataFrame], deal: Deal, total: int, distinct:
             counted.append(batch.loc[~is_text & ~is_packet, ["group", "word", "n", "c"]].to_numpy(np.int64))
             for packet in batch.loc[is_packet, ["row", "words", "triples", "texts"]].itertuples(index=False, name=None):
                 pickle.dump(packet, file)
-                words.add(np.frombuffer(packet[1], np.int64))
+                words.add(unpacked_names(packet[1]))
                 packets += 1
         if not packets:
             return
@@ -317,7 +355,6 @@ def _score_shard(rows: Iterator[pd.DataFrame], deal: Deal, total: int, distinct:
         words.add(group[common])
         names = words.merged()[0]
         counts = np.zeros(len(names), np.int64)
-        counts[np.searchsorted(names, word)] = c
         own = ~deal.is_common(names)
 
         def read() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -325,7 +362,7 @@ def _score_shard(rows: Iterator[pd.DataFrame], deal: Deal, total: int, distinct:
             file.seek(0)
             for _ in range(packets):
                 row, used, triples, texts = pickle.load(file)
-                used = np.searchsorted(names, np.frombuffer(used, np.int64))
+                used = np.searchsorted(names, unpacked_names(used))
                 yield row, used[unpacked(triples)].reshape(3, -1), unpacked(texts)
 
         def training() -> Iterator[np.ndarray]:
@@ -335,6 +372,11 @@ def _score_shard(rows: Iterator[pd.DataFrame], deal: Deal, total: int, distinct:
         pairs.add(np.searchsorted(names, group[counted_before]) * len(names) + np.searchsorted(names, word[counted_before]), n[counted_before])
         for _, second, third in training():
             pairs.add((second * len(names) + third)[own[second]])
+            counts += np.bincount(third, minlength=len(names))
+        # Words that occur in other shards too: their counts were sent or are known.
+        counts[np.searchsorted(names, word)] = c
+        frequent = deal.is_frequent(names)
+        counts[frequent] = deal.n[names[frequent]]
         model = Trie((counts + ADDED) / (total + ADDED * (distinct + 1)), pairs, training)
         for row, triples, texts in read():
             texts = texts // 2
@@ -360,8 +402,8 @@ def scored(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
     total, distinct, uses = counts.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("n", F.expr("int(n > 0)"), "uses"))).first()
     deal = Deal.of(counts, uses)
     # A few rows for each shard: a bounded broadcast.
-    places = F.broadcast(docs.sparkSession.createDataFrame(deal.places(), "group long, shard int"))
-    successors = _successors(texts.select("held_out", "text"), deal).join(places, "group")
+    places = F.broadcast(docs.sparkSession.createDataFrame(deal.places(), "group long, shard int, common boolean"))
+    successors = _successors(texts.select("held_out", "text"), deal).join(places, "group").where("common OR n <> c").drop("common")
     rows = _packets(texts, deal).unionByName(successors, allowMissingColumns=True).fillna(0, ["row", "n_tokens", "group", "word", "n", "c"])
     parts = rows.repartitionById(deal.shards, "shard").mapInPandas(lambda batches: _score_shard(batches, deal, total, distinct), _PARTS)
     return parts.groupBy("row").agg(
