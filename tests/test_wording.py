@@ -46,6 +46,19 @@ def test_stretches_of_a_sequence_do_not_show(spark, monkeypatch):
     assert results() == whole
 
 
+def test_tokens_travel_in_pieces_and_each_is_owned_once(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "STRETCH_TOKENS", 50)
+    monkeypatch.setattr(sequences, "STRETCH_BYTES", 1000)
+    rows = [(1, i * 40, f"a{i} b{i} c{i}") for i in range(60)] + [(2, 0, "one two"), (2, 9, "three")]
+    lines = spark.createDataFrame(rows, "file_id BIGINT, byte_offset BIGINT, line STRING")
+    pieces = sequences.overlapping_pieces(sequences.token_sequence(lines), 4, 2).orderBy("file_id", "start").collect()
+    words = {f: [w for i, _, line in rows if i == f for w in line.split()] for f in (1, 2)}
+    assert [p.own for p in pieces] == [50, 25, 50, 25, 30, 3]
+    for p in pieces:
+        assert p.n_tokens == len(words[p.file_id]) and p.skip == min(p.start, 4)
+        assert [t.word for t in p.tokens] == words[p.file_id][p.start - p.skip:p.start + p.own + 2]
+
+
 def test_alerts_are_corrected_and_taken_back(spark):
     source, words = fresh_folder(spark, "watched-lines"), spark.createDataFrame([("red",), ("blue",)], "word STRING")
     job = WatchedWords(spark, fresh_folder(spark, "watched"), words)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcensus.operators.lines import counted_lines
+from wordcensus.operators.lines import STRETCH_KEY, counted_lines, in_stretches
 from wordcensus.operators.sequences import phrases_in_context, token_sequence, wording_variety
 from wordcensus.plans.line_reports import line_table
 from wordcensus.plans.sql_prelude import LINES_SQL_PRELUDE, tokens_sql
@@ -22,7 +22,7 @@ files AS (SELECT file_id, list(w ORDER BY pos) AS ws, count(*) AS n FROM placed
 
 def vocabulary_richness(spark: SparkSession, root: str) -> DataFrame:
     """How varied each file's wording is: the mean share of distinct words over windows of 100 tokens."""
-    return wording_variety(token_sequence(counted_lines(line_table(spark, root))))
+    return wording_variety(token_sequence(counted_lines(in_stretches(line_table(spark, root)), key=STRETCH_KEY)))
 
 
 VOCABULARY_RICHNESS_SQL = _SEQUENCES_SQL + """
