@@ -59,6 +59,14 @@ def test_tokens_travel_in_pieces_and_each_is_owned_once(spark, monkeypatch):
         assert [t.word for t in p.tokens] == words[p.file_id][p.start - p.skip:p.start + p.own + 2]
 
 
+def test_a_phrase_list_of_many_words_finds_the_same(spark, monkeypatch):
+    lines = spark.createDataFrame([(1, 0, "red fox and"), (1, 20, "blue fox")], "file_id BIGINT, byte_offset BIGINT, line STRING")
+    phrases = spark.createDataFrame([("fox and blue",), ("red",), ("fox",)], "text STRING")
+    few = sorted(spark_rows(sequences.phrases_in_context(sequences.token_sequence(lines), phrases)))
+    monkeypatch.setattr(sequences, "FEW_WORDS", 1)
+    assert sorted(spark_rows(sequences.phrases_in_context(sequences.token_sequence(lines), phrases))) == few and len(few) == 4
+
+
 def test_alerts_are_corrected_and_taken_back(spark):
     source, words = fresh_folder(spark, "watched-lines"), spark.createDataFrame([("red",), ("blue",)], "word STRING")
     job = WatchedWords(spark, fresh_folder(spark, "watched"), words)

@@ -32,7 +32,7 @@ FROM (SELECT *, unnest(range(1, greatest(n - 99, 1) + 1)) AS s FROM files) GROUP
 
 def concordance(spark: SparkSession, root: str, list_id: int = 3) -> DataFrame:
     """Every use of a word list's words and phrases, with the five tokens before and after it."""
-    sequence = token_sequence(counted_lines(line_table(spark, root)), keep=("file_name", "byte_offset"))
+    sequence = token_sequence(counted_lines(in_stretches(line_table(spark, root)), key=STRETCH_KEY), keep=("file_name", "byte_offset"))
     phrases = word_list(read_table(spark, root, "word_lists"), list_id).select(F.col("word").alias("text"))
     return phrases_in_context(sequence, phrases).select(
         "file_id", "phrase", "pos", F.col("file_name").alias("doc"), "byte_offset", "before", "after")
