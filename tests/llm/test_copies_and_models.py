@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,34 @@ def test_elias_fano_round_trip(n, universe):
     assert EliasFano.of(values, universe).find(asked).tolist() == [at.get(x, -1) for x in asked.tolist()]
 
 
+def test_few_and_many_searches_agree():
+    values = np.unique(np.random.default_rng(8).integers(0, 1 << 30, 5000))
+    coded, asked = EliasFano.of(values, 1 << 30), np.append(values[::50], values[::50] + 1)
+    assert coded.decoded().tolist() == values.tolist()
+    for search in (coded.find, coded.below):
+        assert search(asked).tolist() == [search(asked[i:i + 1])[0] for i in range(len(asked))]
+
+
+def test_words_of_many_texts():
+    random.seed(3)
+    texts = ["before the slice", "", " ", "A b", "b", "b\0", " x\ty\x0b\x0c\rz\n", "\x1ca\x1d É", "longer" * 9 + " " + "longer" * 9 + "x", "", "end"]
+    texts += ["".join(random.choice("aB \n\x1f\x0eé") for _ in range(random.randrange(20))) for _ in range(500)]
+    hashes, sizes = language_model.split_words(pa.array(texts)[1:])
+    words = [language_model.tokens(t)[:-1] for t in texts[1:]]
+    assert sizes.tolist() == [len(w) for w in words]
+    pairs = set(zip((w for text in words for w in text), hashes.tolist()))
+    assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+
+
+def test_word_counts_reach_shards_in_few_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD", 20_000)
+    monkeypatch.setattr(language_model, "NUMBERED", 300)
+    texts = read_table(spark, sf001, "documents").select(F.lit(False).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
+    counts = language_model.word_counts(texts).persist()
+    deal = language_model.Deal.of(counts, counts.agg(F.sum("uses")).first()[0])
+    assert 1 < deal.shards and 0 < language_model._successors(texts, deal).count() <= deal.shards ** 2
+
+
 def plain_model(training, single):
     """log10 probability of a word after two others, from counts in dictionaries."""
     pairs, triples = Counter(), Counter()

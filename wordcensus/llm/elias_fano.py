@@ -54,6 +54,15 @@ class EliasFano:
                 parts.append(np.memmap(file, a.dtype, "r", begin, a.shape) if a.size else a)
             return EliasFano(self.low_bits, *parts)
 
+    def decoded(self) -> np.ndarray:
+        """All the numbers."""
+        upper = np.flatnonzero(np.unpackbits(self.high.view(np.uint8), bitorder="little").view(bool)) - np.arange(len(self.low))
+        return upper << self.low_bits | self.low.astype(np.int64)
+
+    def _many(self, values: np.ndarray) -> bool:
+        """Whether reading all numbers once is quicker than a search for each value."""
+        return 16 * len(values) > len(self.low)
+
     def _search(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many numbers are below each value, and how many have at most its high bits."""
         upper = values >> self.low_bits
@@ -68,12 +77,18 @@ class EliasFano:
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """How many of the numbers are below each value; the place of its successor."""
-        return self._search(values)[0] if len(values) and len(self.low) else np.zeros(len(values), np.int64)
+        if not len(values) or not len(self.low):
+            return np.zeros(len(values), np.int64)
+        return np.searchsorted(self.decoded(), values) if self._many(values) else self._search(values)[0]
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Index of each value among the numbers, -1 for those that aren't there."""
         if not len(values) or not len(self.low):
             return np.full(len(values), -1, np.int64)
+        if self._many(values):
+            numbers = self.decoded()
+            at = np.minimum(np.searchsorted(numbers, values), len(numbers) - 1)
+            return np.where(numbers[at] == values, at, -1)
         first, end = self._search(values)
         at = np.minimum(first, len(self.low) - 1)
         low = (values & ((1 << self.low_bits) - 1)).astype(self.low.dtype)

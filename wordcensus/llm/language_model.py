@@ -15,28 +15,25 @@ of the last word among the middle word's successors, which is much smaller than
 
 Words are told apart by a 64-bit hash. The most frequent ones, a bounded table known to every task, have short numbers
 instead, and their counts need not be sent. Texts travel as packets: the different words of a stretch of
-text once, then the triples as short indexes into them.
+text once, then the triples as short indexes into them. The counts that a shard can't know from its own triples travel in packets too.
 """
 
 from __future__ import annotations
 
-import pickle
-import tempfile
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, count
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcensus.llm.columns import text_or_empty
 from wordcensus.llm.elias_fano import EliasFano
-from wordcensus.llm.words import portions
 from wordcensus.plans.tables import read_table
 from wordcensus.session import cut_lineage
 
@@ -71,47 +68,104 @@ class Block:
     rows: pd.DataFrame
 
 
-def _blocks(batches: Iterator[pd.DataFrame], named: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Iterator[Block]:
+#: The words of some texts: their hashes in order, and how many each text has.
+Split = tuple[np.ndarray, np.ndarray]
+
+
+def hashed(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of bytes, taken eight bytes at a time from all of them together."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), 0, (1,))
+    masks = np.array([(1 << 8 * i) - 1 for i in range(9)], np.uint64)
+    out = (sizes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    left, at = np.arange(len(begins)), 0
+    while len(left):
+        x = out[left] ^ eights[begins[left] + at] & masks[np.minimum(sizes[left] - at, 8)]
+        for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+            x = (x ^ x >> np.uint64(31)) * np.uint64(factor)
+        out[left] = x ^ x >> np.uint64(32)
+        at += 8
+        left = left[sizes[left] > at]
+    return out.view(np.int64)
+
+
+def split_words(texts: pa.Array) -> Split:
+    """The words of each text, as in :func:`tokens` but without the end."""
+    lower = pc.ascii_lower(texts)
+    ends = np.cumsum(pc.binary_length(lower).to_numpy(), dtype=np.int64)
+    data = np.frombuffer(lower.buffers()[2] or b"", np.uint8)[:ends[-1]]
+    inner = np.append((data != 32) & (data - np.uint8(9) > 4), False)
+    # Places after white space or another text.
+    fresh = np.append(True, ~inner[:-1])
+    fresh[ends] = True
+    begins = np.flatnonzero(inner & fresh)
+    after = np.flatnonzero(inner[:-1] & (~inner[1:] | fresh[1:])) + 1
+    return hashed(data, begins, after - begins), np.diff(np.searchsorted(begins, ends), prepend=0)
+
+
+def _block(read: list[pa.RecordBatch], split: list[Split], named: Callable[[np.ndarray], np.ndarray]) -> Block:
+    hashes, sizes = (np.concatenate(x) for x in zip(*split))
+    # Each text is two starts, its words and the end.
+    after = np.cumsum(sizes + 3)
+    inner = np.ones(after[-1], bool)
+    inner[after - sizes - 3] = inner[after - sizes - 2] = inner[after - 1] = False
+    word, found = pd.factorize(np.concatenate([MARKS, hashes]))
+    names = named(found)
+    order = np.argsort(names)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    ids = np.full(len(inner), place[0])
+    ids[inner] = place[word[2:]]
+    ids[after - 1] = place[1]
+    inner[after - 1] = True
+    whole = inner[2:]
+    rows = pa.Table.from_batches(read).to_pandas()
+    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 1)
+    return Block(names[order], ids[:-2][whole], ids[1:-1][whole], ids[2:][whole], text, ~rows["held_out"].to_numpy(bool)[text], rows.assign(n_tokens=sizes + 1))
+
+
+#: The hashes of a text's start and end.
+MARKS = hashed(np.frombuffer(START + END, np.uint8), np.array([0, 0]), np.array([len(START), len(END)]))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], named: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Iterator[Block]:
     """Number the words of the texts, about ``BLOCK`` tokens at a time; ``named`` turns hashes into the words' names."""
-
-    def block() -> Block:
-        ids, sizes, rows = np.concatenate(held), np.concatenate(lengths), pd.concat(read, ignore_index=True)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), np.uint64, len(numbers)).view(np.int64)
-        names = named(hashes)
-        order = np.argsort(names)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        ids = place[ids]
-        text = np.repeat(np.arange(len(sizes)), sizes)
-        whole = text[2:] == text[:-2]
-        text = text[2:][whole]
-        return Block(names[order], ids[:-2][whole], ids[1:-1][whole], ids[2:][whole], text, ~rows["held_out"].to_numpy(bool)[text], rows.assign(n_tokens=sizes - 2))
-
-    numbers, held, lengths, read = defaultdict(count().__next__), [], [], []
+    read, split, size = [], [], 0
     for batch in batches:
-        done = 0
-        for part in portions(batch["text"]):
-            words = [[START, START, *tokens(t)] for t in part]
-            lengths.append(np.array([len(w) for w in words], np.int64))
-            held.append(np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int32, lengths[-1].sum()))
-            read.append(batch.iloc[done:done + len(part)].drop(columns="text"))
-            done += len(part)
-            if sum(map(len, held)) >= BLOCK:
-                yield block()
-                numbers, held, lengths, read = defaultdict(count().__next__), [], [], []
-    if held:
-        yield block()
+        # Some megabytes of text at once, or a single longer text.
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // (2 * BLOCK)
+        for begin, end in pairwise([0, *np.flatnonzero(np.diff(ends)) + 1, len(ends)]):
+            if begin < end:
+                part = batch.slice(begin, end - begin)
+                read.append(part.drop_columns("text"))
+                split.append(split_words(part["text"]))
+                size += len(split[-1][0])
+            if size >= BLOCK:
+                yield _block(read, split, named)
+                read, split, size = [], [], 0
+    if read:
+        yield _block(read, split, named)
+
+
+_TYPES = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary()}
+
+
+def _batch(schema: str, size: int, **columns) -> pa.RecordBatch:
+    """``size`` rows of a Spark schema; columns that aren't given are null."""
+    fields = [(name, _TYPES[kind]) for name, kind in map(str.split, schema.split(", "))]
+    return pa.record_batch({name: pa.array(columns[name], kind) if name in columns else pa.nulls(size, kind) for name, kind in fields})
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``(word, n, uses)``: how often each word occurs in training texts, and how often another follows it in any text."""
 
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = "word long, n long, uses long"
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _blocks(batches):
             size = len(b.words)
-            yield pd.DataFrame({"word": b.words, "n": np.bincount(b.third[b.training], minlength=size), "uses": np.bincount(b.second, minlength=size)})
+            yield _batch(schema, size, word=b.words, n=np.bincount(b.third[b.training], minlength=size), uses=np.bincount(b.second, minlength=size))
 
-    return texts.mapInPandas(tally, "word long, n long, uses long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    return texts.mapInArrow(tally, schema).groupBy("word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
 @dataclass(frozen=True)
@@ -151,57 +205,97 @@ class Deal:
     def is_common(self, words: np.ndarray) -> np.ndarray:
         return np.isin(words, self.common)
 
-    def shard(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        parts = np.ones(len(second), np.int64)
-        common = self.is_common(second)
-        parts[common] = self.parts[np.searchsorted(self.common, second[common])]
-        return (second % self.shards + first % parts) % self.shards
+    def shard(self, words: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The shards of triples whose first and second words are given by their places in ``words``."""
+        out = (words % self.shards).astype(np.int32)[second]
+        at = np.flatnonzero(self.is_common(words)[second])
+        parts = self.parts[np.searchsorted(self.common, words[second[at]])]
+        out[at] = (out[at] + words[first[at]] % parts) % self.shards
+        return out
 
     def group(self, second: np.ndarray) -> np.ndarray:
         """A common word itself, else its shard's number, counted down from -1."""
         return np.where(self.is_common(second), second, -1 - second % self.shards)
 
-    def places(self) -> list[tuple[int, int, bool]]:
-        """``(group, shard, common)`` for all groups."""
-        own = [(-1 - s, s, False) for s in range(self.shards)]
-        return own + [(w, (w + i) % self.shards, True) for w, n in zip(self.common.tolist(), self.parts.tolist()) for i in range(n)]
+    def receivers(self, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shards that have triples of each group: places in ``group``, repeated for a common word, and a shard for each."""
+        common, times = self.is_common(group), np.ones(len(group), np.int64)
+        times[common] = self.parts[np.searchsorted(self.common, group[common])]
+        at = np.repeat(np.arange(len(group)), times)
+        nth = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
+        return at, np.where(common[at], (group[at] % self.shards + nth) % self.shards, -1 - group[at])
 
 
-def _successors(texts: DataFrame, deal: Deal) -> DataFrame:
-    """``(group, word, n, c)``: words that follow those of a group, how often in training texts, and how often after any group.
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers, compressed: all lowest bytes first, so that the higher ones, mostly alike, take little room."""
+    return zstandard.compress(b"".join((numbers >> 8 * i).astype(np.uint8).tobytes() for i in range(numbers.itemsize)), 1)
 
-    Frequent words are listed after common ones only, since their counts are known.
-    Each block sends a word once for each group, so dealing the rows by word alone does no harm, and serves both sums.
-    """
 
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in _blocks(batches, deal.named):
-            groups, number = np.unique(deal.group(b.words), return_inverse=True)
-            sent = deal.is_common(b.words)[b.second] | ~deal.is_frequent(b.words)[b.third]
-            met, at = np.unique((number[b.second] * len(b.words) + b.third)[sent], return_inverse=True)
-            n = np.bincount(at, weights=b.training[sent], minlength=len(met)).astype(np.int64)
-            yield pd.DataFrame({"group": groups[met // len(b.words)], "word": b.words[met % len(b.words)], "n": n})
+def unpacked(data: bytes, kind: type = np.uint32) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    out = planes[0].astype(kind)
+    for i, plane in enumerate(planes[1:], 1):
+        if plane.any():
+            out |= plane.astype(kind) << kind(8 * i)
+    return out
 
-    rows = texts.mapInPandas(tally, "group long, word long, n long").repartition("word").groupBy("word", "group").agg(F.sum("n").alias("n"))
-    return rows.withColumn("c", F.sum("n").over(Window.partitionBy("word")))
 
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """The places of the numbers in rising order. Sorting numbers that carry their place is much quicker than sorting places."""
+    bits = len(keys).bit_length()
+    if keys.min(initial=0) < 0 or keys.max(initial=0) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 
-def packed_names(names: np.ndarray) -> bytes:
-    """Rising 64-bit numbers as their differences, compressed in the same way as :func:`packed`."""
-    return zstandard.compress(np.diff(names, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
+def summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in order, and how often each occurs or the sum of its ``n``."""
+    order = None if n is None else order_of(keys)
+    keys = np.sort(keys) if n is None else keys[order]
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[begins], np.diff(begins, append=len(keys)) if n is None else np.diff(np.append(0, np.cumsum(n[order]))[np.append(begins, len(keys))])
 
-def unpacked_names(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<i8").ravel())
 
+def places(of: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each different number in ``of`` and its places; ``order`` must sort the numbers."""
+    found, begins = np.unique(of[order], return_index=True)
+    return zip(found.tolist(), np.split(order, begins[1:]))
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32, compressed: all lowest bytes first, so that the higher ones, mostly alike, take little room."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
+def _successors(texts: DataFrame, deal: Deal) -> DataFrame:
+    """``(shard, counted)``: packets of groups, words that follow them, how often in training texts, and how often after any group.
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    Frequent words are listed after common ones only, since their counts are known. What a shard counts itself isn't sent.
+    The words are dealt to tasks that each add up some of them.
+    """
+    parts = -(-deal.shards // 4)
+    listed, sent = "part int, counted binary", "shard int, counted binary"
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _blocks(batches, deal.named):
+            groups, number = np.unique(deal.group(b.words), return_inverse=True)
+            told = deal.is_common(b.words)[b.second] | ~deal.is_frequent(b.words)[b.third]
+            met, n = summed(number[b.second[told]] * len(b.words) + b.third[told], b.training[told])
+            rows = np.stack([groups[met // len(b.words)], b.words[met % len(b.words)], n])
+            part = rows[1] % parts
+            packets = [(p, packed(rows[:, own])) for p, own in places(part, order_of(part))]
+            yield _batch(listed, len(packets), part=[p for p, _ in packets], counted=[x for _, x in packets])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packets = [unpacked(x, np.int64).reshape(3, -1) for batch in batches for x in batch["counted"].to_pylist()]
+        if packets:
+            group, word, n = np.concatenate(packets, axis=1)
+            groups, group = np.unique(group, return_inverse=True)
+            words, word = np.unique(word, return_inverse=True)
+            met, n = summed(word * len(groups) + group, n)
+            group, word = groups[met % len(groups)], met // len(groups)
+            rows = np.stack([group, words[word], n, np.bincount(word, weights=n).astype(np.int64)[word]])
+            rows = rows[:, deal.is_common(group) | (n != rows[3])]
+            at, shard = deal.receivers(rows[0])
+            packets = [(s, packed(rows[:, at[own]])) for s, own in places(shard, order_of(shard))]
+            yield _batch(sent, len(packets), shard=[s for s, _ in packets], counted=[x for _, x in packets])
+
+    return texts.mapInArrow(tally, listed).repartitionById(parts, "part").mapInArrow(add_up, sent)
 
 
 _PACKETS = "shard int, row long, id string, held_out boolean, n_tokens long, words binary, triples binary, texts binary"
@@ -214,33 +308,37 @@ def _packets(texts: DataFrame, deal: Deal) -> DataFrame:
     text's distance from ``row``, doubled, plus 1 in training texts.
     """
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _blocks(batches, deal.named):
             row = b.rows["row"].to_numpy()
-            yield b.rows.assign(shard=row % deal.shards, words=None, triples=None, texts=None)
-            shard = deal.shard(b.words[b.first], b.words[b.second])
+            yield _batch(_PACKETS, len(row), shard=row % deal.shards, **b.rows)
+            shard = deal.shard(b.words, b.first, b.second)
             # Triples with the same last words side by side compress well.
-            order = np.argsort((shard * len(b.words) + b.second) * len(b.words) + b.third)
-            found, begins = np.unique(shard[order], return_index=True)
-            texts_of = (row - row[0])[b.text] * 2 + b.training
-            for s, own in zip(found, np.split(order, begins[1:])):
-                used, index = np.unique(np.concatenate([b.first[own], b.second[own], b.third[own]]), return_inverse=True)
-                yield pd.DataFrame({
-                    "shard": [s], "row": row[:1], "id": None, "held_out": None, "n_tokens": 0, "words": [packed_names(b.words[used])],
-                    "triples": [packed(index)], "texts": [packed(texts_of[own])],
-                })
-
-    return texts.mapInPandas(pack, _PACKETS)
+            order = order_of(b.second.astype(np.int64) * len(b.words) + b.third)
+            order = order[order_of(shard[order])]
+            texts_of = ((row - row[0]) * 2).astype(np.uint32)[b.text] + b.training
+            index, packets = np.zeros(len(b.words), np.uint32), []
+            for s, own in places(shard, order):
+                mine, used = np.stack([b.first[own], b.second[own], b.third[own]]), np.zeros(len(b.words), bool)
+                used[mine] = True
+                used = np.flatnonzero(used)
+                index[used] = np.arange(len(used))
+                packets.append((s, packed(np.diff(b.words[used], prepend=0)), packed(index[mine]), packed(texts_of[own])))
+            shards, words, found, of = zip(*packets)
+            yield _batch(_PACKETS, len(packets), shard=shards, row=np.full(len(packets), row[0]), words=words, triples=found, texts=of)
+
+    return texts.mapInArrow(pack, _PACKETS)
 
 
 class Tally:
     """Counts of numbers, merged whenever many have come, so repeated ones take no room."""
 
     def __init__(self) -> None:
-        self.keys, self.n, self.new, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+        self.keys, self.n, self.new, self.size, self.plain = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0, True
 
     def add(self, keys: np.ndarray, n: np.ndarray | None = None) -> None:
         self.new.append((keys, np.ones(len(keys), np.int64) if n is None else n))
+        self.plain &= n is None
         self.size += len(keys)
         if self.size > max(BLOCK, len(self.keys)):
             self.merged()
@@ -248,10 +346,11 @@ class Tally:
     def merged(self) -> tuple[np.ndarray, np.ndarray]:
         """The different numbers in order and their counts."""
         if self.new:
-            keys, n = (np.concatenate(x) for x in zip((self.keys, self.n), *self.new))
-            self.keys, at = np.unique(keys, return_inverse=True)
-            self.n = np.bincount(at, weights=n, minlength=len(self.keys)).astype(np.int64)
-            self.new, self.size = [], 0
+            keys, n = (np.concatenate(x) for x in zip(*self.new))
+            if self.plain:
+                keys, n = summed(keys)
+            self.keys, self.n = summed(np.concatenate([self.keys, keys]), np.concatenate([self.n, n]))
+            self.new, self.size, self.plain = [], 0, True
         return self.keys, self.n
 
 
@@ -332,58 +431,60 @@ class Trie:
 _PARTS = "row long, id string, held_out boolean, n_tokens long, n_known long, base double, score double"
 
 
-def _score_shard(rows: Iterator[pd.DataFrame], deal: Deal, total: int, distinct: int) -> Iterator[pd.DataFrame]:
-    """Build the model of one shard from its packets and word counts, then score the packets.
-
-    The packets wait in a temporary file of the task, so a shard needs memory for its different triples only.
-    """
-    with tempfile.TemporaryFile() as file:
-        words, counted, packets = Tally(), [], 0
-        for batch in rows:
-            is_text, is_packet = batch["held_out"].notna(), batch["triples"].notna()
-            yield batch.loc[is_text, ["row", "id", "held_out", "n_tokens"]].assign(n_known=0, base=0.0, score=0.0)
-            counted.append(batch.loc[~is_text & ~is_packet, ["group", "word", "n", "c"]].to_numpy(np.int64))
-            for packet in batch.loc[is_packet, ["row", "words", "triples", "texts"]].itertuples(index=False, name=None):
-                pickle.dump(packet, file)
-                words.add(unpacked_names(packet[1]))
-                packets += 1
-        if not packets:
-            return
-        group, word, n, c = np.concatenate(counted).T
-        common = deal.is_common(group)
-        words.add(word)
-        words.add(group[common])
-        names = words.merged()[0]
-        counts = np.zeros(len(names), np.int64)
-        own = ~deal.is_common(names)
-
-        def read() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-            """First row, triples as three rows of word numbers, and texts of each packet."""
-            file.seek(0)
-            for _ in range(packets):
-                row, used, triples, texts = pickle.load(file)
-                used = np.searchsorted(names, unpacked_names(used))
-                yield row, used[unpacked(triples)].reshape(3, -1), unpacked(texts)
-
-        def training() -> Iterator[np.ndarray]:
-            return (triples[:, texts % 2 == 1] for _, triples, texts in read())
-
-        pairs, counted_before = Tally(), common & (n > 0)
-        pairs.add(np.searchsorted(names, group[counted_before]) * len(names) + np.searchsorted(names, word[counted_before]), n[counted_before])
-        for _, second, third in training():
-            pairs.add((second * len(names) + third)[own[second]])
-            counts += np.bincount(third, minlength=len(names))
-        # Words that occur in other shards too: their counts were sent or are known.
-        counts[np.searchsorted(names, word)] = c
-        frequent = deal.is_frequent(names)
-        counts[frequent] = deal.n[names[frequent]]
-        model = Trie((counts + ADDED) / (total + ADDED * (distinct + 1)), pairs, training)
-        for row, triples, texts in read():
-            texts = texts // 2
-            found = np.flatnonzero(np.bincount(texts))
-            sums = {"n_known": counts[triples[2]] > 0, "base": model.single[triples[2]], "score": model.log_probabilities(*triples)}
-            sums = {name: np.bincount(texts, weights=values)[found] for name, values in sums.items()}
-            yield pd.DataFrame({"row": row + found, "id": None, "held_out": None, "n_tokens": 0, **sums}).astype({"n_known": "int64"})
+def _score_shard(batches: Iterator[pa.RecordBatch], deal: Deal, total: int, distinct: int) -> Iterator[pa.RecordBatch]:
+    """Build the model of one shard from its packets and word counts, then score the packets."""
+    words, packets, counted = Tally(), [], [np.zeros((4, 0), np.int64)]
+    for batch in batches:
+        texts = batch.filter(pc.is_valid(batch["held_out"])).select(["row", "id", "held_out", "n_tokens"]).to_pandas()
+        zeros = np.zeros(len(texts))
+        yield _batch(_PARTS, len(texts), **texts, n_known=zeros.astype(np.int64), base=zeros, score=zeros)
+        counted += [unpacked(x, np.int64).reshape(4, -1) for x in batch["counted"].drop_null().to_pylist()]
+        for packet in batch.filter(pc.is_valid(batch["triples"])).select(["row", "words", "triples", "texts"]).to_pylist():
+            packets.append(packet)
+            words.add(np.cumsum(unpacked(packet["words"], np.int64)))
+    if not packets:
+        return
+    group, word, n, c = np.concatenate(counted, axis=1)
+    common = deal.is_common(group)
+    words.add(word)
+    words.add(group[common])
+    names = words.merged()[0]
+
+    # The shard's triples, the number of each one's text in the shard, and whether it is a training text.
+    triples, text, training, rows, known = [], [], [], [], 0
+    while packets:
+        packet = packets.pop()
+        used = np.searchsorted(names, np.cumsum(unpacked(packet["words"], np.int64))).astype(np.int32)
+        triples.append(used[unpacked(packet["triples"])].reshape(3, -1))
+        texts = unpacked(packet["texts"])
+        training.append(texts % 2 == 1)
+        found = np.bincount(texts // 2) > 0
+        text.append((np.cumsum(found) - 1 + known).astype(np.int32)[texts // 2])
+        rows.append(packet["row"] + np.flatnonzero(found))
+        known += len(rows[-1])
+    triples, text, training, rows = np.concatenate(triples, axis=1), np.concatenate(text), np.concatenate(training), np.concatenate(rows)
+    stretches = [slice(i, i + BLOCK // 2) for i in range(0, len(text), BLOCK // 2)]
+
+    def learned() -> Iterator[np.ndarray]:
+        return (triples[:, s][:, training[s]].astype(np.int64) for s in stretches)
+
+    pairs, counted_before = Tally(), common & (n > 0)
+    pairs.add(np.searchsorted(names, group[counted_before]) * len(names) + np.searchsorted(names, word[counted_before]), n[counted_before])
+    own, counts = ~deal.is_common(names), np.zeros(len(names), np.int64)
+    for _, second, third in learned():
+        pairs.add((second * len(names) + third)[own[second]])
+        counts += np.bincount(third, minlength=len(names))
+    # Words that occur in other shards too: their counts were sent or are known.
+    counts[np.searchsorted(names, word)] = c
+    frequent = deal.is_frequent(names)
+    counts[frequent] = deal.n[names[frequent]]
+    model = Trie((counts + ADDED) / (total + ADDED * (distinct + 1)), pairs, learned)
+    n_known, base, score = np.zeros((3, len(rows)))
+    for s in stretches:
+        first, second, third = triples[:, s].astype(np.int64)
+        for sums, values in ((n_known, counts[third] > 0), (base, model.single[third]), (score, model.log_probabilities(first, second, third))):
+            sums += np.bincount(text[s], weights=values, minlength=len(rows))
+    yield _batch(_PARTS, len(rows), row=rows, n_tokens=np.zeros(len(rows), np.int64), n_known=n_known.astype(np.int64), base=base, score=score)
 
 
 def scored(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -401,11 +502,8 @@ def scored(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
     counts = cut_lineage(word_counts(texts.select("held_out", "text")))
     total, distinct, uses = counts.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("n", F.expr("int(n > 0)"), "uses"))).first()
     deal = Deal.of(counts, uses)
-    # A few rows for each shard: a bounded broadcast.
-    places = F.broadcast(docs.sparkSession.createDataFrame(deal.places(), "group long, shard int, common boolean"))
-    successors = _successors(texts.select("held_out", "text"), deal).join(places, "group").where("common OR n <> c").drop("common")
-    rows = _packets(texts, deal).unionByName(successors, allowMissingColumns=True).fillna(0, ["row", "n_tokens", "group", "word", "n", "c"])
-    parts = rows.repartitionById(deal.shards, "shard").mapInPandas(lambda batches: _score_shard(batches, deal, total, distinct), _PARTS)
+    rows = _packets(texts, deal).unionByName(_successors(texts.select("held_out", "text"), deal), allowMissingColumns=True)
+    parts = rows.repartitionById(deal.shards, "shard").mapInArrow(lambda batches: _score_shard(batches, deal, total, distinct), _PARTS)
     return parts.groupBy("row").agg(
         F.max("id").cast(docs.schema[id_col].dataType).alias(id_col), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
         F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"),
