@@ -298,20 +298,20 @@ def _successors(texts: DataFrame, deal: Deal) -> DataFrame:
     return texts.mapInArrow(tally, listed).repartitionById(parts, "part").mapInArrow(add_up, sent)
 
 
-_PACKETS = "shard int, row long, id string, held_out boolean, n_tokens long, words binary, triples binary, texts binary"
+_PACKETS = "shard int, block long, row long, id string, held_out boolean, n_tokens long, words binary, triples binary, texts binary"
 
 
 def _packets(texts: DataFrame, deal: Deal) -> DataFrame:
     """The triples of each block by shard, and a row without triples for each text.
 
-    ``row`` is the text's number, in a packet that of its first text. ``texts`` holds for each triple its
-    text's distance from ``row``, doubled, plus 1 in training texts.
+    ``row`` is the text's number, ``block`` that of its block's first text. ``texts`` holds for each triple its
+    text's distance from ``block``, doubled, plus 1 in training texts.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _blocks(batches, deal.named):
             row = b.rows["row"].to_numpy()
-            yield _batch(_PACKETS, len(row), shard=row % deal.shards, **b.rows)
+            yield _batch(_PACKETS, len(row), shard=row % deal.shards, block=np.full(len(row), row[0]), **b.rows)
             shard = deal.shard(b.words, b.first, b.second)
             # Triples with the same last words side by side compress well.
             order = order_of(b.second.astype(np.int64) * len(b.words) + b.third)
@@ -325,7 +325,7 @@ def _packets(texts: DataFrame, deal: Deal) -> DataFrame:
                 index[used] = np.arange(len(used))
                 packets.append((s, packed(np.diff(b.words[used], prepend=0)), packed(index[mine]), packed(texts_of[own])))
             shards, words, found, of = zip(*packets)
-            yield _batch(_PACKETS, len(packets), shard=shards, row=np.full(len(packets), row[0]), words=words, triples=found, texts=of)
+            yield _batch(_PACKETS, len(packets), shard=shards, block=np.full(len(packets), row[0]), words=words, triples=found, texts=of)
 
     return texts.mapInArrow(pack, _PACKETS)
 
@@ -428,18 +428,22 @@ class Trie:
         return out
 
 
-_PARTS = "row long, id string, held_out boolean, n_tokens long, n_known long, base double, score double"
+_PARTS = "block long, row long, id string, held_out boolean, n_tokens long, texts binary, sums binary"
+_SCORES = "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_TEXT = ["row", "id", "held_out", "n_tokens"]
 
 
 def _score_shard(batches: Iterator[pa.RecordBatch], deal: Deal, total: int, distinct: int) -> Iterator[pa.RecordBatch]:
-    """Build the model of one shard from its packets and word counts, then score the packets."""
+    """Build the model of one shard from its packets and word counts, then score the packets.
+
+    The sums of a block's texts leave in one packet, since a text meets more shards the larger the corpus is.
+    """
     words, packets, counted = Tally(), [], [np.zeros((4, 0), np.int64)]
     for batch in batches:
-        texts = batch.filter(pc.is_valid(batch["held_out"])).select(["row", "id", "held_out", "n_tokens"]).to_pandas()
-        zeros = np.zeros(len(texts))
-        yield _batch(_PARTS, len(texts), **texts, n_known=zeros.astype(np.int64), base=zeros, score=zeros)
+        texts = batch.filter(pc.is_valid(batch["held_out"])).select(["block", *_TEXT])
+        yield _batch(_PARTS, len(texts), **texts.to_pandas())
         counted += [unpacked(x, np.int64).reshape(4, -1) for x in batch["counted"].drop_null().to_pylist()]
-        for packet in batch.filter(pc.is_valid(batch["triples"])).select(["row", "words", "triples", "texts"]).to_pylist():
+        for packet in batch.filter(pc.is_valid(batch["triples"])).select(["block", "words", "triples", "texts"]).to_pylist():
             packets.append(packet)
             words.add(np.cumsum(unpacked(packet["words"], np.int64)))
     if not packets:
@@ -451,7 +455,7 @@ def _score_shard(batches: Iterator[pa.RecordBatch], deal: Deal, total: int, dist
     names = words.merged()[0]
 
     # The shard's triples, the number of each one's text in the shard, and whether it is a training text.
-    triples, text, training, rows, known = [], [], [], [], 0
+    triples, text, training, blocks, known = [], [], [], [], 0
     while packets:
         packet = packets.pop()
         used = np.searchsorted(names, np.cumsum(unpacked(packet["words"], np.int64))).astype(np.int32)
@@ -460,9 +464,9 @@ def _score_shard(batches: Iterator[pa.RecordBatch], deal: Deal, total: int, dist
         training.append(texts % 2 == 1)
         found = np.bincount(texts // 2) > 0
         text.append((np.cumsum(found) - 1 + known).astype(np.int32)[texts // 2])
-        rows.append(packet["row"] + np.flatnonzero(found))
-        known += len(rows[-1])
-    triples, text, training, rows = np.concatenate(triples, axis=1), np.concatenate(text), np.concatenate(training), np.concatenate(rows)
+        blocks.append((packet["block"], np.flatnonzero(found).astype(np.uint32), known))
+        known += len(blocks[-1][1])
+    triples, text, training = np.concatenate(triples, axis=1), np.concatenate(text), np.concatenate(training)
     stretches = [slice(i, i + BLOCK // 2) for i in range(0, len(text), BLOCK // 2)]
 
     def learned() -> Iterator[np.ndarray]:
@@ -479,12 +483,30 @@ def _score_shard(batches: Iterator[pa.RecordBatch], deal: Deal, total: int, dist
     frequent = deal.is_frequent(names)
     counts[frequent] = deal.n[names[frequent]]
     model = Trie((counts + ADDED) / (total + ADDED * (distinct + 1)), pairs, learned)
-    n_known, base, score = np.zeros((3, len(rows)))
+    sums = np.zeros((3, known))
     for s in stretches:
         first, second, third = triples[:, s].astype(np.int64)
-        for sums, values in ((n_known, counts[third] > 0), (base, model.single[third]), (score, model.log_probabilities(first, second, third))):
-            sums += np.bincount(text[s], weights=values, minlength=len(rows))
-    yield _batch(_PARTS, len(rows), row=rows, n_tokens=np.zeros(len(rows), np.int64), n_known=n_known.astype(np.int64), base=base, score=score)
+        for i, values in enumerate((counts[third] > 0, model.single[third], model.log_probabilities(first, second, third))):
+            sums[i] += np.bincount(text[s], weights=values, minlength=known)
+    yield _batch(
+        _PARTS, len(blocks), block=[b for b, _, _ in blocks], texts=[packed(found) for _, found, _ in blocks],
+        sums=[sums[:, begin:begin + len(found)].tobytes() for _, found, begin in blocks],
+    )
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each text of some blocks, with the sums of all shards."""
+    texts, rows, sums = [], [], []
+    for batch in batches:
+        texts.append(batch.filter(pc.is_valid(batch["held_out"])).select(_TEXT).to_pandas())
+        for packet in batch.filter(pc.is_valid(batch["sums"])).select(["block", "texts", "sums"]).to_pylist():
+            rows.append(packet["block"] + unpacked(packet["texts"]).astype(np.int64))
+            sums.append(np.frombuffer(packet["sums"]).reshape(3, -1))
+    if rows:
+        texts = pd.concat(texts, ignore_index=True).sort_values("row")
+        at = np.searchsorted(texts.pop("row"), np.concatenate(rows))
+        n_known, base, score = (np.bincount(at, weights=x, minlength=len(texts)) for x in np.concatenate(sums, axis=1))
+        yield _batch(_SCORES, len(texts), **texts, n_known=n_known.astype(np.int64), base_score=base, score=score)
 
 
 def scored(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -504,10 +526,10 @@ def scored(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
     deal = Deal.of(counts, uses)
     rows = _packets(texts, deal).unionByName(_successors(texts.select("held_out", "text"), deal), allowMissingColumns=True)
     parts = rows.repartitionById(deal.shards, "shard").mapInArrow(lambda batches: _score_shard(batches, deal, total, distinct), _PARTS)
-    return parts.groupBy("row").agg(
-        F.max("id").cast(docs.schema[id_col].dataType).alias(id_col), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"),
-    ).drop("row")
+    return parts.repartition("block").mapInArrow(_add_up, _SCORES).select(
+        F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "held_out", "n_tokens", "n_known",
+        F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
+    )
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
