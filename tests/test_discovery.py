@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from support import assert_same_rows, spark_rows
 from wordcensus.operators.phrases import neighbour_counts, strongest_phrases
 from wordcensus.operators.search import search_index, write_index
 from wordcensus.operators.style import style_deviations
-from wordcensus.operators.themes import theme_mixes
+from wordcensus.operators.themes import _settle, theme_mixes
 from wordcensus.operators.timeline import versions_in_force
 from wordcensus.plans import change_feed, discovery, history
 from wordcensus.plans.learning import file_token_counts
@@ -91,3 +92,23 @@ def test_themes_follow_the_topics_of_labelled_files(spark, sf001):
     themes = pairs.groupBy("main").agg(F.max("count"), F.sum("count")).collect()
     assert sum(t[1] for t in themes) / sum(t[2] for t in themes) > 0.8
     assert theme_mixes(counts.limit(0)).count() == 0
+
+
+def test_mixes_do_not_depend_on_how_the_counts_are_dealt(spark):
+    # Documents made up for the test: each has words of one of two themes, the last has both.
+    words = {f"d{d}": [f"{'ab'[d % 2]}{(d + i) % 26}" for i in range(6)] for d in range(48)} | {"both": ["a1", "a2", "a3", "b1", "b2", "b3"]}
+    counts = spark.createDataFrame([(d, w, 4) for d, found in words.items() for w in found], COUNTS)
+    one, many = ({(r.doc, r.theme): r.share for r in theme_mixes(counts.repartition(n, "word"), themes=2, passes=12).collect()} for n in (1, 7))
+    assert len(one) == 98 and one.keys() == many.keys()
+    assert all(abs(one[k] - many[k]) < 1e-6 for k in one)
+
+
+def test_inference_goes_on_where_it_stopped():
+    rng = np.random.default_rng(1)
+    sizes = np.array([3, 1, 5])
+    weights, times, even = rng.random((2, 9)), rng.integers(1, 5, 9), np.full((2, 3), 4.0)
+    twice = _settle(_settle(even, sizes, weights, times, 2), sizes, weights, times, 3)
+    assert np.allclose(twice, _settle(even, sizes, weights, times, 5), atol=2e-3)
+    settled = _settle(even, sizes, weights, times, None)
+    assert np.allclose(settled, _settle(settled, sizes, weights, times, 1), atol=2e-3)
+    assert np.allclose(settled.sum(axis=0), np.add.reduceat(times, [0, 3, 4]) + 1)

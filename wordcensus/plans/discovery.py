@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordcensus.operators.counting import term_counts, tokenize
-from wordcensus.operators.lines import as_documents, counted_lines
+from wordcensus.operators.lines import STRETCH_KEY, as_documents, counted_lines, in_stretches
 from wordcensus.operators.phrases import strongest_phrases
 from wordcensus.operators.search import search_index, write_index
 from wordcensus.operators.style import style_deviations
@@ -68,8 +68,10 @@ SELECT * FROM ranked WHERE rank <= 100"""
 
 def topic_model(spark: SparkSession, root: str) -> DataFrame:
     """Six themes found in the documents of the line table, and each document's mix of them."""
-    tokens = tokenize(as_documents(counted_lines(line_table(spark, root))))
-    return theme_mixes(cut_lineage(term_counts(tokens)))
+    lines = counted_lines(in_stretches(line_table(spark, root)), key=STRETCH_KEY)
+    counts = fresh_folder(spark, "word-counts")
+    term_counts(tokenize(as_documents(lines))).write.parquet(counts)
+    return theme_mixes(spark.read.parquet(counts))
 
 
 def style_outliers(spark: SparkSession, root: str) -> DataFrame:
